@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,7 +123,7 @@ def _as_points(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> D
 
 
 def _cell_in(tree: CellTree) -> Column:
-    return F.arrow_udf(partial(search.locate, tree), "bigint")("_point")
+    return F.arrow_udf(lambda points: search.locate(tree, points), "bigint")("_point")
 
 
 @dataclass(frozen=True)
@@ -168,31 +168,26 @@ class _Cells:
         )
         return cls(rows, key, by, tree, boxes, sizes)
 
-    def meet(
-        self, queries: DataFrame, key: str, kernel: Callable, result: StructType
-    ) -> DataFrame:
+    def meet(self, queries: DataFrame, key: str, kernel: Callable, result: StructType) -> DataFrame:
         """``kernel(known, queries)`` for each block of a cell's rows and each of its queries."""
         visitors = dict(queries.groupBy("_cell").count().collect())
-        crowded = [
+        counts = [
             (cell, _blocks(self.sizes.get(cell, 1)), _blocks(n_queries))
             for cell, n_queries in visitors.items()
-            if max(self.sizes.get(cell, 0), n_queries) > BLOCK_ROWS
-        ]
-        crowded += [
-            (cell, _blocks(size), 1)
-            for cell, size in self.sizes.items()
-            if size > BLOCK_ROWS and cell not in visitors
         ]
         layout = "_cell bigint, _known_blocks int, _query_blocks int"
-        blocks = Lookup(local_table(queries.sparkSession, crowded, layout), ["_cell"], small=True)
-
-        def in_blocks(rows: DataFrame, row_key: str, own: str, other: str):
-            return (
-                blocks.join(rows)
-                .withColumn(own, F.expr(f"pmod(hash({quoted(row_key)}), coalesce({own}s, 1))"))
-                .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1))"))
-                .groupBy(*self.by, "_cell", "_known_block", "_query_block")
+        blocks = Lookup(local_table(queries.sparkSession, counts, layout), ["_cell"], small=True)
+
+        def in_blocks(rows: DataFrame, row_key: str, own: str, other: str) -> GroupedData:
+            """Each row in one block of its own side, once for every block of the other side."""
+            # The sides may descend from one table, and a cogroup needs their columns distinct.
+            columns = (f"{name} AS {name}" for name in map(quoted, rows.columns))
+            placed = blocks.join(rows, "inner").selectExpr(
+                *columns,
+                f"int(pmod(xxhash64({quoted(row_key)}), {own}s)) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
             )
+            return placed.groupBy(*self.by, "_cell", "_known_block", "_query_block")
 
         known = in_blocks(self.rows, self.key, "_known_block", "_query_block")
         asked = in_blocks(queries, key, "_query_block", "_known_block")
