@@ -50,3 +50,6 @@ FROM listings LEFT JOIN matches USING (split, id) GROUP BY split, id"""
 HASH_TERM_COUNTS = f"{LISTINGS}, {_terms('listings')} {_hashed('listings', 'terms', 20)}"
 
 PREPARE_TEXT = f"{LOGGED}, {_terms('logged')} {_hashed('logged', 'matches', 30)}"
+
+LOGGED_TERM_COUNTS = f"""{LOGGED}, {_terms("logged")}
+SELECT term, count(*) AS occurrences FROM terms WHERE split = 'train' GROUP BY term"""
