@@ -69,7 +69,7 @@ class GroupedTrees(Learner):
         found = collect_bounded(sizes, MAX_GROUPS, "groups to fit a model for")
         found.sort(key=lambda group: (-group["count"], *group))
         numbered = [(*group[:-1], number) for number, group in enumerate(found)]
-        layout = sizes.withColumnRenamed("count", "_group").schema.toDDL()
+        layout = sizes.withColumnRenamed("count", "_group").schema
         groups = Lookup(local_table(spark, numbered, layout), list(self.by), small=True)
 
         label = F.col(self.label).cast("double").alias("_label")

@@ -131,8 +131,8 @@ class Ridge(SquaredErrorLearner):
         return sums.ridge(self.alpha)
 
     def _iterative_penalty(self, rows: DataFrame) -> dict[str, float]:
-        spread, n_rows = rows.agg(F.stddev_pop(self.label), F.count("*")).first()
-        return {"regParam": self.alpha * spread / n_rows, "elasticNetParam": 0.0}
+        spread, n_rows = rows.agg(F.stddev_samp(self.label), F.count("*")).first()
+        return {"regParam": self.alpha * (spread or 0.0) / n_rows, "elasticNetParam": 0.0}
 
 
 class LeastSquares(Ridge):

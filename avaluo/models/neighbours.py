@@ -69,7 +69,7 @@ def nearest(
     eligible = points.withColumn("_copy", copy).where(F.col("_copy") <= k).drop("_copy")
     cells = _Cells.of(eligible, request.known_key, by, dimensions=len(features) + 1)
     if cells is None:
-        return local_table(known.sparkSession, [], candidate.add("rank", "integer").toDDL())
+        return local_table(known.sparkSession, [], candidate.add("rank", "integer"))
 
     at_home = cells.meet(
         materialize(asked.withColumn("_cell", _cell_in(cells.tree))),

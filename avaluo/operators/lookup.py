@@ -74,8 +74,10 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
-def local_table(spark: SparkSession, records: Iterable[Sequence], columns: str) -> DataFrame:
-    """A small table, such as a model's coefficients, with ``columns`` given as DDL."""
-    schema = StructType.fromDDL(columns)
+def local_table(
+    spark: SparkSession, records: Iterable[Sequence], columns: StructType | str
+) -> DataFrame:
+    """A small table, such as a model's coefficients, that takes no Python worker to read."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

@@ -57,6 +57,8 @@ coded AS (
     FROM {WITH_LEVELS} WHERE split = 'test' OR idzona IS NOT NULL
 )"""
 
+CODED_LISTINGS = f"{_CODED} SELECT * FROM coded"
+
 VALUE_WITH_NEIGHBOURS = f"""{_CODED}
 SELECT id, max(neighbour_id) FILTER (k = 1) AS first_id,
        max(neighbour_id) FILTER (k = 2) AS second_id, arg_max(vote, k) AS target

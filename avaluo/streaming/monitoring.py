@@ -15,6 +15,7 @@ from avaluo.plans import recipes
 from avaluo.plans.recipes import PRICE_PER_TOTAL_AREA
 from avaluo.schema import CATEGORIES, COVERED_AREA, ID, MEASURES, PRICE, STATE, TOTAL_AREA, TYPE
 from avaluo.sources.outputs import Outputs
+from avaluo.sources.storage import materialize
 from avaluo.sources.tables import training_listings
 from avaluo.streaming.feed import BATCHES, append_to_table, for_each_batch, read_feed
 from avaluo.streaming.tables import KeyedTable
@@ -73,7 +74,8 @@ def stream_monthly_prices(
         )
     )
     # A month's count only grows, so it tells newer figures from older ones.
-    empty = local_table(spark, [], monthly.schema.toDDL())
+    empty = local_table(spark, [], monthly.schema)
     table = KeyedTable(empty, out.path("monthly"), keys, version=["n_events"])
-    for_each_batch(monthly, table.merge, out)
+    # Spark's state advances only if the batch is computed, even when its merge is a repeat.
+    for_each_batch(monthly, lambda rows, number: table.merge(materialize(rows), number), out)
     return table.read()

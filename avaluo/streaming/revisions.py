@@ -47,7 +47,7 @@ def stream_value_listings(
     model = out.fitted_once("model", boosting_recipe(size), training_listings(spark, data_dir))
     events = read_feed(data_dir, out, batches).drop(PRICE)
     priced = model.transform(events).select(ID, *VERSION, "target")
-    empty = local_table(spark, [], priced.schema.toDDL())
+    empty = local_table(spark, [], priced.schema)
     valuations = KeyedTable(empty, out.path("valuations"), [ID], VERSION)
     for_each_batch(priced, valuations.merge, out)
     return valuations.read().select(ID, "event_id", "target")

@@ -15,10 +15,10 @@ from avaluo import schema
 
 TYPES = [*["Casa"] * 8, *["Apartamento"] * 3, *["Terreno"] * 2, "Lote", "Garage", "casa", "", None]
 # The last two sort one way by code point and the other way by UTF-16 unit.
-CITIES = [*["Alba"] * 5, "alba", "Alba ", "Ñu", "Zeta", "a.b=c", "", None, "Ａ", "\U0001f3e0"]
+CITIES = [*["Alba"] * 5, "alba", "Alba ", "Ñu", "Zeta", "a.b=c", "", None, "\uff21", "\U0001f3e0"]
 STATES = ["Norte", "Norte", "Sur", "sur", "Éste", None]
 WORDS = ["venta"] * 8 + ["recámaras"] * 6 + ["preventa", "casa", "Casa", "en", "más", "3", "m²"]
-WORDS += ["baño", "jardín", "ÁTICO", "a_b", "½", "\U0001f3e0", "terreno,"]
+WORDS += ["baño", "jardi\u0301n", "ÁTICO", "a_b", "½", "\U0001f3e0", "terreno,"]
 STOP_WORDS = ["en", "con", "y", "más"]
 
 
