@@ -17,9 +17,9 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, column(value))
 
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient, or null where the denominator is 0 or the result overflows."""
-    return finite(F.try_divide(numerator, denominator))
+def unit_price(price: ColumnOrName, area: ColumnOrName) -> Column:
+    """The price per unit of area; null where the area is 0."""
+    return F.try_divide(price, area)
 
 
 def total(values: Iterable[ColumnOrName]) -> Column:
@@ -43,9 +43,9 @@ def convert_currency(price: ColumnOrName, rate: float) -> Column:
     return column(price) / rate
 
 
-def restore_price(area: ColumnOrName, unit_price: ColumnOrName, logged: bool = True) -> Column:
+def restore_price(area: ColumnOrName, per_unit: ColumnOrName, logged: bool = True) -> Column:
     """A price from a price per unit of area, which is given as ln(1 + x) if ``logged``."""
-    return column(area) * (F.expm1(unit_price) if logged else column(unit_price))
+    return column(area) * (F.expm1(per_unit) if logged else column(per_unit))
 
 
 def root_mean_square(value: ColumnOrName) -> Column:

@@ -49,10 +49,12 @@ def category_terms(categories: Iterable[str], with_null: bool = False) -> Column
     return F.array_compact(F.array(*terms))
 
 
-def signed_slot(term: ColumnOrName, width: int) -> Column:
-    """The term's slot from 1 to ``width``, negated for the half of all terms that subtract.
+def signed_slots(terms: ColumnOrName, width: int) -> Column:
+    """Each term's slot from 1 to ``width``, negated for the half of all terms that subtract.
 
     Opposite signs let collisions cancel on average (Weinberger et al., 2009).
     """
-    word = digest_word(term)
-    return (F.when(word < 2**31, 1).otherwise(-1) * (word % width + 1)).cast("int")
+    words = F.transform(terms, lambda term: digest_word(term))
+    return F.transform(
+        words, lambda word: (F.when(word < 2**31, 1).otherwise(-1) * (word % width + 1)).cast("int")
+    )

@@ -1,7 +1,7 @@
-"""NumPy routines that run inside tasks, on bounded batches that Spark has partitioned.
+"""Routines that run inside tasks, on bounded batches that Spark has partitioned.
 
-They import nothing else of this package and travel with the task, so executors need only NumPy
-and PyArrow.
+They import nothing else of this package and travel with the task, so the package itself need not
+be installed on the executors.
 """
 
 import sys

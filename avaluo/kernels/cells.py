@@ -13,8 +13,8 @@ DISTANCE_DECIMALS = 9
 
 _DEEPEST_NODE = 2**62
 _ROUNDING_SLACK = 2 * 10.0**-DISTANCE_DECIMALS
-_LEAF_ROWS = 512
-_QUERY_CHUNK = 4_096
+_LEAF_ROWS = 1_024
+_QUERY_CHUNK = 2_048
 
 
 class CellTree:
@@ -59,7 +59,8 @@ class Boxes:
         while who.size:
             at, found = _find(self.nodes, node)
             who, node = who[found], node[found]
-            gap = points[who] - points[who].clip(self.lows[at], self.highs[at])
+            gap = points.take(who, axis=0)
+            gap -= np.minimum(np.maximum(gap, self.lows.take(at, 0)), self.highs.take(at, 0))
             near = _squared_lengths(gap) <= (radii[who] + _ROUNDING_SLACK) ** 2
             reached, deeper = near & self.is_leaf[at], near & ~self.is_leaf[at]
             visitors.append(who[reached])
@@ -85,18 +86,21 @@ def grow_splits(
 
 
 def _choose_cut(points: np.ndarray, smallest_side: int) -> tuple[int, float] | None:
-    """The gap nearest the median of the widest dimension that leaves neither side too small.
+    """The cut, each dimension's nearest to its median, that best keeps the two sides apart.
 
-    Dimension 0 tells groups apart, and may always be cut.
+    A dimension is good if it is wide, and better still if the cut falls in a wide gap, as it does
+    in a flag. Neither side may be too small, except in dimension 0, which tells groups apart.
     """
-    for dimension in np.argsort(-points.var(axis=0), kind="stable").tolist():
-        values = np.sort(points[:, dimension])
-        gaps = np.flatnonzero(values[:-1] < values[1:]) + 1
-        if gaps.size:
-            gap = gaps[np.abs(2 * gaps - len(values)).argmin()]
-            if dimension == 0 or min(gap, len(values) - gap) >= smallest_side:
-                return dimension, float(values[gap - 1] + values[gap]) / 2
-    return None
+    ordered, n = np.sort(points.T), len(points)
+    gaps, left = np.diff(ordered), np.arange(1, n)
+    smaller_side = np.where(gaps > 0, np.minimum(left, n - left), 0)
+    cuts = np.arange(len(ordered)), smaller_side.argmax(axis=1)
+    allowed = smaller_side[cuts] >= np.where(cuts[0] == 0, 1, max(smallest_side, 1))
+    if not allowed.any():
+        return None
+    merit = ordered.var(axis=1) + gaps[cuts] ** 2 * (smaller_side[cuts] / n)
+    dimension = int(np.where(allowed, merit, -1).argmax())
+    return dimension, float(ordered[dimension, cuts[1][dimension] + np.arange(2)].mean())
 
 
 class Block:
@@ -117,47 +121,60 @@ class Block:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query position, point position and distance of each query's k nearest in its radius.
 
-        They come by query, then rounded distance, then position.
+        A query's neighbours come together, by rounded distance and then by position.
         """
+        homes = self.tree.locate(queries)
         chunks = []
-        for start in range(0, len(queries), _QUERY_CHUNK):
-            part = slice(start, start + _QUERY_CHUNK)
-            who, point = self._candidates(queries[part], radii[part].copy())
-            distance = np.sqrt(_squared_lengths(queries[part][who] - self.points[point]))
+        for chunk in np.array_split(homes.argsort(), len(queries) // _QUERY_CHUNK + 1):
+            who, point = self._candidates(queries[chunk], homes[chunk], radii[chunk])
+            who = chunk[who]
+            distance = np.sqrt(_squared_lengths(queries[who] - self.points[point]))
             order = np.lexsort((point, distance.round(DISTANCE_DECIMALS), who))
             rank = np.arange(len(order)) - np.searchsorted(who[order], who[order])
             kept = order[rank < self.k]
-            chunks.append((who[kept] + start, point[kept], distance[kept]))
+            chunks.append((who[kept], point[kept], distance[kept]))
         return tuple(np.concatenate(column) for column in zip(*chunks))
 
-    def _candidates(self, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        for leaf, who in positions_by_value(self.tree.locate(queries)):
+    def _candidates(
+        self, queries: np.ndarray, homes: np.ndarray, radii: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs that include all k nearest. Home leaves come first, to shrink the radii early."""
+        hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for leaf, who in positions_by_value(homes):
             if leaf in self.members:
-                self._scan(leaf, queries, who, radii)
+                hits.append(self._scan(leaf, queries, who, radii))
         visitors, leaves = self.boxes.within(queries, radii)
-        hits = [
-            self._scan(leaf, queries, visitors[at], radii)
-            for leaf, at in positions_by_value(leaves)
-        ]
-        return np.hstack([np.empty((2, 0), np.int64), *hits])
+        away = leaves != homes[visitors]
+        visitors, leaves = visitors[away], leaves[away]
+        for leaf, at in positions_by_value(leaves):
+            hits.append(self._scan(leaf, queries, visitors[at], radii))
+        who, point, at_least = map(np.concatenate, zip(*hits))
+        still_close = at_least <= (radii[who] + _ROUNDING_SLACK) ** 2
+        return who[still_close], point[still_close]
 
     def _scan(
         self, leaf: int, queries: np.ndarray, who: np.ndarray, radii: np.ndarray
-    ) -> np.ndarray:
-        """The leaf's points that may be among the k nearest; shrinks ``radii`` where it has k."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The leaf's points within the radii, with lower bounds on their squared distances.
+
+        Shrinks the radius of each query that finds k points here.
+        """
         members = self.members[leaf]
         origin = self.points[members[0]]
         own, asked = self.points[members] - origin, queries[who] - origin
         own_lengths, asked_lengths = _squared_lengths(own), _squared_lengths(asked)
-        # Squared distances less the query's own squared length, and a bound on their error.
-        partial = own_lengths - 2 * asked @ own.T
+        # All of |a|² - 2ab + |b|² as one matrix product, less a bound on its rounding error.
         error = 1e-13 * (asked_lengths + own_lengths.max())
+        left = np.column_stack([asked_lengths - error, asked, np.ones(len(asked))])
+        squares = left @ np.column_stack([np.ones(len(own)), -2 * own, own_lengths]).T
+
+        any_hit = squares.min(axis=1) <= (radii[who] + _ROUNDING_SLACK) ** 2
+        who, squares, error = who[any_hit], squares[any_hit], error[any_hit]
         if len(members) >= self.k:
-            kth = np.partition(partial, self.k - 1, axis=1)[:, self.k - 1]
-            radii[who] = np.minimum(radii[who], np.sqrt((kth + asked_lengths + error).clip(min=0)))
-        limit = (radii[who] + _ROUNDING_SLACK) ** 2 - asked_lengths + error
-        row, column = np.nonzero(partial <= limit[:, None])
-        return np.stack([who[row], members[column]])
+            kth = np.partition(squares, self.k - 1)[:, self.k - 1]
+            radii[who] = np.minimum(radii[who], np.sqrt((kth + 2 * error).clip(min=0)))
+        close = np.flatnonzero(squares <= (radii[who, None] + _ROUNDING_SLACK) ** 2)
+        return who[close // len(members)], members[close % len(members)], squares.ravel()[close]
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:

@@ -65,7 +65,9 @@ def nearest(
     candidate = StructType(passed_on).toNullable().add("distance", "double")
     visit = StructType.fromDDL("_point array<double>, _radius double, _cell bigint")
 
-    copy = F.row_number().over(Window.partitionBy(*by, "_point").orderBy(request.known_key))
+    # Leading with a hash lets Spark sort by a number rather than by comparing arrays.
+    same_point = Window.partitionBy(F.xxhash64("_point"), *by, "_point")
+    copy = F.row_number().over(same_point.orderBy(request.known_key))
     eligible = points.withColumn("_copy", copy).where(F.col("_copy") <= k).drop("_copy")
     cells = _Cells.of(eligible, request.known_key, by, dimensions=len(features) + 1)
     if cells is None:
@@ -177,6 +179,9 @@ class _Cells:
         ]
         layout = "_cell bigint, _known_blocks int, _query_blocks int"
         blocks = Lookup(local_table(queries.sparkSession, counts, layout), ["_cell"], small=True)
+        block = [*self.by, "_cell", "_known_block", "_query_block"]
+        # Searching costs far more than its bytes suggest, so blocks should rarely share a task.
+        tasks = 1 + 2 * sum(own * visiting for _, own, visiting in counts)
 
         def in_blocks(rows: DataFrame, row_key: str, own: str, other: str) -> GroupedData:
             """Each row in one block of its own side, once for every block of the other side."""
@@ -187,7 +192,7 @@ class _Cells:
                 f"int(pmod(xxhash64({quoted(row_key)}), {own}s)) AS {own}",
                 f"explode(sequence(0, {other}s - 1)) AS {other}",
             )
-            return placed.groupBy(*self.by, "_cell", "_known_block", "_query_block")
+            return placed.repartition(tasks, *block).groupBy(*block)
 
         known = in_blocks(self.rows, self.key, "_known_block", "_query_block")
         asked = in_blocks(queries, key, "_query_block", "_known_block")

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from avaluo.functions.columns import quoted
 from avaluo.operators.lookup import Lookup
 from avaluo.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
 from avaluo.operators.stages import Learner, Stage
 
+_FENCES = ("lower_fence", "upper_fence")
+
 
 @dataclass(eq=False)
 class Fences(Stage):
@@ -25,23 +28,24 @@ class Fences(Stage):
         The verdict is ``missing``, ``low``, ``high`` or, bounds included, ``inside``. It is null
         where the row's group has no fences.
         """
-        fences = self.bounds.table.select(*self.bounds.keys, "lower_fence", "upper_fence")
-        value = F.col(self.value)
-        verdict = (
-            F.when(F.isnull("lower_fence"), None)
-            .when(value.isNull(), "missing")
-            .when(value < F.col("lower_fence"), "low")
-            .when(value > F.col("upper_fence"), "high")
-            .otherwise("inside")
+        value = quoted(self.value)
+        verdict = F.expr(
+            f"""CASE WHEN lower_fence IS NULL THEN NULL WHEN {value} IS NULL THEN 'missing'
+                     WHEN {value} < lower_fence THEN 'low' WHEN {value} > upper_fence THEN 'high'
+                     ELSE 'inside' END"""
         )
-        return self.bounds.narrowed(fences).join(rows).withColumn("verdict", verdict)
+        return self._with_fences(rows).withColumn("verdict", verdict)
 
     def inliers(self, rows: DataFrame) -> DataFrame:
         """The rows inside their fences, and those that belong to no group for a null key."""
-        keep = F.col("verdict") == "inside"
-        for name in [*self.bounds.keys, *([self.value] if self.keep_missing else [])]:
-            keep |= F.isnull(name)
-        return self.judge(rows).where(keep).drop("lower_fence", "upper_fence", "verdict")
+        exempt = [*self.bounds.keys, *([self.value] if self.keep_missing else [])]
+        reasons = [f"{quoted(self.value)} BETWEEN lower_fence AND upper_fence"]
+        reasons += [f"{quoted(name)} IS NULL" for name in exempt]
+        return self._with_fences(rows).where(" OR ".join(reasons)).drop(*_FENCES)
+
+    def _with_fences(self, rows: DataFrame) -> DataFrame:
+        fences = self.bounds.table.select(*self.bounds.keys, *_FENCES)
+        return self.bounds.narrowed(fences).join(rows)
 
     def boxes(self, rows: DataFrame) -> DataFrame:
         """Per group, its quartiles and fences with the rows' count, whiskers and outlier count."""
@@ -52,7 +56,7 @@ class Fences(Stage):
             .groupBy(*self.bounds.keys)
             .agg(
                 F.count("*").alias("n_rows"),
-                *(F.max(name).alias(name) for name in (*QUARTILES, "lower_fence", "upper_fence")),
+                *(F.max(name).alias(name) for name in (*QUARTILES, *_FENCES)),
                 F.min(F.when(inside, value)).alias("whisker_low"),
                 F.max(F.when(inside, value)).alias("whisker_high"),
                 F.count_if(~inside).alias("n_outliers"),

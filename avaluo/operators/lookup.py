@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from avaluo.functions.columns import quoted
 from avaluo.sources.storage import materialize
 
 BROADCAST_ROWS = 200_000
@@ -62,8 +63,7 @@ class Lookup:
             # same when a lost task runs again, and unlike a row hash it also splits equal rows.
             salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
             joined = salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
-        own = rows.columns
-        return joined.select(*own, *(name for name in joined.columns if name not in own))
+        return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from avaluo.functions.columns import quoted
+from avaluo.operators.cleaning import drop_incomplete
 from avaluo.operators.lookup import Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -27,11 +29,18 @@ def exact_quantiles(
     """Per group, ``n_values`` and one column for each named probability.
 
     Quantile p is interpolated linearly at position p * (n - 1) of the sorted values. Rows with a
-    null value or key are skipped. Without ``by`` there is always one row.
+    null key or no finite value are skipped. Without ``by`` there is always one row.
     """
-    values = rows.select(*by, F.col(value).cast("double").alias("_value")).dropna()
-    coarse_bin = f"bigint(sign(_value) * log1p(abs(_value)) * {COARSE_BINS_PER_LOG_UNIT})"
-    values = values.withColumn("_coarse", F.expr(coarse_bin))
+    # Passing the value through a generator keeps the filters below from being pushed under the
+    # expression that computes it, where each would compute it again.
+    once = F.expr(f"stack(1, double({quoted(value)})) AS _value")
+    coarse_bin = F.expr(f"bigint(sign(_value) * log1p(abs(_value)) * {COARSE_BINS_PER_LOG_UNIT})")
+    values = (
+        drop_incomplete(rows, by)
+        .select(*by, once)
+        .where("abs(_value) < double('Infinity')")
+        .withColumn("_coarse", coarse_bin)
+    )
 
     keys = [*by, "_coarse"]
     brackets = Lookup.of(_coarse_brackets(values, probabilities, by), keys)

@@ -31,7 +31,7 @@ from avaluo.schema import (
     TYPE,
     ZONE,
 )
-from avaluo.session import in_parallel
+from avaluo.session import together
 from avaluo.sources.outputs import Outputs
 from avaluo.sources.storage import materialize
 from avaluo.sources.tables import listings, training_listings
@@ -161,16 +161,12 @@ def value_with_type_neighbours(
     out, (train, test) = Outputs(spark, out_dir), listings(spark, data_dir)
     typed = _typed().fit(train)
     known, asked = materialize(typed.training_rows(train)), typed.transform(test)
-    sweep, neighbours = in_parallel(
+    best, neighbours = together(
         spark,
-        lambda search: search(),
-        [
-            lambda: _sweep_by_type(known),
-            lambda: _most_similar(known, asked, REBASED_NUMBERS, PRICE, LARGEST_K, by=[TYPE]),
-        ],
+        lambda: Lookup.of(_sweep_by_type(known).where("best").selectExpr(TYPE, "k AS _k"), [TYPE]),
+        lambda: _most_similar(known, asked, REBASED_NUMBERS, PRICE, LARGEST_K, by=[TYPE]),
     )
-    best = Lookup.of(sweep.where("best").selectExpr(TYPE, "k AS best_k"), [TYPE])
-    chosen = best.join(predictions_by_k(neighbours, PRICE)).where("k = coalesce(best_k, 1)")
+    chosen = best.join(predictions_by_k(neighbours, PRICE)).where("k = coalesce(_k, 1)")
     prices = out.table("prices", chosen.selectExpr(ID, TYPE, "k", "prediction AS target"))
     out.predictions(prices)
     return prices

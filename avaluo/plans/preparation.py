@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from avaluo.functions.numbers import convert_currency
 from avaluo.operators.cleaning import drop_incomplete, drop_invalid_unless_exempt, raise_to
-from avaluo.operators.fences import OutlierFilter
 from avaluo.operators.relational import stack
-from avaluo.operators.stages import Recipe
+from avaluo.operators.stages import Recipe, SideBySide
 from avaluo.plans import recipes
 from avaluo.plans.recipes import (
     AREA,
@@ -113,14 +112,10 @@ def prepare_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = N
     placed = drop_incomplete(raw, CATEGORIES)
     covered = drop_invalid_unless_exempt(placed, COVERED_AREA, TYPE, recipes.LAND_TYPES)
     priced = drop_incomplete(recipes.with_price_per_total_area(covered), [PRICE_PER_TOTAL_AREA])
-    fills, fences = in_parallel(
-        spark,
-        lambda pair: pair[0].fit(pair[1]),
-        [(recipes.measure_fills(), covered), (OutlierFilter(PRICE_PER_TOTAL_AREA, [TYPE]), priced)],
-    )
+    cleaning = SideBySide([recipes.fenced_by_type(), recipes.measure_fills()]).fit(covered)
     analysis = out.table(
         "analysis",
-        fills.transform(fences.inliers(priced).drop(PRICE_PER_TOTAL_AREA))
+        cleaning.training_rows(covered)
         .transform(raise_to, TOTAL_AREA, COVERED_AREA)
         .withColumn("precio_dolar", convert_currency(PRICE, recipes.PESOS_PER_DOLLAR))
         .transform(recipes.with_price_per_total_area)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from avaluo.functions.dates import date_parts, epoch_nanos, rebased_age, year_month
-from avaluo.functions.numbers import bucketize, ratio, restore_price, total
+from avaluo.functions.numbers import bucketize, restore_price, total, unit_price
 from avaluo.functions.text import category_terms
 from avaluo.operators.cleaning import (
     cast_features,
@@ -84,7 +84,7 @@ _FREE_TEXT = (TITLE, DESCRIPTION, ADDRESS)
 def with_price_per_total_area(rows: DataFrame) -> DataFrame:
     """Price over total area, or over covered area where that is all there is."""
     area = F.coalesce(TOTAL_AREA, COVERED_AREA)
-    return rows.withColumn(PRICE_PER_TOTAL_AREA, ratio(PRICE, area))
+    return rows.withColumn(PRICE_PER_TOTAL_AREA, unit_price(PRICE, area))
 
 
 def with_area(rows: DataFrame, absolute: bool = False) -> DataFrame:
@@ -94,13 +94,13 @@ def with_area(rows: DataFrame, absolute: bool = False) -> DataFrame:
 
 def with_price_per_area(rows: DataFrame) -> DataFrame:
     """Price over the sum of both areas."""
-    return rows.withColumn(PRICE_PER_AREA, ratio(PRICE, AREA))
+    return rows.withColumn(PRICE_PER_AREA, unit_price(PRICE, AREA))
 
 
 def with_log_labels(rows: DataFrame) -> DataFrame:
     """Price and price per area as ln(1 + x), on which errors are relative."""
     return rows.withColumns(
-        {LOG_PRICE: F.log1p(PRICE), LOG_PRICE_PER_AREA: F.log1p(ratio(PRICE, AREA))}
+        {LOG_PRICE: F.log1p(PRICE), LOG_PRICE_PER_AREA: F.log1p(unit_price(PRICE, AREA))}
     )
 
 
@@ -168,21 +168,25 @@ def measure_fills() -> Recipe:
 
 def fills() -> Recipe:
     """Fill every gap in categories and measures, learning only from rows with all categories."""
+    complete = training_step(drop_incomplete, columns=CATEGORIES)
+    return Recipe([complete, SideBySide([ModeImputer(CATEGORIES), measure_fills()])])
+
+
+def fenced_by_type() -> Recipe:
+    """Leave out training rows without an area, or with an outlying price for their area and type."""
     return Recipe(
         [
-            training_step(drop_incomplete, columns=CATEGORIES),
-            ModeImputer(CATEGORIES),
-            *measure_fills().steps,
+            training_step(with_price_per_total_area),
+            OutlierFilter(PRICE_PER_TOTAL_AREA, by=[TYPE]),
+            training_step(select_features, drop=[PRICE_PER_TOTAL_AREA]),
         ]
     )
 
 
 def standard() -> Recipe:
     """Fill gaps, leave out each type's unit-price outliers, repair areas and derive features."""
-    return fills().then(
-        training_step(with_price_per_total_area),
-        OutlierFilter(PRICE_PER_TOTAL_AREA, by=[TYPE]),
-        training_step(select_features, drop=[PRICE_PER_TOTAL_AREA]),
+    complete = training_step(drop_incomplete, columns=CATEGORIES)
+    return Recipe([complete, SideBySide([fenced_by_type(), fills()])]).then(
         step(raise_to, column=TOTAL_AREA, floor=COVERED_AREA),
         step(cast_features, columns=MEASURES),
         step(with_extras),
@@ -198,40 +202,42 @@ def compact() -> Recipe:
     )
 
 
-def _areas_by_habit() -> NullShareImputer:
-    return NullShareImputer(COVERED_AREA, TOTAL_AREA, by=[TYPE], share=UNBUILT_SHARE)
+def _measured() -> Recipe:
+    """Rebase ages, fill areas by the habits of the type, and price training rows per area."""
+    return Recipe(
+        [
+            step(with_rebased_age),
+            NullShareImputer(COVERED_AREA, TOTAL_AREA, by=[TYPE], share=UNBUILT_SHARE),
+            step(fill_constant, columns=AREAS),
+            step(with_area),
+            training_step(with_price_per_area),
+        ]
+    )
 
 
 def rebased() -> Recipe:
     """Rebase ages, fill areas by each type's habits, flag dwellings and keep the zone."""
+    fenced = _measured().then(
+        training_step(exclude_categories, category=TYPE, excluded=TYPES_NOT_LEARNED),
+        OutlierFilter(PRICE_PER_AREA, by=[TYPE]),
+    )
+    dwellings = UsuallyStated([BATHROOMS, ROOMS], by=[TYPE], output="habitable")
     return Recipe(
         [
-            step(with_rebased_age),
-            _areas_by_habit(),
-            UsuallyStated([BATHROOMS, ROOMS], by=[TYPE], output="habitable"),
+            step(select_features, drop=[*_FREE_TEXT, *COORDINATES]),
+            SideBySide([fenced, dwellings]),
             step(fill_constant, columns=MEASURES),
-            step(with_area),
-            training_step(with_price_per_area),
-            training_step(exclude_categories, category=TYPE, excluded=TYPES_NOT_LEARNED),
-            OutlierFilter(PRICE_PER_AREA, by=[TYPE]),
-            step(select_features, drop=[*_FREE_TEXT, *COORDINATES, DATE]),
+            step(select_features, drop=[DATE]),
         ]
     )
 
 
 def unit_priced() -> Recipe:
     """Ages and areas as in ``rebased``, but with the other gaps left for the model to fill."""
-    return Recipe(
-        [
-            step(with_rebased_age),
-            _areas_by_habit(),
-            step(fill_constant, columns=AREAS),
-            step(with_area),
-            training_step(keep_rows, condition=f"{AREA} > 0"),
-            training_step(with_price_per_area),
-            OutlierFilter(PRICE_PER_AREA, by=[TYPE]),
-            step(select_features, drop=[*_FREE_TEXT, ZONE, *COORDINATES, DATE]),
-        ]
+    return _measured().then(
+        step(select_features, drop=[*_FREE_TEXT, ZONE, *COORDINATES, DATE]),
+        training_step(keep_rows, condition=f"{AREA} > 0"),
+        OutlierFilter(PRICE_PER_AREA, by=[TYPE]),
     )
 
 

@@ -19,7 +19,7 @@ from avaluo.operators.splits import holdout_split
 from avaluo.operators.stages import FittedRecipe, Learner, Recipe, SideBySide, step
 from avaluo.plans import presets, recipes
 from avaluo.schema import FLAGS, ID, LISTING, MEASURES, PRICE, UNPRICED_LISTING
-from avaluo.session import in_parallel
+from avaluo.session import in_parallel, together
 from avaluo.sources.csv_files import read_csv_or_parquet
 from avaluo.sources.outputs import Outputs
 from avaluo.sources.tables import listings, table_path, training_listings
@@ -58,9 +58,10 @@ def validate_and_price(
 
     (_, validated), (model, priced) = in_parallel(out.spark, run, runs)
     both = stack({"holdout": validated, "test": priced}).select("split", ID, PRICE, *columns)
-    prices = out.table("prices", both)
+    prices, _ = together(
+        out.spark, lambda: out.table("prices", both), lambda: out.model("model", model)
+    )
     deliver(prices, out)
-    out.model("model", model)
     return Valuation(prices.drop(PRICE), model)
 
 

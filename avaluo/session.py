@@ -36,3 +36,8 @@ def in_parallel[Item, Result](
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
+    """The results of unlike, independent tasks, run as by ``in_parallel``."""
+    return in_parallel(spark, lambda task: task(), tasks)

@@ -1,5 +1,7 @@
 """Validating and typing exported CSV records that are held one per row as ``csv_text``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,11 +15,12 @@ from pyspark.sql.types import (
 )
 
 from avaluo.functions import csv_fields
+from avaluo.functions.columns import column
 from avaluo.operators.lookup import Lookup
 from avaluo.schema import DATE, FLAGS, ID, LISTING, PRICE, UNPRICED_LISTING
 
 _PARSERS = {
-    StringType: F.col,
+    StringType: column,
     LongType: csv_fields.parse_whole,
     DoubleType: csv_fields.parse_decimal,
     IntegerType: csv_fields.parse_flag,
@@ -36,34 +39,45 @@ def parse_listings(records: DataFrame) -> DataFrame:
     ``bad_shape`` means broken quoting or a wrong number of fields, and ``bad_value`` a missing
     required field or one that does not fit its type. Listing columns are null unless ``ok``.
     """
-    split = records.where(~F.col("csv_text").startswith(f"{ID},")).withColumn(
-        "_fields", csv_fields.split_record("csv_text")
-    )
-    texts = split.withColumns(
-        {f"_{field.name}": _field_text(place, field) for place, field in enumerate(LISTING)}
-    )
-    typed = texts.withColumns(
-        {field.name: _PARSERS[type(field.dataType)](f"_{field.name}") for field in LISTING}
-    )
+    rows = records.where(~F.col("csv_text").startswith(f"{ID},"))
+    rows = rows.withColumn("_fields", csv_fields.split_record("csv_text"))
+    rows = rows.withColumn("_texts", _per_field("_fields", _field_text))
+    rows = rows.withColumn("_typed", _per_field("_texts", _field_value))
 
     width = F.when(is_priced_file(), len(LISTING)).otherwise(len(UNPRICED_LISTING))
-    unfit = [f"({name} IS NULL AND _{name} IS NOT NULL)" for name in LISTING.names]
-    absent = [f"{name} IS NULL" for name in (ID, DATE, *FLAGS)]
+    unfit = [f"(_typed.{name} IS NULL AND _texts.{name} IS NOT NULL)" for name in LISTING.names]
+    absent = [f"_typed.{name} IS NULL" for name in (ID, DATE, *FLAGS)]
     status = (
         F.when(~F.array_size("_fields").eqNullSafe(width), "bad_shape")
-        .when(F.expr(" OR ".join(unfit + absent)), "bad_value")
-        .when(is_priced_file() & F.isnull(PRICE), "bad_value")
+        .when(F.expr(f"exists(array({', '.join(unfit + absent)}), bad -> bad)"), "bad_value")
+        .when(is_priced_file() & F.isnull(f"_typed.{PRICE}"), "bad_value")
         .otherwise("ok")
     )
-    values = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in LISTING.names]
-    return typed.withColumn("status", status).selectExpr(*records.columns, "status", *values)
+    judged = rows.withColumn("status", status)
+    values = [f"IF(status = 'ok', _typed.{name}, NULL) AS {name}" for name in LISTING.names]
+    return judged.selectExpr(*records.columns, "status", *values)
+
+
+def _per_field(source: str, convert: Callable[[Column, StructField], Column]) -> Column:
+    """A struct of ``convert(source, field)`` for every listing field.
+
+    Inside a lambda they stay out of generated code, which would be too long for the JVM to compile.
+    """
+
+    def all_fields(value: Column) -> Column:
+        return F.struct(*(convert(value, field).alias(field.name) for field in LISTING))
+
+    return F.transform(F.array(source), all_fields)[0]
+
+
+def _field_text(fields: Column, field: StructField) -> Column:
+    text = F.get(fields, LISTING.names.index(field.name))
+    blanks = ["", csv_fields.NOT_A_NUMBER] if isinstance(field.dataType, NumericType) else [""]
+    return F.when(~text.isin(blanks), text)
 
 
-def _field_text(place: int, field: StructField) -> Column:
-    text = f"nullif(get(_fields, {place}), '')"
-    if isinstance(field.dataType, NumericType):
-        text = f"nullif({text}, '{csv_fields.NOT_A_NUMBER}')"
-    return F.expr(text)
+def _field_value(texts: Column, field: StructField) -> Column:
+    return _PARSERS[type(field.dataType)](texts[field.name])
 
 
 def infer_types(records: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ def test_finite_clears_nan_and_infinities(apply):
     assert apply(numbers.finite("x"), inputs, "double") == [1.5, None, None, None, None]
 
 
-def test_ratio_is_null_where_undefined(apply):
-    assert apply(numbers.ratio(F.lit(1e300), "x"), [1e300, 0.0, 1e-300], "double") == [1, None, None]
+def test_unit_price_is_null_without_an_area(apply):
+    areas = [4.0, 0.0, -0.0, None]
+    assert apply(numbers.unit_price(F.lit(10), "x"), areas, "double") == [2.5, None, None, None]
 
 
 def test_buckets_close_on_either_side(apply):
