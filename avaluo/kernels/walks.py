@@ -1,0 +1,38 @@
+"""Walking fitted regression trees, each row down those of its own model."""
+
+import itertools
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from avaluo.kernels.arrays import as_matrix
+
+LEAF = -1
+
+# A tree lists its nodes parent first, then the left branch, then the right. A split is its feature,
+# its threshold and how many places further its right child is; a leaf is LEAF, its value and 0.
+Nodes = Sequence[tuple[int, float, int]]
+
+
+class TreeSums:
+    """Models that each add up equally many trees."""
+
+    def __init__(self, models: Sequence[Sequence[Nodes]]):
+        trees = list(itertools.chain.from_iterable(models))
+        self.features, self.values, self.jumps = map(np.array, zip(*itertools.chain(*trees)))
+        sizes = np.array([len(tree) for tree in trees])
+        self.roots = (sizes.cumsum() - sizes).reshape(len(models), -1)
+
+    def predict(self, models: pa.Array, numbers: pa.Array) -> pa.Array:
+        """Each row's prediction from its numbers, by the model at its place in ``models``."""
+        points = as_matrix(numbers)
+        sums = np.zeros(len(points))
+        for roots in self.roots.T:
+            at = roots[models.to_numpy()]
+            while (moving := np.flatnonzero(self.features[at] != LEAF)).size:
+                split = at[moving]
+                left = points[moving, self.features[split]] <= self.values[split]
+                at[moving] += np.where(left, 1, self.jumps[split])
+            sums += self.values[at]
+        return pa.array(sums)

@@ -64,7 +64,7 @@ class AdaptiveBoosting(Learner):
 
     def _fit(self, rows: DataFrame) -> WeightedMedian:
         space = FeatureSpace.of(rows, self.features)
-        matrix = training_matrix(rows, space, self.label, self.key).withColumn("_weight", F.lit(1.0))
+        matrix = training_matrix(rows, space, self.label, self.key).selectExpr("*", "1D AS _weight")
         estimator = Tree(self.depth).estimator().setWeightCol("_weight")
         trees, weights = [], []
         while len(trees) < self.trees:
@@ -84,5 +84,6 @@ class AdaptiveBoosting(Learner):
             trees.append(tree)
             weights.append(-self.rate * math.log(odds))
             shrunk = f"_weight * pow({odds}D, {self.rate}D * (1 - _error / {worst}D))"
-            matrix = scored.selectExpr("_features", "_label", f"{shrunk} / {mean_weight}D AS _weight")
+            reweighted = f"{shrunk} / {mean_weight}D AS _weight"
+            matrix = scored.selectExpr("_features", "_label", reweighted)
         return WeightedMedian(space, trees, weights, self.output)

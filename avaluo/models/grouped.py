@@ -1,60 +1,60 @@
-"""A separate tree model for each group of rows."""
+"""Separate boosted trees for each group of rows."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from avaluo.models.features import FeatureSpace
-from avaluo.models.trees import TreeSettings, evenly_placed
+from avaluo.kernels.walks import LEAF, Nodes, TreeSums
+from avaluo.models.features import TREE_GAP, FeatureSpace
+from avaluo.models.trees import Boosting, evenly_placed
 from avaluo.operators.cleaning import drop_incomplete
 from avaluo.operators.lookup import Lookup, collect_bounded, local_table
-from avaluo.operators.relational import union_all
 from avaluo.operators.stages import Learner, Stage
 from avaluo.session import in_parallel
 from avaluo.sources.storage import fresh_folder
 
 MAX_GROUPS = 1_000
 
-
-def _stored_by_group(rows: DataFrame) -> DataFrame:
-    """The rows as a table partitioned by ``_group``, so that each model reads only its own."""
-    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "groups")
-    rows.write.partitionBy("_group").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(eq=False)
 class GroupModels(Stage):
-    """Adds the prediction of the row's group's model as ``output``, or ``default`` without one."""
+    """Adds the prediction of the row's group's model as ``output``, or ``default`` without one.
+
+    The trees are kept as plain nodes, so one pass scores all groups; Spark's own models would each
+    need a pass over their rows.
+    """
 
     space: FeatureSpace
     groups: Lookup
-    models: Sequence[Model]
+    models: Sequence[Sequence[Nodes]]
     output: str
     default: float
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        stored = _stored_by_group(self.groups.join(rows))
-        vectors = self.space.with_vector(stored)
-        scored = [
-            model.transform(vectors.where(f"_group = {number}")).drop("_features")
-            for number, model in enumerate(self.models)
-        ]
-        rest = stored.where("_group IS NULL").withColumn("_prediction", F.lit(self.default))
-        return union_all([*scored, rest]).drop("_group").withColumnRenamed("_prediction", self.output)
+        if not self.models:
+            return rows.withColumn(self.output, F.lit(self.default))
+        sums = TreeSums(self.models)
+        predict = F.arrow_udf(lambda models, numbers: sums.predict(models, numbers), "double")
+        numbers = F.array(*map(F.expr, self.space.numbers(TREE_GAP)))
+        modelled = F.when(F.isnotnull("_group"), predict(F.zeroifnull("_group"), numbers))
+        scored = self.groups.join(rows).withColumn(self.output, modelled.otherwise(self.default))
+        return scored.drop("_group")
 
 
 @dataclass(eq=False)
-class GroupedTrees(Learner):
-    """Fits trees for every group that has two or more labelled rows.
+class GroupedBoosting(Learner):
+    """Fits boosted trees for every group that has two or more labelled rows.
 
     Each fit is a distributed job of its own, so one group may hold most of the table.
     """
 
-    settings: TreeSettings
+    settings: Boosting
     features: Sequence[str]
     label: str
     by: Sequence[str]
@@ -72,13 +72,32 @@ class GroupedTrees(Learner):
         layout = sizes.withColumnRenamed("count", "_group").schema
         groups = Lookup(local_table(spark, numbered, layout), list(self.by), small=True)
 
+        # Stored by group, so that each fit reads only its own rows.
         label = F.col(self.label).cast("double").alias("_label")
-        narrow = groups.join(labelled, "inner").select("_group", self.key, *space.numeric, label)
-        vectors = space.with_vector(_stored_by_group(narrow))
+        narrow = groups.join(labelled, "inner").select(self.key, *space.numeric, label, "_group")
+        folder = fresh_folder(spark, "groups")
+        narrow.write.partitionBy("_group").parquet(folder)
+        stored = space.with_vector(spark.read.schema(narrow.schema).parquet(folder))
+        vectors = stored.select("_group", self.key, "_features", "_label")
 
-        def fit_group(number: int) -> Model:
-            own = vectors.where(f"_group = {number}").select(self.key, "_features", "_label")
-            return self.settings.estimator().fit(evenly_placed(own, self.key, found[number][-1]))
+        def fit_group(number: int) -> list[Nodes]:
+            n_rows = found[number]["count"]
+            own = evenly_placed(vectors.where(f"_group = {number}"), self.key, n_rows)
+            return _plain_trees(self.settings.estimator().fit(own))
 
         models = in_parallel(spark, fit_group, range(len(found)))
         return GroupModels(space, groups, models, self.output, self.default)
+
+
+def _plain_trees(model: GBTRegressionModel) -> list[Nodes]:
+    """The model's trees, read from its full description, with their weights put into the leaves."""
+    described = _DESCRIBED_NODE.finditer(model.toDebugString)
+    return [_next_branch(described, weight) for weight in model.treeWeights]
+
+
+def _next_branch(described: Iterator[re.Match], weight: float) -> Nodes:
+    feature, threshold, prediction = next(described).groups()
+    if prediction is not None:
+        return [(LEAF, weight * float(prediction), 0)]
+    left, right = _next_branch(described, weight), _next_branch(described, weight)
+    return [(int(feature), float(threshold), 1 + len(left)), *left, *right]

@@ -23,7 +23,7 @@ def important_features(model: TreeModel) -> list[str]:
 
 
 def split_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
-    """Per ``feature`` of a forest or boosted model: ``splits``, ``gain_share``, ``cover``, ``rank``.
+    """Each ``feature`` of an ensemble, ranked by ``splits``, with ``gain_share`` and ``cover``.
 
     ``cover`` counts the rows that its splits divided. The figures are aggregated from the table of
     nodes that Spark writes when it saves the model.
@@ -51,4 +51,5 @@ def split_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
         )
         .withColumn("is_term", F.col("place") >= len(model.space.numeric))
     )
-    return top_k(table, [F.desc("splits"), "feature", "place"], len(model.space.names)).drop("place")
+    most_used_first = [F.desc("splits"), "feature", "is_term"]
+    return top_k(table.drop("place"), most_used_first, len(model.space.names))

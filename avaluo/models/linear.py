@@ -38,7 +38,7 @@ class LinearModel(Stage):
         if not self.space.terms:
             return rows.withColumn(self.output, self.numeric_part())
         effects = literal_array(self.coefficients[len(self.space.numeric) :], "double")
-        prediction = F.aggregate("_hot", self.numeric_part(), lambda so_far, at: so_far + effects[at])
+        prediction = F.aggregate("_hot", self.numeric_part(), lambda total, at: total + effects[at])
         return self.space.with_hot_places(rows).withColumn(self.output, prediction).drop("_hot")
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:

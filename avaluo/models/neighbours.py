@@ -83,9 +83,7 @@ def nearest(
     elsewhere = cells.meet(visits, key, partial(search.visit_other, request), candidate)
 
     candidates = at_home.where("_cell IS NULL").select(*candidate.names).unionByName(elsewhere)
-    closeness = [F.rint(F.col("distance") * 10**DISTANCE_DECIMALS), request.known_key]
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*closeness))
-    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+    return _closest(candidates, key, request.known_key, k)
 
 
 def predictions_by_k(
@@ -117,6 +115,18 @@ def predict(
     return by_k.withColumn("_last", last).where("k = _last").drop("_last")
 
 
+def _closest(candidates: DataFrame, key: str, known_key: str, k: int) -> DataFrame:
+    """Each query's ``k`` best candidates. Those that tie show exactly the same distance."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy("_rounded", known_key))
+    return (
+        candidates.withColumn("_rounded", F.rint(F.col("distance") * 10**DISTANCE_DECIMALS))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .withColumn("distance", F.min("distance").over(Window.partitionBy(key, "_rounded")))
+        .drop("_rounded")
+    )
+
+
 def _as_points(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     group = f"hash({', '.join(map(quoted, by))}) * {search.GROUP_GAP}D" if by else "0D"
     coordinates = ", ".join(f"double({quoted(name)})" for name in features)

@@ -141,7 +141,8 @@ def evenly_placed(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
 def training_matrix(rows: DataFrame, space: FeatureSpace, label: str, key: str) -> DataFrame:
     """The labelled rows as ``_features`` and ``_label``, checkpointed for an iterative fit."""
     vectors = space.with_vector(rows.where(F.isnotnull(label)))
-    stored = materialize(vectors.select(key, "_features", F.col(label).cast("double").alias("_label")))
+    numeric_label = F.col(label).cast("double").alias("_label")
+    stored = materialize(vectors.select(key, "_features", numeric_label))
     n_rows = stored.count()
     if n_rows == 0:
         raise ValueError(f"no row with a known {label} to learn from")

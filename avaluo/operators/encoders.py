@@ -28,7 +28,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def label_totals(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """``n_rows`` with a label, and its ``total``, for each ``column_name`` and ``value`` or null."""
+    """The labels' count ``n_rows`` and ``total`` per ``column_name`` and ``value``, null too."""
     values = long_form(rows, columns, keep=[label], dtype="string")
     return values.groupBy(*LEVEL).agg(F.count(label).alias("n_rows"), F.sum(label).alias("total"))
 
@@ -192,7 +192,7 @@ class Indicators(Stage):
         return self.codes.transform(rows).withColumns(positions)
 
     def as_columns(self, rows: DataFrame) -> DataFrame:
-        """The rows with a 0/1 column ``COLUMN=value`` per indicator; ``COLUMN_missing`` for null."""
+        """The rows with a 0/1 column per indicator: ``COLUMN=value`` or ``COLUMN_missing``."""
         levels = self.codes.levels.table.select(*LEVEL)
         values = sorted(collect_bounded(levels, MAX_INDICATOR_COLUMNS, "indicator columns"))
         indicators = []

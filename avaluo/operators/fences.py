@@ -38,9 +38,9 @@ class Fences(Stage):
 
     def inliers(self, rows: DataFrame) -> DataFrame:
         """The rows inside their fences, and those that belong to no group for a null key."""
-        exempt = [*self.bounds.keys, *([self.value] if self.keep_missing else [])]
-        reasons = [f"{quoted(self.value)} BETWEEN lower_fence AND upper_fence"]
-        reasons += [f"{quoted(name)} IS NULL" for name in exempt]
+        inside = f"{quoted(self.value)} BETWEEN lower_fence AND upper_fence"
+        reasons = [f"coalesce({inside}, {self.keep_missing})"]
+        reasons += [f"{quoted(key)} IS NULL" for key in self.bounds.keys]
         return self._with_fences(rows).where(" OR ".join(reasons)).drop(*_FENCES)
 
     def _with_fences(self, rows: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ class Fences(Stage):
 class OutlierFilter(Learner):
     """Learns fences on ``value`` for each group, or for all rows without ``by``.
 
-    A null value counts as an outlier unless ``keep_missing``. ``approximate`` quartiles take one
-    scan where exact ones take two or three.
+    A row with no value, or no fences for its group, is an outlier unless ``keep_missing``.
+    ``approximate`` quartiles take one scan where exact ones take two or three.
     """
 
     value: str

@@ -2,12 +2,13 @@
 
 Spark's exact ``percentile`` gathers all of a group's distinct values in one task. Here the values
 are counted into a histogram instead, which combines map-side. Running totals show which bin holds
-each wanted rank; that bin is counted again in finer bins until few enough values are left to count
-one by one. No task sees more of a group than a bounded histogram, and no row is shuffled. Two
-scans are enough up to tens of millions of rows per group, and three up to about a trillion.
+each wanted rank: its bracket. A crowded bracket is counted again in finer bins, and only once it is
+down to ``FINE_BINS`` rows are those shuffled and sorted. Two scans are enough up to tens of
+millions of rows per group, and three up to about a trillion.
 """
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def exact_quantiles(
 
     Quantile p is interpolated linearly at position p * (n - 1) of the sorted values. Rows with a
     null key or no finite value are skipped. Without ``by`` there is always one row.
+    The rows are read more than once and must be the same each time; checkpoint them otherwise.
     """
     # Passing the value through a generator keeps the filters below from being pushed under the
     # expression that computes it, where each would compute it again.
@@ -43,24 +45,24 @@ def exact_quantiles(
     )
 
     keys = [*by, "_coarse"]
-    brackets = Lookup.of(_coarse_brackets(values, probabilities, by), keys)
-    while not brackets.table.where(_is_crowded()).isEmpty():
-        brackets = Lookup.of(_narrow(brackets, values, by), keys)
+    brackets = Lookup.of(_coarse_brackets(values, probabilities.values(), by), keys)
+    while not (crowded := brackets.table.where(_is_crowded())).isEmpty():
+        finer = _finer_brackets(_inside(brackets.narrowed(crowded), values), by)
+        brackets = Lookup.of(finer.unionByName(brackets.table.where(~_is_crowded())), keys)
 
     def interpolated(name: str, probability: float) -> Column:
-        below = f"min(_low) FILTER (WHERE _p = {probability}BD)"
-        above = f"max(_low) FILTER (WHERE _p = {probability}BD)"
+        below = f"min(_value) FILTER (WHERE _p = {probability}BD)"
+        above = f"max(_value) FILTER (WHERE _p = {probability}BD)"
         fraction = f"double({probability}BD * (max(_n) - 1) % 1)"
-        return F.expr(f"{below} + ({above} - {below}) * {fraction}").alias(name)
+        return F.expr(f"{below} + ({above} - {below}) * {fraction} AS {quoted(name)}")
 
-    return (
-        _narrow(brackets, values, by)
-        .groupBy(*by)
-        .agg(
-            F.expr("coalesce(max(_n), 0) AS n_values"),
-            *(interpolated(name, probability) for name, probability in probabilities.items()),
-        )
-    )
+    size = F.expr("coalesce(max(_n), 0) AS n_values")
+    found = _values_at_ranks(brackets, values, by)
+    return found.groupBy(*by).agg(size, *itertools.starmap(interpolated, probabilities.items()))
+
+
+# A bracket serves the lower or the _upper neighbour of quantile _p, which has _rank among the _n
+# values of the group. It holds _size values from _low to _high, with _before others below them.
 
 
 def _is_crowded() -> Column:
@@ -73,13 +75,12 @@ def _count_bins(values: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def _coarse_brackets(
-    values: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]
+    values: DataFrame, probabilities: Iterable[float], by: Sequence[str]
 ) -> DataFrame:
-    """The coarse bins that hold the two ranks on either side of each quantile."""
     # Decimal probabilities keep 0.01 * 700 from landing just beyond rank 7.
     wanted = ", ".join(
         f"named_struct('_p', {probability}BD, '_upper', {upper})"
-        for probability in set(probabilities.values())
+        for probability in sorted(set(probabilities))
         for upper in ("false", "true")
     )
     bins = (
@@ -91,11 +92,8 @@ def _coarse_brackets(
     return _holding_rank(bins, by)
 
 
-def _narrow(brackets: Lookup, values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each bracket cut down to one of its finer bins, which is a single value unless crowded."""
-    inside = brackets.join(values, "inner").where("_value BETWEEN _low AND _high")
-    equal_width = F.expr(f"floor((_value - _low) / (_high - _low) * {FINE_BINS})")
-    fine_bin = F.when(_is_crowded(), equal_width).otherwise(F.col("_value")).alias("_fine")
+def _finer_brackets(inside: DataFrame, by: Sequence[str]) -> DataFrame:
+    fine_bin = F.expr(f"floor((_value - _low) / (_high - _low) * {FINE_BINS}) AS _fine")
     bracket = [*by, "_coarse", "_p", "_upper", "_n", "_rank", "_before"]
     return _holding_rank(_count_bins(inside, *bracket, fine_bin), by).drop("_fine")
 
@@ -106,6 +104,24 @@ def _holding_rank(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     return placed.where("_before <= _rank AND _rank < _before + _size")
 
 
+def _inside(brackets: Lookup, values: DataFrame) -> DataFrame:
+    return brackets.join(values, "inner").where("_value BETWEEN _low AND _high")
+
+
+def _values_at_ranks(brackets: Lookup, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each bracket with the ``_value`` at its rank. One of a single value needs no rows read."""
+    undecided = brackets.narrowed(brackets.table.where("_low < _high"))
+    decided = brackets.table.where("_low = _high").selectExpr("*", "_low AS _value")
+    place = F.row_number().over(Window.partitionBy(*by, "_p", "_upper").orderBy("_value"))
+    return (
+        _inside(undecided, values)
+        .unionByName(decided)
+        .repartition(*(by or ["_p"]))
+        .withColumn("_place", place)
+        .where("_low = _high OR _before + _place - 1 = _rank")
+    )
+
+
 def approximate_quantiles(
     rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:

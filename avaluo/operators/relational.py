@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -24,7 +24,7 @@ def select_features(
 ) -> DataFrame:
     """The columns that pass every given test, in the order of ``keep``, renamed with ``suffix``.
 
-    ``keep`` and ``drop`` take names or ``*`` patterns; ``between`` is an inclusive range of columns.
+    ``keep`` and ``drop`` take names or ``*`` patterns; ``between`` is a first and a last column.
     """
     names = rows.columns
     span = names[names.index(between[0]) : names.index(between[1]) + 1] if between else names
@@ -95,9 +95,12 @@ def unstack(rows: DataFrame, name: str, tag: str = "split") -> DataFrame:
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """The first ``k`` rows in that order, with a ``rank`` from 1; each task passes on only ``k``."""
+    """The first ``k`` rows in that order, with a ``rank`` from 1.
+
+    Each task passes on only its own first ``k``, and those end up sorted in a single partition.
+    """
     first = rows.orderBy(*order).limit(k)
-    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return first.withColumn("rank", F.expr("int(monotonically_increasing_id()) + 1"))
 
 
 def extremes(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:

@@ -116,7 +116,7 @@ class Recipe(Learner):
 
 @dataclass(eq=False)
 class SideBySide(Learner):
-    """Learners that all learn from the same rows, at the same time, and are then applied in order."""
+    """Learners that learn from the same rows at the same time, and are then applied in order."""
 
     learners: Sequence[Estimator]
 

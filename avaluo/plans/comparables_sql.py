@@ -22,6 +22,7 @@ def _votes(rows: str, is_known: str, features: Sequence[str], k: int) -> str:
     """
     known = f"FILTER ({is_known}) OVER (PARTITION BY kind)"
     scale = f"if(min({{0}}) {known} < max({{0}}) {known}, stddev_pop({{0}}) {known}, 1)"
+    squared_distance = each("(q.{0} - n.{0}) * (q.{0} - n.{0})", features, " + ")
     return f"""
     WITH scaled AS MATERIALIZED (
         SELECT id, kind, label, {is_known} AS known,
@@ -30,7 +31,7 @@ def _votes(rows: str, is_known: str, features: Sequence[str], k: int) -> str:
     ),
     closest AS (
         SELECT q.id, q.kind, q.label, min({{
-            'distance': round(sqrt({each("(q.{0} - n.{0}) * (q.{0} - n.{0})", features, " + ")}), 9),
+            'distance': round(sqrt({squared_distance}), 9),
             'id': n.id, 'label': n.label
         }}, {k}) AS found
         FROM (FROM scaled WHERE NOT known) q JOIN (FROM scaled WHERE known) n USING (kind)

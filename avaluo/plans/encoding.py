@@ -71,7 +71,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     encoder, encoded = _fit_and_apply(OneHotEncoder(CATEGORIES), data_dir, Outputs(spark, out_dir))
     indicators = [
-        F.expr(f"named_struct('column_name', '{name}', 'value', {name}, 'position', {name}_position)")
+        F.expr(f"struct('{name}' AS column_name, {name} AS value, {name}_position AS position)")
         for name in CATEGORIES
     ]
     return encoded.select(

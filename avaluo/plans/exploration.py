@@ -53,4 +53,5 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     entries = [(section, name) for section, reports in _SECTIONS.items() for name in reports]
     contents = in_parallel(spark, write, entries)
-    return local_table(spark, contents, "section string, report string, n_rows bigint, columns string")
+    layout = "section string, report string, n_rows bigint, columns string"
+    return local_table(spark, contents, layout)

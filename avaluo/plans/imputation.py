@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avaluo.models.grouped import GroupedTrees
+from avaluo.models.grouped import GroupedBoosting
 from avaluo.models.trees import ModelSize
 from avaluo.operators.cleaning import drop_incomplete
 from avaluo.operators.imputers import MeanImputer
@@ -112,7 +112,7 @@ def _one_row_per_area(rows: DataFrame) -> DataFrame:
 
 
 def _estimate_areas(fit_rows: DataFrame, asked: DataFrame, size: ModelSize) -> DataFrame:
-    learner = GroupedTrees(
+    learner = GroupedBoosting(
         presets.AREA_BOOSTING.within(size),
         features=[*_AREA_PREDICTORS, "other_area"],
         label="log_area",

@@ -25,9 +25,9 @@ def ingest_listings_csv(
     parsed = parse_listings(spread(tables.csv_records(spark, data_dir)))
     records = out.table("records", parsed.withColumn("csv_text", F.when(~is_ok, F.col("csv_text"))))
 
-    good = records.where(is_ok)
-    out.table("listings_train.parquet", good.where(is_priced_file()).select(*LISTING.names))
-    out.table("listings_test.parquet", good.where(~is_priced_file()).select(*UNPRICED_LISTING.names))
+    priced, unpriced = is_ok & is_priced_file(), is_ok & ~is_priced_file()
+    out.table("listings_train.parquet", records.where(priced).select(*LISTING.names))
+    out.table("listings_test.parquet", records.where(unpriced).select(*UNPRICED_LISTING.names))
     out.table("quarantine", records.where(~is_ok).drop(*LISTING.names))
     return records.drop("csv_text")
 

@@ -122,7 +122,7 @@ def linear_svr_coefficients(
 def value_with_ridge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha: float = RIDGE_ALPHA
 ) -> DataFrame:
-    """Price listings by ridge regression on log unit price, with an indicator per category value."""
+    """Price listings by ridge regression on log unit price, with category indicators."""
     out = Outputs(spark, out_dir)
     train, test = listings(spark, data_dir)
     recipe = recipes.linearized().then(
@@ -169,7 +169,9 @@ def lasso_coefficients(
     learner = Lasso(space, LOG_PRICE_PER_AREA)
     alpha = Standings(penalty_sweep(rows, learner, alphas), POOLED_RMSE).best
     table = replace(learner, alpha=alpha).fit(rows).coefficient_table(spark)
-    table = table.selectExpr("feature", f"{alpha}D AS alpha", "coefficient", "coefficient != 0 AS kept")
+    table = table.selectExpr(
+        "feature", f"{alpha}D AS alpha", "coefficient", "coefficient != 0 AS kept"
+    )
 
     predictors = table.where("feature != 'intercept'")
     counts = predictors.selectExpr("count_if(kept) AS n_kept", "count_if(NOT kept) AS n_eliminated")

@@ -147,4 +147,5 @@ def segment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_listings(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
     """Draw a repeatable random sample of listings, for plotting price against area."""
-    return sample_rows(training_listings(spark, data_dir), ID, share).select(ID, COVERED_AREA, PRICE)
+    drawn = sample_rows(training_listings(spark, data_dir), ID, share)
+    return drawn.select(ID, COVERED_AREA, PRICE)

@@ -173,7 +173,7 @@ def fills() -> Recipe:
 
 
 def fenced_by_type() -> Recipe:
-    """Leave out training rows without an area, or with an outlying price for their area and type."""
+    """Leave out training rows without an area, or with an outlying unit price for their type."""
     return Recipe(
         [
             training_step(with_price_per_total_area),

@@ -1,7 +1,7 @@
 """Jobs that price listings with forests, boosted trees and their combinations.
 
 Each ``value_with`` job fits its recipe twice: without a held-out share of the training listings, to
-price those (``split`` is ``holdout``), and on all of them, to price the scoring listings (``test``).
+price those (``split`` is ``holdout``), and on all of them, to price the scoring ones (``test``).
 It writes ``prices``, the test ``predictions`` as CSV, the final ``model`` and the holdout scores.
 """
 
@@ -27,7 +27,7 @@ from avaluo.sources.tables import listings, table_path, training_listings
 
 @dataclass(frozen=True)
 class Valuation:
-    """Prices by ``split`` and id, and the model, preparation included, that priced the test rows."""
+    """Prices by ``split`` and id, and the model, preparation included, behind the test prices."""
 
     prices: DataFrame
     model: FittedRecipe

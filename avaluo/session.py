@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot interprets generated methods longer than this, which is slower than not fusing them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A recipe runs many similar plans; the default cache is too small to reuse their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

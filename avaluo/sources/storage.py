@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.mkdtemp(prefix="avaluo-")
 

@@ -1,9 +1,12 @@
 """Reading the listing feed as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from avaluo.schema import FEED_EVENT
@@ -17,6 +20,14 @@ MAX_FILES_PER_BATCH = 1_000
 # Among the events of one listing, the greatest in these columns is its current version.
 VERSION = ("sent_at", "event_id")
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 def read_feed(data_dir: str, out: Outputs, batches: int = BATCHES) -> DataFrame:
     """The events of ``listing_feed``, the waiting ones in about that many batches or more.
@@ -27,21 +38,39 @@ def read_feed(data_dir: str, out: Outputs, batches: int = BATCHES) -> DataFrame:
     spark, source = out.spark, table_path(data_dir, "listing_feed")
     stored = spark.read.schema(FEED_EVENT).parquet
     if not is_folder(spark, source):
-        events = stored(source)
-
-        def cut(folder: str) -> None:
-            events.write.option("maxRecordsPerFile", math.ceil(events.count() / batches)).parquet(folder)
-
-        source = write_once(spark, out.path("deliveries"), cut)
+        source = write_once(spark, out.path("deliveries"), partial(_cut, stored(source), batches))
     files = min(math.ceil(len(stored(source).inputFiles()) / batches), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(FEED_EVENT).option("maxFilesPerTrigger", max(files, 1))
     return clear_non_finite(reader.parquet(source))
 
 
+def _cut(events: DataFrame, pieces: int, folder: str) -> None:
+    events.write.option("maxRecordsPerFile", math.ceil(events.count() / pieces)).parquet(folder)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session has made a choice.
+
+    Spark's default holds all state on the executors' heaps, and event ids outgrow those.
+    """
+    with _starting:
+        unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _ROCKSDB[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def _catch_up(writer: DataStreamWriter, out: Outputs) -> None:
     """Process what has arrived since the checkpoint under ``out``, then stop."""
-    query = writer.option("checkpointLocation", out.path("checkpoint"))
-    query.trigger(availableNow=True).start().awaitTermination()
+    writer = writer.option("checkpointLocation", out.path("checkpoint")).trigger(availableNow=True)
+    with _state_on_disk(out.spark):
+        query = writer.start()
+    query.awaitTermination()
 
 
 def append_to_table(rows: DataFrame, name: str, out: Outputs) -> DataFrame:
@@ -55,7 +84,7 @@ def for_each_batch(
 ) -> None:
     """Call ``apply`` with each batch of new or updated rows and its number, from 1.
 
-    After a stop the last batch may come again with the same number, so ``apply`` must be idempotent.
+    After a stop the last batch may come again under its number, so ``apply`` must be idempotent.
     """
     writer = rows.writeStream.outputMode("update")
     _catch_up(writer.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1)), out)

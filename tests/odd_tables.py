@@ -1,4 +1,4 @@
-"""Small listing tables full of awkward rows. All places, titles and prices are made up for tests."""
+"""Small tables full of awkward listings. All places, titles and prices are made up for tests."""
 
 import csv
 import io
@@ -113,7 +113,8 @@ def write_odd_tables(folder: Path) -> None:
     for odd_target in [None, math.nan, math.inf, 0.0, -1.0, -7.0] * 4:
         rng.choice(estimates)["target"] = odd_target
     estimates += rng.choices(estimates, k=60)
-    estimates += [{"id": 1, "model": "once", "target": 5.0}, {"id": 0, "model": "lost", "target": 5.0}]
+    estimates.append({"id": 1, "model": "once", "target": 5.0})
+    estimates.append({"id": 0, "model": "lost", "target": 5.0})
 
     exported = [schema.LISTING.names, *([row[n] for n in schema.LISTING.names] for row in train)]
     records = [

@@ -37,7 +37,8 @@ def test_casts_truncate_toward_zero(table):
 
 def test_areas_fill_and_raise_each_other(table):
     rows = table(("x", None, 80.0), ("x", 200.0, None), ("x", 60.0, 90.0))
-    assert pairs(cleaning.fill_from_column(rows, {"a": "b", "b": "a"})) == [(80, 80), (200, 200), (60, 90)]
+    filled = cleaning.fill_from_column(rows, {"a": "b", "b": "a"})
+    assert pairs(filled) == [(80, 80), (200, 200), (60, 90)]
     assert pairs(cleaning.raise_to(rows, "a", "b")) == [(None, 80), (200, None), (90, 90)]
 
 
@@ -55,7 +56,8 @@ def test_logs_invert(table):
 
 
 def test_modes_take_the_smallest_tie_and_skip_null_groups(table):
-    train = table(*[("x", a, None) for a in (2.0, 2.0, 1.0, 1.0, None, None, None)], (None, 9.0, 9.0))
+    tied = [("x", a, None) for a in (2.0, 2.0, 1.0, 1.0, None, None, None)]
+    train = table(*tied, (None, 9.0, 9.0))
     later = table(("x", None, None), ("x", 7.0, None), (None, None, None), ("new", None, None))
     filled = ModeImputer(["a", "b"], by=["kind"]).fit(train).transform(later)
     assert pairs(filled) == [(1, None), (7, None), (None, None), (None, None)]
@@ -73,7 +75,8 @@ def test_two_gaps_in_five_mean_there_is_nothing_to_measure(table):
         *[("land", a, 1.0) for a in (None, None, 1.0, 1.0, 1.0)],
         *[("house", a, 1.0) for a in (None, 1.0, 1.0, 1.0, 1.0)],
     )
-    later = table(*[(kind, None, 50.0) for kind in ("land", "house", "new", None)], ("land", 5.0, None))
+    gaps = [(kind, None, 50.0) for kind in ("land", "house", "new", None)]
+    later = table(*gaps, ("land", 5.0, None))
     filled = NullShareImputer("a", "b", ["kind"], 0.4).fit(train).transform(later)
     assert pairs(filled) == [(0, 50), (50, 50), (50, 50), (50, 50), (5, 0)]
 
@@ -102,7 +105,8 @@ def test_only_a_long_right_tail_is_logged(table):
 
 def test_recipes_drop_rows_from_training_only(table):
     rows = table(("x", 1.0, 0.0), ("x", None, 0.0), (None, 100.0, 0.0), (None, None, 0.0))
-    fitted = Recipe([training_step(cleaning.drop_incomplete, columns=["kind"]), MeanImputer(["a"])]).fit(rows)
+    typed = training_step(cleaning.drop_incomplete, columns=["kind"])
+    fitted = Recipe([typed, MeanImputer(["a"])]).fit(rows)
     assert values(fitted.training_rows(rows), "a") == [1, 1]
     assert values(fitted.transform(rows), "a") == [1, 1, 100, 1]
 

@@ -42,7 +42,8 @@ def test_counts_and_codes(encode):
 def test_bits_come_highest_first(encode):
     encoded = encode(encoders.BinaryEncoder(COLUMNS))
     assert encoded.colour_bits.tolist() == ["11", "01", "00", "00"]
-    assert encoded[["colour_bit_0", "colour_bit_1"]].values.tolist() == [[1, 1], [0, 1], [0, 0], [0, 0]]
+    assert encoded.colour_bit_0.tolist() == [1, 0, 0, 0]
+    assert encoded.colour_bit_1.tolist() == [1, 1, 0, 0]
 
 
 @pytest.mark.parametrize("with_null", [False, True])
@@ -55,4 +56,5 @@ def test_indicator_columns(encode, with_null):
 
 def test_a_column_without_values_still_gets_one_bit(spark):
     rows = local_table(spark, [(None,)], "colour string")
-    assert tuple(encoders.BinaryEncoder(COLUMNS).fit(rows).transform(rows).first()) == (None, "0", 0)
+    encoded = encoders.BinaryEncoder(COLUMNS).fit(rows).transform(rows)
+    assert tuple(encoded.first()) == (None, "0", 0)

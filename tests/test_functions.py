@@ -118,12 +118,15 @@ def test_broken_quoting_is_not_repaired(apply):
 @pytest.mark.parametrize(
     ("parse", "accepted", "rejected"),
     [
-        (csv_fields.parse_decimal, {"-1.50": -1.5, "007": 7}, ["1e3", " 1", "1\n", ".5", "9" * 400]),
-        (csv_fields.parse_whole, {"7.0": 7, str(-(2**63)): -(2**63)}, ["7.5", str(2**63), "+1", ""]),
+        (csv_fields.parse_decimal, {"-1.5": -1.5, "007": 7}, ["1e3", " 1", "1\n", ".5", "9" * 400]),
+        (csv_fields.parse_whole, {"7.0": 7, f"-{2**63}": -(2**63)}, ["7.5", str(2**63), "+1", ""]),
         (csv_fields.parse_flag, {"1.0": 1, "-0": 0}, ["2", "si", "0.5", str(2**32)]),
         (
             csv_fields.parse_date,
-            {"2016-02-29": datetime(2016, 2, 29), "2016-04-03 02:30:00": datetime(2016, 4, 3, 2, 30)},
+            {
+                "2016-02-29": datetime(2016, 2, 29),
+                "2016-04-03 02:30:00": datetime(2016, 4, 3, 2, 30),
+            },
             ["2015-02-29", "2016-1-1", "2016-01-01 24:00:00", "2016-01-01T00:00:00", "0000-01-01"],
         ),
     ],

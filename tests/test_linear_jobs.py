@@ -78,7 +78,8 @@ def test_ridge_sweep(runs):
         inside, others = fold == row.fold, fold.notna() & (fold != row.fold)
         coefficients, intercept = ridge(x[others], y[others], row.alpha)
         assert row.n_rows == inside.sum()
-        assert row.rmse == pytest.approx(rms(x[inside] @ coefficients + intercept - y[inside]), 1e-8)
+        errors = x[inside] @ coefficients + intercept - y[inside]
+        assert row.rmse == pytest.approx(rms(errors), rel=1e-8)
     np.testing.assert_allclose(sweep.mean_rmse, sweep.groupby("alpha").rmse.transform("mean"))
     assert set(sweep.alpha[sweep.best]) == {sweep.alpha[sweep.mean_rmse.idxmin()]}
 
@@ -96,7 +97,8 @@ def test_lasso_meets_the_conditions_of_an_optimum(runs):
     pull = x.T @ residuals / len(x)
     assert abs(residuals.mean()) < 1e-9
     assert (pull[weights == 0].abs() <= alpha * 1.001).all()
-    np.testing.assert_allclose(pull[weights != 0], alpha * np.sign(weights[weights != 0]), rtol=0.02)
+    kept = weights != 0
+    np.testing.assert_allclose(pull[kept], alpha * np.sign(weights[kept]), rtol=0.02)
 
     assert table.kept.equals(table.coefficient != 0)
     ordered = table.drop("intercept").sort_values(["coefficient", "feature"]).extreme.tolist()
@@ -110,7 +112,8 @@ def test_least_squares_coefficients(runs):
     _, coefficients, intercept = label_coded(runs)
     found = runs.result(jobs.least_squares_coefficients).set_index("feature").coefficient
     expected = [*coefficients, intercept]
-    np.testing.assert_allclose(found[[*jobs.LEAST_SQUARES_FEATURES, "intercept"]], expected, 1e-7, 1e-6)
+    in_order = found[[*jobs.LEAST_SQUARES_FEATURES, "intercept"]]
+    np.testing.assert_allclose(in_order, expected, rtol=1e-7, atol=1e-6)
 
 
 @pytest.mark.jobs([jobs.value_with_least_squares])
@@ -120,7 +123,8 @@ def test_least_squares_prices(runs):
     expected = rows[list(jobs.LEAST_SQUARES_FEATURES)] @ coefficients + intercept
     prices = runs.result(jobs.value_with_least_squares).set_index(["split", "id"]).sort_index()
     pd.testing.assert_series_equal(prices.target, expected, rtol=1e-7, check_names=False)
-    written = read_predictions(runs.out(jobs.value_with_least_squares) / "predictions", header=False)
+    folder = runs.out(jobs.value_with_least_squares) / "predictions"
+    written = read_predictions(folder, header=False)
     np.testing.assert_allclose(written, expected["test"], rtol=1e-7)
 
 

@@ -18,7 +18,8 @@ def test_log_error_is_relative(spark):
 
 
 def test_scores_count_what_they_leave_out(spark):
-    rows = local_table(spark, [(9.0, 99.0), (4.0, -1.0), (2.0, 2.0), (None, -5.0)], "y double, p double")
+    records = [(9.0, 99.0), (4.0, -1.0), (2.0, 2.0), (None, -5.0)]
+    rows = local_table(spark, records, "y double, p double")
     scores = metrics.regression_scores(rows, "y", "p").first().asDict()
     assert scores == pytest.approx(
         {

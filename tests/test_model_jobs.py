@@ -98,7 +98,9 @@ def test_saved_model_gives_the_same_prices(spark, odd, job):
     pd.testing.assert_series_equal(again.set_index("id").target.sort_index(), expected)
 
 
-@pytest.mark.parametrize("job", [log_valuation.value_with_text, log_valuation.value_with_log_boosting])
+@pytest.mark.parametrize(
+    "job", [log_valuation.value_with_text, log_valuation.value_with_log_boosting]
+)
 def test_listing_without_any_area_is_priced_at_zero(odd, job):
     test = odd.listings("test").set_index("id")
     empty = test.index[(test[list(AREAS)].fillna(0) == 0).all(axis=1)]
@@ -173,14 +175,16 @@ def test_forest_grid_search(small):
     assert set(result.settings) == set(scores.settings[scores.best]) < set(scores.settings)
     report = small.written(job, "reports/accuracy").set_index("model")
     accuracy = 100 - 100 * ((result.target - actual).abs() / actual).mean()
-    assert report.gain_percent["tuned"] == pytest.approx(100 * accuracy / report.accuracy["untuned"] - 100)
+    gain = 100 * accuracy / report.accuracy["untuned"] - 100
+    assert report.gain_percent["tuned"] == pytest.approx(gain)
 
 
 @pytest.mark.jobs([model_selection.encoder_comparison])
 def test_encoder_comparison(small):
     result = small.result(model_selection.encoder_comparison)
     assert len(result) == 25 and result.encoding.nunique() == 5
-    np.testing.assert_allclose(result.mean_rmsle, result.groupby("encoding").rmsle.transform("mean"))
+    means = result.groupby("encoding").rmsle.transform("mean")
+    np.testing.assert_allclose(result.mean_rmsle, means)
     for percent, own in result.groupby("holdout_percent"):
         actual, mean = holdout(small, f"{2**32 * percent // 100:08x}")
         assert (own.n_holdout == len(actual)).all()
@@ -210,7 +214,8 @@ def test_feature_set_comparison(small):
 @pytest.mark.jobs([feature_ranking.forest_feature_importance])
 def test_forest_importance(small):
     result = small.result(feature_ranking.forest_feature_importance)
-    for name, features in {"standard": recipes.STANDARD_FEATURES, "compact": recipes.COMPACT_FEATURES}.items():
+    feature_sets = {"standard": recipes.STANDARD_FEATURES, "compact": recipes.COMPACT_FEATURES}
+    for name, features in feature_sets.items():
         own = result[result.feature_set == name].sort_values("rank").set_index("feature").importance
         assert sorted(own.index) == sorted(features)
         assert own.is_monotonic_decreasing and own.sum() == pytest.approx(1)
@@ -257,7 +262,8 @@ def test_vocabulary_sweep(small):
 @pytest.mark.jobs([imputation.fill_areas_by_model])
 @pytest.mark.parametrize("area", AREAS)
 def test_modelled_areas_beat_the_mean_of_the_type(small, area):
-    train = small.listings("train").dropna(subset=["tipodepropiedad", area]).set_index("id").sort_index()
+    train = small.listings("train").set_index("id").sort_index()
+    train = train.dropna(subset=["tipodepropiedad", area])
     logged, held = np.log1p(train[area]), digests(train.index.to_series()) < "3333"
     means = train.tipodepropiedad[held].map(logged[~held].groupby(train.tipodepropiedad).mean())
     result = small.result(imputation.fill_areas_by_model)

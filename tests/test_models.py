@@ -1,6 +1,7 @@
 """Learners on small tables with a known answer."""
 
 import math
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from avaluo.models import moments, tuning
 from avaluo.models.adaptive import AdaptiveBoosting
 from avaluo.models.curves import MedianCurves
 from avaluo.models.ensembles import Isolated, Stacking, blend
-from avaluo.models.grouped import GroupedTrees
+from avaluo.models.grouped import GroupedBoosting
 from avaluo.models.importance import important_features, impurity_importance, split_importance
 from avaluo.models.linear import Lasso, LeastSquares, Line, LinearSvr, MeanBaseline, Ridge
 from avaluo.models.trees import Boosting, Forest, ModelSize, Tree, TreeLearner
@@ -52,7 +53,9 @@ def test_least_squares_copes_with_constant_and_collinear_predictors(rows, frame)
     np.testing.assert_allclose(predictions(Line("constant", "y").fit(rows), rows), frame.y.mean())
 
 
-@pytest.mark.parametrize("learner", [Ridge(FEATURES, "y", 40, "terms"), Lasso(FEATURES, "y", 0.1, "terms")])
+@pytest.mark.parametrize(
+    "learner", [Ridge(FEATURES, "y", 40, "terms"), Lasso(FEATURES, "y", 0.1, "terms")]
+)
 def test_direct_and_iterative_solvers_agree(rows, learner, monkeypatch):
     direct = learner.fit(rows)
     monkeypatch.setattr(moments, "MAX_PREDICTORS", 2)
@@ -64,7 +67,8 @@ def test_one_scan_sweep_equals_refitting_every_fold(rows, monkeypatch):
     direct = tuning.penalty_sweep(*arguments)
     monkeypatch.setattr(moments, "MAX_PREDICTORS", 2)
     refitted = tuning.penalty_sweep(*arguments)
-    assert [(s.candidate, s.fold, s.n_rows) for s in direct] == [(s.candidate, s.fold, s.n_rows) for s in refitted]
+    layout = attrgetter("candidate", "fold", "n_rows")
+    assert list(map(layout, direct)) == list(map(layout, refitted))
     assert [s.rmse for s in direct] == pytest.approx([s.rmse for s in refitted], rel=1e-4)
     assert tuning.Standings(direct, tuning.MEAN_RMSE).best == 0.5
 
@@ -89,7 +93,8 @@ def test_boosting_rate_is_the_share_of_the_residual_that_a_tree_removes(spark):
 
 
 def test_trees_split_gaps_off(spark):
-    rows = local_table(spark, [(0, None, 9.0), (1, 0.0, 1.0), (2, -5.0, 1.0)], "id int, x double, y double")
+    records = [(0, None, 9.0), (1, 0.0, 1.0), (2, -5.0, 1.0)]
+    rows = local_table(spark, records, "id int, x double, y double")
     assert predictions(TreeLearner(Tree(1), ["x"], "y").fit(rows), rows).tolist() == [9, 1, 1]
 
 
@@ -103,7 +108,8 @@ def test_importances_find_the_signal(spark, rows):
     model = TreeLearner(Forest(3, 5), FEATURES, "y", terms="terms").fit(rows)
     splits = split_importance(spark, model).toPandas().set_index("feature")
     assert splits.splits.sum() == (model.trees.totalNumNodes - 3) / 2
-    assert splits.gain_share.idxmax() == impurity_importance(spark, model).first().feature == "signal"
+    assert splits.gain_share.idxmax() == "signal"
+    assert impurity_importance(spark, model).first().feature == "signal"
     assert splits.loc["constant", ["splits", "gain_share", "cover"]].tolist() == [0, 0, 0]
     assert important_features(model) == ["signal"]
 
@@ -132,7 +138,8 @@ def test_adaptive_boosting_follows_the_published_weights_and_median(rows, frame)
 
     passed = np.array(model.weights)[votes.argsort(axis=0)].cumsum(axis=0)
     middle = (passed >= sum(model.weights) / 2).argmax(axis=0)
-    np.testing.assert_array_equal(predictions(model, rows), np.sort(votes, axis=0)[middle, frame.id])
+    medians = np.sort(votes, axis=0)[middle, frame.id]
+    np.testing.assert_array_equal(predictions(model, rows), medians)
 
 
 def test_adaptive_boosting_stops_at_a_perfect_tree(rows):
@@ -141,15 +148,24 @@ def test_adaptive_boosting_stops_at_a_perfect_tree(rows):
 
 def test_each_group_gets_its_own_trees(spark):
     layout = "id int, kind string, x double, y double"
-    known = [("up", 0.0, 1.0), ("up", 1.0, 2.0), ("down", 0.0, 9.0), ("down", 1.0, 8.0), ("one", 0.0, 5.0)]
+    known = [("up", 0.0, 1.0), ("up", 1.0, 2.0), ("down", 0.0, 9.0), ("down", 1.0, 8.0)]
+    known.append(("one", 0.0, 5.0))
     train = local_table(spark, [(key, *row) for key, row in enumerate(known)], layout)
     kinds = ["up", "down", "one", "new", None]
     later = local_table(spark, [(key, kind, 1.0, None) for key, kind in enumerate(kinds)], layout)
-    model = GroupedTrees(Boosting(1, 2), ["x"], "y", ["kind"]).fit(train)
+    model = GroupedBoosting(Boosting(1, 2), ["x"], "y", ["kind"]).fit(train)
     assert predictions(model, later).tolist() == [2, 8, 0, 0, 0]
     assert model.transform(later.limit(0)).isEmpty()
 
 
+def test_a_single_group_is_scored_as_spark_scores_it(rows):
+    settings = Boosting(4, 4, 0.3)
+    gappy = rows.withColumn("noise", F.expr("IF(y < 9, NULL, noise)"))
+    grouped = GroupedBoosting(settings, ["signal", "noise"], "y", ["constant"]).fit(gappy)
+    whole = TreeLearner(settings, ["signal", "noise"], "y").fit(gappy)
+    np.testing.assert_allclose(predictions(grouped, gappy), predictions(whole, gappy), rtol=1e-12)
+
+
 def test_a_curve_through_one_point_is_level_and_stays_in_its_group(spark):
     layout = "id int, kind string, x double, y double"
     train = local_table(spark, [(0, "a", 3.0, y) for y in (1.0, 2.0, 90.0)], layout)

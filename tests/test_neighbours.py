@@ -30,7 +30,7 @@ def test_block_search_is_exact_with_ties_and_outliers(seed, size, k, decimals):
 
 
 def scattered(size: int, seed: int) -> pd.DataFrame:
-    """A third of the rows on one point, the rest on a coarse grid, in groups of very unlike size."""
+    """A third of the rows on one point, the rest on a coarse grid, in groups of unlike size."""
     rng = np.random.default_rng(seed)
     frame = pd.DataFrame(rng.normal(0, 2, (size, 3)).round(1), columns=FEATURES)
     frame.loc[rng.random(size) < 1 / 3, FEATURES] = 0.5
@@ -43,7 +43,7 @@ def scattered(size: int, seed: int) -> pd.DataFrame:
 @pytest.fixture
 def tiny_cells(monkeypatch):
     """Cells and blocks so small that a few thousand rows need every mechanism of a huge table."""
-    limits = {"SMALLEST_CELL_ROWS": 70, "LARGEST_CELL_ROWS": 70, "MAX_SUBCELLS": 3, "BLOCK_ROWS": 45}
+    limits = dict(SMALLEST_CELL_ROWS=70, LARGEST_CELL_ROWS=70, MAX_SUBCELLS=3, BLOCK_ROWS=45)
     for name, limit in limits.items():
         monkeypatch.setattr(neighbours, name, limit)
 
@@ -62,7 +62,8 @@ def test_search_equals_brute_force(spark, tiny_cells, k, by):
 
 def test_approximate_search_misses_nothing_within_its_reach(spark, tiny_cells):
     known, queries = scattered(3000, 1), scattered(300, 2)
-    result = neighbours.nearest(*map(spark.createDataFrame, (known, queries)), FEATURES, 9, reach=0.5)
+    sides = map(spark.createDataFrame, (known, queries))
+    result = neighbours.nearest(*sides, FEATURES, 9, reach=0.5)
     for key, found in result.toPandas().groupby("id"):
         query = queries.set_index("id").loc[key, FEATURES].to_numpy(float)
         distances = np.linalg.norm(known[FEATURES] - query, axis=1)

@@ -67,9 +67,11 @@ def prices(spark):
 def test_fences_drop_gaps_unless_told_to_keep_them(prices):
     fences = OutlierFilter("x", ["kind"]).fit(prices)
     box = fences.boxes(prices).first()
-    assert (box.q1, box.q3, box.upper_fence, box.whisker_high, box.n_outliers) == (1.75, 4.75, 9.25, 3, 1)
+    assert (box.q1, box.q3, box.upper_fence) == (1.75, 4.75, 9.25)
+    assert (box.whisker_high, box.n_outliers) == (3, 1)
     assert values(fences.training_rows(prices), "x") == [1, 2, 3]
-    assert values(OutlierFilter("x", keep_missing=True).fit(prices).inliers(prices), "x") == [1, 2, 3, None]
+    lenient = OutlierFilter("x", keep_missing=True).fit(prices)
+    assert values(lenient.inliers(prices), "x") == [1, 2, 3, None]
     assert fences.transform(prices).count() == 5
 
 
@@ -77,5 +79,6 @@ def test_fences_include_their_bounds_and_judge_only_known_groups(spark, prices):
     fences = OutlierFilter("x", ["kind"]).fit(prices)
     records = [("a", 9.25), ("a", 9.26), ("a", -3.0), ("a", None), ("new", 1.0), (None, 99.0)]
     later = local_table(spark, records, "kind string, x double")
-    assert values(fences.judge(later), "verdict") == ["inside", "high", "low", "missing", None, None]
+    verdicts = values(fences.judge(later), "verdict")
+    assert verdicts == ["inside", "high", "low", "missing", None, None]
     assert values(fences.inliers(later), "x") == [9.25, 99]

@@ -30,7 +30,8 @@ def test_features_attach_by_key(spark, rows):
     attached = relational.attach_features(rows, features, "id", default=0)
     assert by_key(attached, "id", "y") == {1: 0.5, 2: 0, 3: 0, 4: 0}
     assert by_key(attached, "id", "x")[2] is None
-    assert sorted(values(relational.drop_by_keys(rows, features.union(features), "id"), "id")) == [2, 3, 4]
+    remaining = relational.drop_by_keys(rows, features.union(features), "id")
+    assert sorted(values(remaining, "id")) == [2, 3, 4]
 
 
 def test_stacked_tables_split_back(rows):
@@ -42,7 +43,8 @@ def test_stacked_tables_split_back(rows):
 def test_top_rows_and_extremes(rows):
     top = relational.top_k(rows, [F.desc("x"), "id"], 2)
     assert by_key(top, "rank", "id") == {1: 1, 2: 4}
-    assert by_key(relational.extremes(rows.dropna(), ["x", "id"], 1), "extreme", "id") == {"low": 3, "high": 4}
+    ends = relational.extremes(rows.dropna(), ["x", "id"], 1)
+    assert by_key(ends, "extreme", "id") == {"low": 3, "high": 4}
 
 
 def test_ranks_run_on_across_partitions(spark):
@@ -64,7 +66,8 @@ def test_lookup_too_large_to_broadcast_joins_the_same(spark, rows, how, limit, m
 
     assert broadcast.small and "BroadcastHashJoin" in physical_plan(broadcast.join(rows, how))
     assert not salted.small and "_salt" in physical_plan(salted.join(rows, how))
-    expected = sorted(rows.join(table, "kind", how).select(broadcast.join(rows, how).columns).collect())
+    columns = broadcast.join(rows, how).columns
+    expected = sorted(rows.join(table, "kind", how).select(columns).collect())
     assert sorted(broadcast.join(rows, how).collect()) == expected
     assert sorted(salted.join(rows, how).collect()) == expected
 
@@ -85,9 +88,11 @@ def test_collecting_more_than_the_bound_is_an_error(rows):
 def test_splits_and_samples_depend_on_the_key_alone(spark):
     keys = spark.range(20_000)
     fit, held = (set(values(part, "id")) for part in splits.holdout_split(keys, "id", 0.25))
-    assert len(held) == pytest.approx(5000, abs=250) and len(fit | held) == len(fit) + len(held) == 20_000
+    assert len(held) == pytest.approx(5000, abs=250)
+    assert len(fit | held) == len(fit) + len(held) == 20_000
     assert held < set(values(splits.holdout_split(keys.repartition(3), "id", 0.3)[1], "id"))
 
     sample = set(values(splits.sample_rows(keys, "id", 0.05), "id"))
     assert sample == set(values(splits.sample_rows(keys.repartition(5), "id", 0.05), "id"))
-    assert len(sample) == pytest.approx(1000, abs=120) and len(sample & held) == pytest.approx(250, abs=70)
+    assert len(sample) == pytest.approx(1000, abs=120)
+    assert len(sample & held) == pytest.approx(250, abs=70)

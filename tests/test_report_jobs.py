@@ -82,7 +82,8 @@ def test_sample_is_a_twentieth_of_every_large_group(small):
     assert len(sample.merge(train)) == len(sample) == sample.id.nunique()
     for _, group in train.groupby("tipodepropiedad"):
         drawn = group.id.isin(sample.id).sum()
-        assert len(group) < 500 or abs(drawn - 0.05 * len(group)) <= 5 * (0.0475 * len(group)) ** 0.5
+        if len(group) >= 500:
+            assert abs(drawn - 0.05 * len(group)) <= 5 * (0.0475 * len(group)) ** 0.5
 
 
 @pytest.mark.jobs([exploration.exploration_report])

@@ -25,7 +25,7 @@ from tests.support import assert_same_table, by_key
 
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.fresh_folder(spark, "test")
-    assert "ReliableCheckpointRDD" in storage.materialize(spark.range(3)).rdd.toDebugString().decode()
+    assert b"ReliableCheckpointRDD" in storage.materialize(spark.range(3)).rdd.toDebugString()
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -71,21 +71,23 @@ def test_models_name_only_trusted_code(spark, tmp_path):
 
 def test_typed_csv_finds_columns_by_name(spark, tmp_path):
     path = tmp_path / "rows.csv"
-    path.write_text('note,x,id,fecha\n" a ""b"",\n\\",NaN,7.0,2016-01-02\n,1.5,8,2016-01-02 03:04:05\n')
+    lines = ["note,x,id,fecha", '" a ""b"",\n\\",NaN,7.0,2016-01-02', ",1.5,8,2016-01-02 03:04:05"]
+    path.write_text("\n".join(lines))
     declared = StructType.fromDDL("id bigint, x double, fecha timestamp_ntz, note string")
     assert [tuple(row) for row in read_csv_or_parquet(spark, str(path), declared).collect()] == [
         (7, None, datetime(2016, 1, 2), ' a "b",\n\\'),
         (8, 1.5, datetime(2016, 1, 2, 3, 4, 5), None),
     ]
     with pytest.raises(PySparkException, match="1.5"):
-        read_typed_csv(spark, str(path), StructType.fromDDL("id int, x int")).where("id = 8").collect()
+        read_typed_csv(spark, str(path), StructType.fromDDL("id int, x int")).where("id = 8").head()
 
 
 def test_inferred_csv_with_and_without_a_header(spark, tmp_path):
     path = tmp_path / "rows.csv"
     path.write_text("1,2.5,a\n3,4,b\n")
     named = read_inferred_csv(spark, str(path), ["n", "x", "kind"])
-    assert named.dtypes == [("n", "int"), ("x", "double"), ("kind", "string")] and named.count() == 2
+    assert named.dtypes == [("n", "int"), ("x", "double"), ("kind", "string")]
+    assert named.count() == 2
     assert read_inferred_csv(spark, str(path)).columns == ["1", "2.5", "a"]
 
 
@@ -138,14 +140,16 @@ def test_every_record_lands_in_exactly_one_table(runs):
     assert quarantine.status.equals(result.status[result.status != "ok"])
     assert quarantine.csv_text.equals(source.csv_text[quarantine.index])
     loaded = [runs.written(job, f"listings_{split}.parquet") for split in ("train", "test")]
-    assert [list(table.columns) for table in loaded] == [schema.LISTING.names, schema.UNPRICED_LISTING.names]
+    assert list(loaded[0].columns) == schema.LISTING.names
+    assert list(loaded[1].columns) == schema.UNPRICED_LISTING.names
     assert sorted(pd.concat(table.id for table in loaded)) == sorted(result.id.dropna())
 
 
 def test_types_are_the_narrowest_that_fit(spark):
     texts = ['n,x,when,word,"a,b",long', "1,2,2016-01-01,7,,1234567890123456789"]
     texts += ["-3,2.5,2016-01-01 10:00:00, 8,NaN,1"] * 2 + ["too,short", 'no,no,no,no,no,"open']
-    records = [(number, "f", text) for number, text in enumerate(texts)] + [(9, "only header", "id")]
+    records = [(number, "f", text) for number, text in enumerate(texts)]
+    records.append((9, "only header", "id"))
     inferred = infer_types(local_table(spark, reversed(records), schema.CSV_RECORD))
     assert by_key(inferred, "column_name", "inferred_type") == {
         "n": "bigint",
