@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -190,8 +190,7 @@ class _Cells:
         layout = "_cell bigint, _known_blocks int, _query_blocks int"
         blocks = Lookup(local_table(queries.sparkSession, counts, layout), ["_cell"], small=True)
         block = [*self.by, "_cell", "_known_block", "_query_block"]
-        # Searching costs far more than its bytes suggest, so blocks should rarely share a task.
-        tasks = 1 + 2 * sum(own * visiting for _, own, visiting in counts)
+        tasks = _tasks_for(queries.sparkSession, sum(own * theirs for _, own, theirs in counts))
 
         def in_blocks(rows: DataFrame, row_key: str, own: str, other: str) -> GroupedData:
             """Each row in one block of its own side, once for every block of the other side."""
@@ -213,6 +212,12 @@ def _blocks(n_rows: int) -> int:
     return math.ceil(n_rows / BLOCK_ROWS)
 
 
+def _tasks_for(spark: SparkSession, n_blocks: int) -> int:
+    """Searching costs far more than its bytes suggest, so blocks should rarely share a task."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(2 * n_blocks + 1, max(8 * spark.sparkContext.defaultParallelism, configured))
+
+
 def _grow_subtrees(
     rows: DataFrame, key: str, sizes: dict[int, int], cell_rows: float, seed: int
 ) -> list[tuple[int, int, float]]:

@@ -161,6 +161,12 @@ class TreeModel(Stage):
         scored = self.trees.transform(self.space.with_vector(rows))
         return scored.withColumnRenamed("_prediction", self.output).drop("_features")
 
+    def learning_curve(self, rows: DataFrame, label: str) -> list[float]:
+        """A boosted model's root mean squared error on the rows after each tree, from one scan."""
+        labelled = self.space.with_vector(rows.where(F.isnotnull(label)))
+        matrix = labelled.select("_features", F.col(label).cast("double").alias("_label"))
+        return [math.sqrt(error) for error in self.trees.evaluateEachIteration(matrix, "squared")]
+
 
 @dataclass(eq=False)
 class TreeLearner(Learner):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avaluo.functions.dates import epoch_nanos
+from avaluo.functions.text import flags_to_terms
 from avaluo.operators import correlations, profiles
 from avaluo.operators.cleaning import drop_incomplete, fill_from_column
 from avaluo.operators.fences import OutlierFilter
@@ -18,6 +19,7 @@ from avaluo.schema import (
     CITY,
     COVERED_AREA,
     DATE,
+    FLAGS,
     GARAGES,
     ID,
     NUMERIC,
@@ -69,6 +71,13 @@ def type_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_by_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean and median price for each combination of amenities and surroundings."""
+    combination = F.array_join(flags_to_terms(FLAGS), " ")
+    rows = training_listings(spark, data_dir).withColumn("amenities", combination)
+    return profiles.group_stats(rows, ["amenities"], {"mean_price": PRICE}, {"median_price": PRICE})
+
+
 def zones_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings and zones of each city, and mark the ten busiest cities."""
     cities = materialize(

@@ -1,6 +1,14 @@
 """The results of the jobs in ``market``, stated in DuckDB SQL."""
 
-from avaluo.plans.listings_sql import HAS_CATEGORIES, LISTINGS, NUMBERS, UNIT_PRICE, with_fences
+from avaluo.plans.listings_sql import (
+    HAS_CATEGORIES,
+    LISTINGS,
+    NUMBERS,
+    UNIT_PRICE,
+    each,
+    with_fences,
+)
+from avaluo.schema import FLAGS
 
 
 def _correlation(x: str, y: str, rows: str = "true") -> str:
@@ -30,6 +38,11 @@ SELECT tipodepropiedad, ciudad, count(*) AS n_rows, avg(garages) AS mean_garages
        avg(precio) AS mean_price, median(precio) AS median_price
 FROM train WHERE tipodepropiedad IS NOT NULL AND ciudad IS NOT NULL GROUP BY ALL"""
 
+PRICE_BY_AMENITIES = f"""{LISTINGS}
+SELECT concat_ws(' ', {each("if({0} = 1, '{0}', NULL)", FLAGS)}) AS amenities,
+       count(*) AS n_rows, avg(precio) AS mean_price, median(precio) AS median_price
+FROM train GROUP BY ALL"""
+
 ZONES_PER_CITY = f"""{LISTINGS}
 SELECT ciudad, count(*) AS n_rows, count(DISTINCT idzona) AS n_zones,
        row_number() OVER (ORDER BY n_rows DESC, ciudad) <= 10 AS top_ten

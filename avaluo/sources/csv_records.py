@@ -87,7 +87,7 @@ def infer_types(records: DataFrame) -> DataFrame:
     """
     first = records.groupBy("file_name").agg(
         F.min("record_id").alias("header_id"),
-        csv_fields.split_record(F.min_by("csv_text", "record_id")).alias("names"),
+        F.array_size(csv_fields.split_record(F.min_by("csv_text", "record_id"))).alias("width"),
     )
     headers = Lookup.of(first, ["file_name"])
     fields = (
@@ -96,9 +96,7 @@ def infer_types(records: DataFrame) -> DataFrame:
         .select(
             "file_name",
             (F.col("record_id") == F.col("header_id")).alias("is_header"),
-            F.posexplode(
-                F.when(F.array_size("fields") == F.array_size("names"), F.col("fields"))
-            ).alias("place", "text"),
+            F.expr("posexplode(IF(array_size(fields) = width, fields, NULL)) AS (place, text)"),
         )
     )
     is_value = ~F.col("is_header") & ~F.col("text").isin("", csv_fields.NOT_A_NUMBER)

@@ -155,6 +155,15 @@ def test_boosting_grid_search(small):
     assert len(refitted) == len(train) - sizes.sum()
 
 
+@pytest.mark.jobs([model_selection.boosting_learning_curve, tree_valuation.value_with_boosting])
+def test_learning_curve_ends_at_the_error_of_the_valuation(odd):
+    curve = odd.result(model_selection.boosting_learning_curve)
+    final = odd.written(tree_valuation.value_with_boosting, "reports/holdout_scores").rmse[0]
+    assert curve.holdout_rmse.iloc[-1] == pytest.approx(final)
+    assert curve.fit_rmse.iloc[-1] < curve.fit_rmse.iloc[0]
+    assert curve.index[curve.best].tolist() == [curve.holdout_rmse.idxmin()]
+
+
 @pytest.mark.jobs([model_selection.forest_random_search])
 def test_forest_random_search(small):
     result = small.result(model_selection.forest_random_search)
