@@ -97,7 +97,7 @@ def prepare_log_modelled_areas(
     gaps = {name: _one_row_per_area(rows).where("known IS NULL") for name, rows in ruled.items()}
     estimates = out.table("estimates", _estimate_areas(ruled["train"], stack(gaps), size))
     train, test = (_with_estimates(rows, unstack(estimates, name)) for name, rows in ruled.items())
-    prepared = write_feature_tables(recipes.logged(log_areas=False), train, test, out)
+    prepared = write_feature_tables(recipes.logged(log_areas=False).fit(train), train, test, out)
     return prepared.select("split", ID, *LOG_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from avaluo.functions.numbers import convert_currency
 from avaluo.operators.cleaning import drop_incomplete, drop_invalid_unless_exempt, raise_to
 from avaluo.operators.relational import stack
-from avaluo.operators.stages import Recipe, SideBySide
+from avaluo.operators.stages import FittedRecipe, Recipe, SideBySide
 from avaluo.plans import recipes
 from avaluo.plans.recipes import (
     AREA,
@@ -31,7 +31,7 @@ from avaluo.schema import (
     TYPE,
     ZONE,
 )
-from avaluo.session import in_parallel
+from avaluo.session import together
 from avaluo.sources.outputs import Outputs
 from avaluo.sources.tables import listings, training_listings
 
@@ -43,25 +43,37 @@ LOG_COLUMNS = (
 
 
 def write_feature_tables(
-    recipe: Recipe, train: DataFrame, test: DataFrame, out: Outputs
+    fitted: FittedRecipe, train: DataFrame, test: DataFrame, out: Outputs
 ) -> DataFrame:
-    """Fit the recipe, write ``train`` and ``test`` as it prepares them, and return both stacked."""
-    fitted = recipe.fit(train)
-    prepared = {"train": fitted.training_rows(train), "test": fitted.transform(test)}
-    written = in_parallel(out.spark, lambda name: out.table(name, prepared[name]), prepared)
-    return stack(dict(zip(prepared, written)))
+    """Write ``train`` and ``test`` as the recipe prepares them, and return both stacked."""
+    written = together(
+        out.spark,
+        lambda: out.table("train", fitted.training_rows(train)),
+        lambda: out.table("test", fitted.transform(test)),
+    )
+    return stack(dict(zip(("train", "test"), written)))
 
 
 def feature_stage(
     name: str, recipe: Recipe, train: DataFrame, test: DataFrame, out: Outputs
 ) -> tuple[DataFrame, DataFrame]:
-    """The feature tables in a subfolder, which are built only if no earlier run finished them."""
-    stored = out.stage(name, lambda folder: write_feature_tables(recipe, train, test, folder))
+    """The feature tables of a subfolder, built with their ``model`` if no earlier run did."""
+
+    def build(folder: Outputs) -> None:
+        fitted = recipe.fit(train)
+        together(
+            out.spark,
+            lambda: write_feature_tables(fitted, train, test, folder),
+            lambda: folder.model("model", fitted),
+        )
+
+    stored = out.stage(name, build)
     return stored.read("train"), stored.read("test")
 
 
 def _prepare(recipe: Recipe, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    return write_feature_tables(recipe, *listings(spark, data_dir), Outputs(spark, out_dir))
+    train, test = listings(spark, data_dir)
+    return write_feature_tables(recipe.fit(train), train, test, Outputs(spark, out_dir))
 
 
 def fill_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

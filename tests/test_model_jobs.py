@@ -122,6 +122,10 @@ def test_text_valuation_reports_and_resumes(spark, odd):
     assert [path.name for path in odd.out(job).rglob("*.retry-*")] == ["valuation.retry-1"]
     pd.testing.assert_series_equal(prices_of(second, "test"), prices_of(first, "test"))
 
+    model = log_valuation.load_text_model(spark, str(odd.out(job)))
+    again = model.transform(scoring_listings(spark, odd.data_dir)).select("id", "target").toPandas()
+    np.testing.assert_array_equal(again.sort_values("id").target, prices_of(first, "test"))
+
 
 @pytest.mark.jobs([tree_valuation.decision_tree_baseline])
 def test_single_tree_predicts_leaf_means(small):
