@@ -66,26 +66,20 @@ class Moments:
     def lasso(self, alpha: float) -> tuple[np.ndarray, float]:
         """Coefficients and intercept minimizing half the mean squared error plus an L1 penalty.
 
-        By accelerated proximal gradient steps (Beck and Teboulle, 2009), restarted on overshoot.
+        Most predictors end at 0, so one joins the problem only once its pull exceeds its penalty.
         """
         means, scatter = self._centred()
         covariance = scatter / self.n_rows
         unit = _inverse_roots(covariance.diagonal()[1:])
         scaled, target = covariance[1:, 1:] * np.outer(unit, unit), covariance[1:, 0] * unit
-        stride = 1 / max(np.abs(scaled).sum(axis=1).max(), 1.0)
-        enough = _LASSO_TOLERANCE * np.sqrt(max(covariance[0, 0], 0.0))
-
-        current = ahead = np.zeros(len(unit))
-        streak = 0
-        for _ in range(_LASSO_STEPS):
-            moved = ahead - stride * (scaled @ ahead - target)
-            shrunk = np.sign(moved) * (np.abs(moved) - stride * alpha * unit).clip(min=0)
-            change, correction = shrunk - current, shrunk - ahead
-            streak = streak + 1 if correction @ change > 0 else 0
-            current, ahead = shrunk, shrunk + streak / (streak + 3) * change
-            if np.abs(correction).max() <= enough:
-                break
-        coefficients = unit * current + 0.0
+        tolerance = _LASSO_TOLERANCE * np.sqrt(max(covariance[0, 0], 0.0))
+
+        weights, used = np.zeros(len(unit)), np.zeros(len(unit), bool)
+        while (joining := ~used & (np.abs(target - scaled @ weights) > alpha * unit)).any():
+            used |= joining
+            system = scaled[np.ix_(used, used)]
+            weights[used] = _shrink(system, target[used], alpha * unit[used], tolerance)
+        coefficients = unit * weights
         return coefficients, float(means[0] - means[1:] @ coefficients)
 
     def mean_squared_error(self, coefficients: np.ndarray, intercept: float) -> float:
@@ -96,6 +90,24 @@ class Moments:
         return float(variance + (residual @ means - intercept) ** 2)
 
 
+def _shrink(
+    system: np.ndarray, target: np.ndarray, penalties: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Accelerated proximal gradient steps (Beck and Teboulle, 2009), restarted on overshoot."""
+    stride = 1 / np.abs(system).sum(axis=1).max()
+    current = ahead = np.zeros(len(target))
+    streak = 0
+    for _ in range(_LASSO_STEPS):
+        moved = ahead - stride * (system @ ahead - target)
+        shrunk = moved - moved.clip(-stride * penalties, stride * penalties)
+        change, correction = shrunk - current, shrunk - ahead
+        streak = streak + 1 if correction @ change > 0 else 0
+        current, ahead = shrunk, shrunk + streak / (streak + 3) * change
+        if np.abs(correction).max() <= tolerance:
+            break
+    return current
+
+
 def _inverse_roots(values: np.ndarray) -> np.ndarray:
     return np.divide(1, np.sqrt(values.clip(min=0)), np.zeros(len(values)), where=values > 0)
 

@@ -30,8 +30,9 @@ from avaluo.sources.storage import materialize
 
 SMALLEST_CELL_ROWS = 1_000
 LARGEST_CELL_ROWS = 100_000
-BLOCK_ROWS = 400_000
-MAX_CELLS = 2**17
+KNOWN_BLOCK_ROWS = 400_000
+QUERY_BLOCK_ROWS = 100_000
+MAX_CELLS = 2**16
 MAX_SUBCELLS = 1_024
 SAMPLE_PER_CELL = 64
 GROWTH_PASSES = 3
@@ -184,7 +185,11 @@ class _Cells:
         """``kernel(known, queries)`` for each block of a cell's rows and each of its queries."""
         visitors = dict(queries.groupBy("_cell").count().collect())
         counts = [
-            (cell, _blocks(self.sizes.get(cell, 1)), _blocks(n_queries))
+            (
+                cell,
+                math.ceil(self.sizes.get(cell, 1) / KNOWN_BLOCK_ROWS),
+                math.ceil(n_queries / QUERY_BLOCK_ROWS),
+            )
             for cell, n_queries in visitors.items()
         ]
         layout = "_cell bigint, _known_blocks int, _query_blocks int"
@@ -208,10 +213,6 @@ class _Cells:
         return known.cogroup(asked).applyInArrow(lambda left, right: kernel(left, right), result)
 
 
-def _blocks(n_rows: int) -> int:
-    return math.ceil(n_rows / BLOCK_ROWS)
-
-
 def _tasks_for(spark: SparkSession, n_blocks: int) -> int:
     """Searching costs far more than its bytes suggest, so blocks should rarely share a task."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

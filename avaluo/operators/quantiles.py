@@ -7,8 +7,8 @@ down to ``FINE_BINS`` rows are those shuffled and sorted. Two scans are enough u
 millions of rows per group, and three up to about a trillion.
 """
 
-import itertools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ COARSE_BINS_PER_LOG_UNIT = 256
 FINE_BINS = 65_536
 SKETCH_ACCURACY = 2_000
 
+_HOLDS_RANK = "_before <= _rank AND _rank < _before + _size"
+
 
 def exact_quantiles(
     rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
@@ -30,39 +32,35 @@ def exact_quantiles(
     """Per group, ``n_values`` and one column for each named probability.
 
     Quantile p is interpolated linearly at position p * (n - 1) of the sorted values. Rows with a
-    null key or no finite value are skipped. Without ``by`` there is always one row.
-    The rows are read more than once and must be the same each time; checkpoint them otherwise.
+    null key or no finite value are skipped. Without ``by`` there is always one row. The rows are
+    read more than once and must be the same each time; checkpoint them otherwise.
     """
+    # Exact fractions keep 0.01 * 700 from landing just beyond rank 7.
+    shares = [Fraction(probability).limit_denominator() for probability in probabilities.values()]
     # Passing the value through a generator keeps the filters below from being pushed under the
     # expression that computes it, where each would compute it again.
-    once = F.expr(f"stack(1, double({quoted(value)})) AS _value")
+    once = F.expr(f"stack(1, true, double({quoted(value)})) AS (_all, _value)")
     coarse_bin = F.expr(f"bigint(sign(_value) * log1p(abs(_value)) * {COARSE_BINS_PER_LOG_UNIT})")
+    group = list(by) or ["_all"]
     values = (
         drop_incomplete(rows, by)
         .select(*by, once)
         .where("abs(_value) < double('Infinity')")
-        .withColumn("_coarse", coarse_bin)
+        .select(*group, "_value", coarse_bin.alias("_coarse"))
     )
 
-    keys = [*by, "_coarse"]
-    brackets = Lookup.of(_coarse_brackets(values, probabilities.values(), by), keys)
+    keys = [*group, "_coarse"]
+    brackets = Lookup.of(_coarse_brackets(values, shares, group), keys)
     while not (crowded := brackets.table.where(_is_crowded())).isEmpty():
-        finer = _finer_brackets(_inside(brackets.narrowed(crowded), values), by)
+        finer = _finer_brackets(_inside(brackets.narrowed(crowded), values), group)
         brackets = Lookup.of(finer.unionByName(brackets.table.where(~_is_crowded())), keys)
 
-    def interpolated(name: str, probability: float) -> Column:
-        below = f"min(_value) FILTER (WHERE _p = {probability}BD)"
-        above = f"max(_value) FILTER (WHERE _p = {probability}BD)"
-        fraction = f"double({probability}BD * (max(_n) - 1) % 1)"
-        return F.expr(f"{below} + ({above} - {below}) * {fraction} AS {quoted(name)}")
-
-    size = F.expr("coalesce(max(_n), 0) AS n_values")
-    found = _values_at_ranks(brackets, values, by)
-    return found.groupBy(*by).agg(size, *itertools.starmap(interpolated, probabilities.items()))
-
-
-# A bracket serves the lower or the _upper neighbour of quantile _p, which has _rank among the _n
-# values of the group. It holds _size values from _low to _high, with _before others below them.
+    results = ["coalesce(max(_n), 0) AS n_values"]
+    for place, (name, share) in enumerate(zip(probabilities, shares)):
+        below, above = (f"max(IF(_target = {2 * place + side}, _value, NULL))" for side in (0, 1))
+        beyond = f"{share.numerator} * (max(_n) - 1) % {share.denominator} / {share.denominator}"
+        results.append(f"{below} + ({above} - {below}) * ({beyond}) AS {quoted(name)}")
+    return _values_at_ranks(brackets, values, group).groupBy(*by).agg(*map(F.expr, results))
 
 
 def _is_crowded() -> Column:
@@ -74,49 +72,50 @@ def _count_bins(values: DataFrame, *keys: str | Column) -> DataFrame:
     return values.groupBy(*keys).agg(*map(F.expr, summary))
 
 
-def _coarse_brackets(
-    values: DataFrame, probabilities: Iterable[float], by: Sequence[str]
-) -> DataFrame:
-    # Decimal probabilities keep 0.01 * 700 from landing just beyond rank 7.
-    wanted = ", ".join(
-        f"named_struct('_p', {probability}BD, '_upper', {upper})"
-        for probability in sorted(set(probabilities))
-        for upper in ("false", "true")
+def _in_lower_bins(*keys: str) -> Column:
+    return F.sum("_size").over(Window.partitionBy(*keys).orderBy("_low")) - F.col("_size")
+
+
+def _coarse_brackets(values: DataFrame, shares: Sequence[Fraction], group: list[str]) -> DataFrame:
+    """Per group, one bracket for each ``_target``: the rank below each quantile, then that above.
+
+    Of the group's ``_n`` values, a bracket has ``_size``, from ``_low`` to ``_high``. They include
+    the one at its ``_rank``, and ``_before`` values are smaller than all of them.
+    """
+    ranks = ", ".join(
+        f"({share.numerator} * (_n - 1) + {upward}) DIV {share.denominator}"
+        for share in shares
+        for upward in (0, share.denominator - 1)
     )
-    bins = (
-        _count_bins(values, *by, "_coarse")
-        .selectExpr("*", f"inline(array({wanted}))", "0L AS _before")
-        .withColumn("_n", F.sum("_size").over(Window.partitionBy(*by, "_p", "_upper")))
-        .selectExpr("*", "bigint(IF(_upper, ceil(_p * (_n - 1)), floor(_p * (_n - 1)))) AS _rank")
+    size = F.sum("_size").over(Window.partitionBy(*group))
+    return (
+        _count_bins(values, *group, "_coarse")
+        .withColumns({"_before": _in_lower_bins(*group), "_n": size})
+        .selectExpr("*", f"posexplode(array({ranks})) AS (_target, _rank)")
+        .where(_HOLDS_RANK)
     )
-    return _holding_rank(bins, by)
 
 
-def _finer_brackets(inside: DataFrame, by: Sequence[str]) -> DataFrame:
+def _finer_brackets(inside: DataFrame, group: list[str]) -> DataFrame:
     fine_bin = F.expr(f"floor((_value - _low) / (_high - _low) * {FINE_BINS}) AS _fine")
-    bracket = [*by, "_coarse", "_p", "_upper", "_n", "_rank", "_before"]
-    return _holding_rank(_count_bins(inside, *bracket, fine_bin), by).drop("_fine")
-
-
-def _holding_rank(bins: DataFrame, by: Sequence[str]) -> DataFrame:
-    so_far = F.sum("_size").over(Window.partitionBy(*by, "_p", "_upper").orderBy("_low"))
-    placed = bins.withColumn("_before", F.expr("_before - _size") + so_far)
-    return placed.where("_before <= _rank AND _rank < _before + _size")
+    bins = _count_bins(inside, *group, "_coarse", "_target", "_rank", "_n", "_before", fine_bin)
+    before = F.col("_before") + _in_lower_bins(*group, "_target")
+    return bins.withColumn("_before", before).where(_HOLDS_RANK).drop("_fine")
 
 
 def _inside(brackets: Lookup, values: DataFrame) -> DataFrame:
     return brackets.join(values, "inner").where("_value BETWEEN _low AND _high")
 
 
-def _values_at_ranks(brackets: Lookup, values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _values_at_ranks(brackets: Lookup, values: DataFrame, group: list[str]) -> DataFrame:
     """Each bracket with the ``_value`` at its rank. One of a single value needs no rows read."""
     undecided = brackets.narrowed(brackets.table.where("_low < _high"))
     decided = brackets.table.where("_low = _high").selectExpr("*", "_low AS _value")
-    place = F.row_number().over(Window.partitionBy(*by, "_p", "_upper").orderBy("_value"))
+    place = F.row_number().over(Window.partitionBy(*group, "_target").orderBy("_value"))
     return (
         _inside(undecided, values)
         .unionByName(decided)
-        .repartition(*(by or ["_p"]))
+        .repartition(*group)
         .withColumn("_place", place)
         .where("_low = _high OR _before + _place - 1 = _rank")
     )

@@ -109,6 +109,10 @@ class Recipe(Learner):
             stages.append(item.fit(rows) if isinstance(item, Estimator) else item)
         return FittedRecipe(stages)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The training rows as the recipe leaves them, where the fitted recipe is of no use."""
+        return self.fit(rows).training_rows(rows)
+
     def then(self, *steps: Transformer | Estimator) -> "Recipe":
         """A longer recipe."""
         return Recipe([*self.steps, *steps])

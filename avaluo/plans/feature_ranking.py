@@ -16,8 +16,7 @@ from avaluo.sources.tables import training_listings
 
 
 def _encoded_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = training_listings(spark, data_dir)
-    rows = materialize(recipes.standard().fit(train).training_rows(train))
+    rows = materialize(recipes.standard().prepare(training_listings(spark, data_dir)))
     return recipes.price_encoder().fit(rows).transform(rows)
 
 

@@ -106,8 +106,7 @@ def linear_svr_coefficients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Fit a linear price model under absolute error, which mistyped prices disturb less."""
-    train = training_listings(spark, data_dir)
-    rows = materialize(recipes.standard().fit(train).training_rows(train))
+    rows = materialize(recipes.standard().prepare(training_listings(spark, data_dir)))
     parts = holdout_split(rows, ID, presets.QUARTER)
     fit_rows, held_out = map(recipes.price_encoder().fit(parts[0]).transform, parts)
     learner = LinearSvr(recipes.STANDARD_FEATURES, PRICE)
@@ -136,8 +135,7 @@ def value_with_ridge(
 
 def _linearized_folds(spark: SparkSession, data_dir: str) -> tuple[FeatureSpace, DataFrame]:
     """The ridge valuation's predictors, and its rows in folds with a quarter set aside."""
-    train = training_listings(spark, data_dir)
-    rows = materialize(recipes.linearized().fit(train).training_rows(train))
+    rows = materialize(recipes.linearized().prepare(training_listings(spark, data_dir)))
     fit_rows, _ = holdout_split(rows, ID, presets.QUARTER)
     space = FeatureSpace.of(rows, recipes.LINEAR_FEATURES, "terms")
     return space, with_fold(fit_rows, ID, presets.FOLDS)

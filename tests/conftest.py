@@ -4,7 +4,7 @@ import pytest
 
 from avaluo.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import JobRuns
+from tests.support import TINY_MODELS, JobRuns
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             # A zone with daylight saving shows up any dependence on the session's clock.
             "spark.sql.session.timeZone": "America/Mexico_City",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs never repay the optimizing compiler.
@@ -58,7 +60,7 @@ def small(spark, small_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def odd(spark, odd_dir, tmp_path_factory):
     """Jobs run on the deliberately awkward tables."""
-    with JobRuns(spark, odd_dir, tmp_path_factory.mktemp("odd-runs")) as runs:
+    with JobRuns(spark, odd_dir, tmp_path_factory.mktemp("odd-runs"), size=TINY_MODELS) as runs:
         yield runs
 
 

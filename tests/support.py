@@ -10,8 +10,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from avaluo.models.trees import ModelSize
 from avaluo.plans.listings_sql import LISTINGS
 
+TINY_MODELS = ModelSize(boosted_trees=3, boosted_depth=3, forest_trees=3, forest_depth=3)
+
 TABLES = (
     "listings_train",
     "listings_test",
@@ -36,16 +39,17 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
 class JobRuns(ThreadPoolExecutor):
     """The results and outputs of jobs on one data folder, each job run at most once."""
 
-    def __init__(self, spark, data_dir: str, folder: Path):
-        super().__init__(max_workers=3)
-        self.spark, self.data_dir, self.folder = spark, data_dir, folder
+    def __init__(self, spark, data_dir: str, folder: Path, **options):
+        super().__init__(max_workers=4)
+        self.spark, self.data_dir, self.folder, self.options = spark, data_dir, folder, options
         self.sql = connect(data_dir).sql
         self._started = {}
 
     def start(self, job):
         if job not in self._started:
-            writes = "out_dir" in inspect.signature(job).parameters
-            options = {"out_dir": str(self.out(job))} if writes else {}
+            offered = {"out_dir": str(self.out(job)), **self.options}
+            accepted = offered.keys() & inspect.signature(job).parameters
+            options = {name: offered[name] for name in accepted}
             self._started[job] = self.submit(
                 lambda: job(self.spark, self.data_dir, **options).toArrow()
             )

@@ -1,6 +1,7 @@
 """Tree-based jobs: complete results, accuracy on held-out listings, and what they write."""
 
 import json
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from avaluo.plans.titles_sql import LOGGED_TERM_COUNTS
 from avaluo.schema import AREAS, FLAGS, SURROUNDINGS
 from avaluo.sources.saved_models import load_model
 from avaluo.sources.tables import scoring_listings
-from tests.support import digests, folds, read_predictions, rms
+from tests.support import TINY_MODELS, digests, folds, read_predictions, rms
 
 # Each valuation, the digest below which it holds listings out, and the share of the mean price's
 # error that it may make at most.
@@ -118,7 +119,7 @@ def test_text_valuation_reports_and_resumes(spark, odd):
 
     # Without its marker, the last stage looks as if the run had stopped in the middle of it.
     (odd.out(job) / "test/valuation/_FINISHED").unlink()
-    second = job(spark, odd.data_dir, str(odd.out(job))).toPandas()
+    second = job(spark, odd.data_dir, str(odd.out(job)), TINY_MODELS).toPandas()
     assert [path.name for path in odd.out(job).rglob("*.retry-*")] == ["valuation.retry-1"]
     pd.testing.assert_series_equal(prices_of(second, "test"), prices_of(first, "test"))
 
@@ -127,6 +128,18 @@ def test_text_valuation_reports_and_resumes(spark, odd):
     np.testing.assert_array_equal(again.sort_values("id").target, prices_of(first, "test"))
 
 
+@pytest.mark.parametrize("job", [tree_valuation.value_with_stacking, log_valuation.value_with_text])
+def test_held_out_prices_do_not_leak_into_their_own_estimates(spark, odd, job, tmp_path):
+    changed = shutil.copytree(odd.data_dir, tmp_path / "data")
+    doubled = "if(md5(id::VARCHAR) < '3333', 2 * precio, precio) AS precio"
+    shuffled = odd.sql(f"SELECT * REPLACE ({doubled}) FROM listings_train ORDER BY hash(id)")
+    shuffled.to_parquet(str(changed / "listings_train.parquet"))
+
+    before, after = odd.result(job), job(spark, str(changed), size=TINY_MODELS).toPandas()
+    pd.testing.assert_series_equal(prices_of(after, "holdout"), prices_of(before, "holdout"))
+    assert not prices_of(after, "test").equals(prices_of(before, "test"))
+
+
 @pytest.mark.jobs([tree_valuation.decision_tree_baseline])
 def test_single_tree_predicts_leaf_means(small):
     result = small.result(tree_valuation.decision_tree_baseline)

@@ -43,7 +43,8 @@ def scattered(size: int, seed: int) -> pd.DataFrame:
 @pytest.fixture
 def tiny_cells(monkeypatch):
     """Cells and blocks so small that a few thousand rows need every mechanism of a huge table."""
-    limits = dict(SMALLEST_CELL_ROWS=70, LARGEST_CELL_ROWS=70, MAX_SUBCELLS=3, BLOCK_ROWS=45)
+    limits = dict(SMALLEST_CELL_ROWS=70, LARGEST_CELL_ROWS=70, MAX_SUBCELLS=3)
+    limits |= dict(KNOWN_BLOCK_ROWS=45, QUERY_BLOCK_ROWS=45)
     for name, limit in limits.items():
         monkeypatch.setattr(neighbours, name, limit)
 

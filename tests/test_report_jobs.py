@@ -102,7 +102,23 @@ def test_command_line_runs_the_default_job(spark, tiny_dir, tmp_path, capsys, mo
     assert "Casa" in set(pd.read_parquet(tmp_path / "result").tipodepropiedad)
 
 
-def test_command_line_asks_where_outputs_go(tiny_dir, capsys):
+def test_command_line_passes_further_arguments(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    result = str(tmp_path / "result")
+    cli.main(["price_histogram", "--data", tiny_dir, "--set", "bins=4", "--result", result])
+    assert len(pd.read_parquet(result)) == 4
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["value_with_ridge"], "name their folder with --out"),
+        (["null_profile", "--out", "report"], "store it with --result"),
+        (["null_profile", "--set", "bins=4"], "has no argument bins"),
+        (["price_histogram", "--set", "bins"], "is not NAME=JSON"),
+    ],
+)
+def test_command_line_explains_mistakes(tiny_dir, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["value_with_ridge", "--data", tiny_dir])
-    assert "--out" in capsys.readouterr().err
+        cli.main([*arguments, "--data", tiny_dir])
+    assert complaint in capsys.readouterr().err
