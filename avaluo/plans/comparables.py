@@ -43,10 +43,10 @@ LARGEST_K = 9
 
 def _coded() -> Recipe:
     """All listings in one space, with categories as codes; those without a zone teach nothing."""
+    zoned = Recipe([training_step(drop_incomplete, columns=[ZONE]), MeanImputer([ZONE])])
     return Recipe(
         [
-            SideBySide([LabelEncoder(CATEGORIES), MeanImputer([ZONE])]),
-            training_step(drop_incomplete, columns=[ZONE]),
+            SideBySide([LabelEncoder(CATEGORIES), zoned]),
             step(fill_from_column, sources={TOTAL_AREA: COVERED_AREA}),
             step(fill_constant, columns=MEASURES),
             step(recipes.with_calendar),

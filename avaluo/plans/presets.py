@@ -1,5 +1,7 @@
 """Holdout shares and model settings that the jobs share."""
 
+from dataclasses import replace
+
 from avaluo.models.trees import Boosting, Forest, ModelSize, Tree
 
 # Holdout shares. A fifth is the keys whose MD5, in hexadecimal, sorts below "3333".
@@ -7,17 +9,22 @@ FIFTH = 0x3333 / 0x10000
 QUARTER = 0.25
 FOLDS = 5
 
-# The tuned models, at full size.
-TUNED_BOOSTING = Boosting(trees=500, depth=10, rate=0.1, row_share=0.8, column_share=0.8)
-FINAL_BOOSTING = Boosting(trees=1000, depth=10, rate=0.1, row_share=0.8, column_share=0.8)
-SHALLOW_BOOSTING = Boosting(trees=1000, depth=5, rate=0.1, row_share=0.8, column_share=0.8)
-ZONE_BOOSTING = Boosting(trees=600, depth=10, rate=0.1, row_share=0.8, column_share=0.8)
+# The tuned models, at full size. Spark's boosting has no leaf penalties and does not shrink its
+# first tree, so the price models need a smallest leaf to keep deep trees from fitting noise.
+TUNED_BOOSTING = Boosting(
+    trees=500, depth=10, rate=0.1, row_share=0.8, column_share=0.8, smallest_leaf=20
+)
+FINAL_BOOSTING = replace(TUNED_BOOSTING, trees=1000)
+SHALLOW_BOOSTING = replace(TUNED_BOOSTING, trees=1000, depth=5)
+ZONE_BOOSTING = replace(TUNED_BOOSTING, trees=600)
 TERM_BOOSTING = Boosting(trees=700, depth=5, rate=0.3, row_share=0.8, column_share=0.8)
 VOCABULARY_BOOSTING = Boosting(trees=200, depth=10, rate=0.3)
 AREA_BOOSTING = Boosting(trees=400, depth=5, rate=0.1, column_share=0.3)
-TUNED_FOREST = Forest(743, 60, "sqrt", smallest_leaf=2, smallest_split=5, bootstrap=False)
-TEXT_FOREST = Forest(1000, 60, "sqrt", smallest_leaf=2, smallest_split=5, bootstrap=False)
-BLEND_FOREST = Forest(929, 80, "all", smallest_leaf=2)
+TUNED_FOREST = Forest(
+    743, depth=60, features_per_split="sqrt", smallest_leaf=2, smallest_split=5, bootstrap=False
+)
+TEXT_FOREST = replace(TUNED_FOREST, trees=1000)
+BLEND_FOREST = Forest(trees=929, depth=80, features_per_split="all", smallest_leaf=2)
 UNTUNED_FOREST = Forest(trees=10)
 RANDOMIZED_TREES = Forest(trees=5, features_per_split="sqrt", bootstrap=False)
 SINGLE_TREE = Tree(smallest_leaf=10)
