@@ -2,9 +2,9 @@
 
 Spark's exact ``percentile`` gathers all of a group's distinct values in one task. Here the values
 are counted into a histogram instead, which combines map-side. Running totals show which bin holds
-each wanted rank: its bracket. A crowded bracket is counted again in finer bins, and only once it is
-down to ``FINE_BINS`` rows are those shuffled and sorted. Two scans are enough up to tens of
-millions of rows per group, and three up to about a trillion.
+each wanted rank: its bracket. That is counted again in finer bins, until few enough rows are left
+to count value by value. No row is shuffled, and no task sees more of a group than a bounded
+histogram. Two scans serve tens of millions of rows per group, and three about a trillion.
 """
 
 from collections.abc import Mapping, Sequence
@@ -51,16 +51,15 @@ def exact_quantiles(
 
     keys = [*group, "_coarse"]
     brackets = Lookup.of(_coarse_brackets(values, shares, group), keys)
-    while not (crowded := brackets.table.where(_is_crowded())).isEmpty():
-        finer = _finer_brackets(_inside(brackets.narrowed(crowded), values), group)
-        brackets = Lookup.of(finer.unionByName(brackets.table.where(~_is_crowded())), keys)
+    while not brackets.table.where(_is_crowded()).isEmpty():
+        brackets = Lookup.of(_narrow(brackets, values, group), keys)
 
     results = ["coalesce(max(_n), 0) AS n_values"]
     for place, (name, share) in enumerate(zip(probabilities, shares)):
-        below, above = (f"max(IF(_target = {2 * place + side}, _value, NULL))" for side in (0, 1))
+        below, above = (f"max(IF(_target = {2 * place + side}, _low, NULL))" for side in (0, 1))
         beyond = f"{share.numerator} * (max(_n) - 1) % {share.denominator} / {share.denominator}"
         results.append(f"{below} + ({above} - {below}) * ({beyond}) AS {quoted(name)}")
-    return _values_at_ranks(brackets, values, group).groupBy(*by).agg(*map(F.expr, results))
+    return _narrow(brackets, values, group).groupBy(*by).agg(*map(F.expr, results))
 
 
 def _is_crowded() -> Column:
@@ -96,28 +95,19 @@ def _coarse_brackets(values: DataFrame, shares: Sequence[Fraction], group: list[
     )
 
 
-def _finer_brackets(inside: DataFrame, group: list[str]) -> DataFrame:
-    fine_bin = F.expr(f"floor((_value - _low) / (_high - _low) * {FINE_BINS}) AS _fine")
-    bins = _count_bins(inside, *group, "_coarse", "_target", "_rank", "_n", "_before", fine_bin)
-    before = F.col("_before") + _in_lower_bins(*group, "_target")
-    return bins.withColumn("_before", before).where(_HOLDS_RANK).drop("_fine")
-
-
-def _inside(brackets: Lookup, values: DataFrame) -> DataFrame:
-    return brackets.join(values, "inner").where("_value BETWEEN _low AND _high")
-
-
-def _values_at_ranks(brackets: Lookup, values: DataFrame, group: list[str]) -> DataFrame:
-    """Each bracket with the ``_value`` at its rank. One of a single value needs no rows read."""
+def _narrow(brackets: Lookup, values: DataFrame, group: list[str]) -> DataFrame:
+    """Each bracket cut down to one of its finer bins, which is a single value unless crowded."""
     undecided = brackets.narrowed(brackets.table.where("_low < _high"))
-    decided = brackets.table.where("_low = _high").selectExpr("*", "_low AS _value")
-    place = F.row_number().over(Window.partitionBy(*group, "_target").orderBy("_value"))
+    inside = undecided.join(values, "inner").where("_value BETWEEN _low AND _high")
+    equal_width = F.expr(f"floor((_value - _low) / (_high - _low) * {FINE_BINS})")
+    fine_bin = F.when(_is_crowded(), equal_width).otherwise(F.col("_value")).alias("_fine")
     return (
-        _inside(undecided, values)
-        .unionByName(decided)
+        _count_bins(inside, *group, "_coarse", "_target", "_rank", "_n", "_before", fine_bin)
+        .drop("_fine")
+        .unionByName(brackets.table.where("_low = _high"))
         .repartition(*group)
-        .withColumn("_place", place)
-        .where("_low = _high OR _before + _place - 1 = _rank")
+        .withColumn("_before", F.col("_before") + _in_lower_bins(*group, "_target"))
+        .where(_HOLDS_RANK)
     )
 
 

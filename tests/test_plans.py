@@ -27,6 +27,7 @@ def test_preparing_listings_needs_no_shuffle_and_no_python(spark, tiny_dir, reci
 def test_exact_quantiles_gather_no_group_and_read_only_their_columns(spark, tiny_dir):
     plan = physical_plan(market.typical_unit_price(spark, tiny_dir))
     assert not re.search(r"percentile|collect_list|SinglePartition|titulo|fecha", plan)
+    assert plan.count("partial_count") == plan.count("FileScan"), "rows are counted before shuffles"
     assert "PushedFilters: [IsNotNull(tipodepropiedad)" in plan
 
 
