@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,7 +14,41 @@ from avaluo.sources.storage import materialize
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 32
+HOT_KEYS = 1000
+ROWS_PER_SALT = 500
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that spreads the rows of each hot key over several tasks.
+
+    The rows' keys are counted first. The ``HOT_KEYS`` most frequent get a salt for every
+    ``ROWS_PER_SALT`` rows, up to one per shuffle partition, and only their rows of ``table`` are
+    copied. The micro-batches of a stream cannot be counted ahead, and are joined plainly.
+    """
+    if rows.isStreaming:
+        return rows.join(table, list(keys), how)
+    digest = F.xxhash64(*(F.col(quoted(key)).cast(table.schema[key].dataType) for key in keys))
+    partitions = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hot = (
+        rows.groupBy(digest.alias("_digest"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_digest")
+        .limit(HOT_KEYS)
+        .withColumn("_salts", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), partitions))
+        .drop("count")
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_digest", digest).join(F.broadcast(hot), "_digest", "left")
+        return marked.withColumn("_salt", salt).drop("_digest", "_salts")
+
+    # Any salt finds the same match. The partition's number, unlike a random draw, is the same when
+    # a lost task runs again, and unlike a row hash it also splits equal rows.
+    salts = F.coalesce("_salts", F.lit(1))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = salted(rows, F.spark_partition_id() % salts)
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -22,8 +56,7 @@ class Lookup:
     """A computed table that rows are joined to by ``keys``.
 
     A table measured to be ``small`` is broadcast, so the rows are not shuffled and a hot key costs
-    nothing. A larger one is checkpointed, and joined on salted keys, which spreads each key over
-    ``SALTS`` tasks; adaptive execution splits those further where they are still too large.
+    nothing. A larger one is checkpointed, and joined by ``salted_join``.
     """
 
     table: DataFrame
@@ -58,11 +91,7 @@ class Lookup:
         if self.small:
             joined = rows.join(F.broadcast(self.table), self.keys, how)
         else:
-            copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-            # Any salt finds the same match. The partition's number, unlike a random draw, is the
-            # same when a lost task runs again, and unlike a row hash it also splits equal rows.
-            salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-            joined = salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+            joined = salted_join(rows, self.table, self.keys, how)
         return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
