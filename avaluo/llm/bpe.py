@@ -10,7 +10,7 @@ Ids are stored packed, as little-endian unsigned 32-bit integers, which data loa
 
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -28,8 +28,8 @@ from avaluo.llm.chunks import ID_BYTES, chunk_extents, encode_by_chunks, word_cu
 from avaluo.llm.spans import let
 from avaluo.sources.storage import materialize
 
-# A Python worker remembers the ids of so many words of up to so many bytes.
-REMEMBERED_WORDS, REMEMBERED_WORD_BYTES = 690_000, 48
+# What a Python worker may spend on remembering words and their ids.
+REMEMBERED_BYTES = 40 * 2**20
 _LIBRARY_BATCH = 2048
 _PROBE = "It's  one, two.Three...\n\n of the 3.14\t é,a.  b ,. "
 
@@ -48,7 +48,7 @@ class Codec:
         tokenizer.no_padding()
         numbers = range(max(tokenizer.get_vocab().values()) + 1)
         self.tokens = pa.array(map(tokenizer.id_to_token, numbers), pa.large_string())
-        self.remembered: dict[bytes, bytes] = {}
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = [" ".join([_PROBE, *added, _PROBE]).encode()]
         alike = self._by_words(probe) == list(self._by_library(probe))
@@ -58,7 +58,7 @@ class Codec:
         """The packed ids of each UTF-8 text."""
         return self._by_words(texts) if self.word_based else list(self._by_library(texts))
 
-    def _by_library(self, texts: list[bytes]) -> Iterator[bytes]:
+    def _by_library(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         for batch in itertools.batched(map(bytes.decode, texts), _LIBRARY_BATCH):
             for encoding in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 yield np.array(encoding.ids, "<u4").tobytes()
@@ -67,14 +67,17 @@ class Codec:
         data, bounds = as_bytes(pa.array(texts, pa.large_binary()))
         cuts = word_cuts(data, bounds)
         words = from_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(False).tolist()
-        known = list(map(self.remembered.get, distinct))
-        new = [place for place, ids in enumerate(known) if ids is None]
-        for place, ids in zip(new, self._by_library([distinct[place] for place in new])):
-            known[place], word = ids, distinct[place]
-            if len(word) <= REMEMBERED_WORD_BYTES and len(self.remembered) < REMEMBERED_WORDS:
-                self.remembered[word] = ids
-        packed, word_starts = as_bytes(pa.array(known, pa.large_binary()).take(words.indices))
+        found = pc.index_in(self.known_words, words.dictionary)
+        places = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words.dictionary)), places)
+        new_words = words.dictionary.take(new)
+        new_ids = pa.array(self._by_library(new_words.to_numpy(False)), pa.large_binary())
+        ids = pa.concat_arrays([self.known_ids.filter(found.is_valid()), new_ids])
+        parts = self.known_words, new_words, self.known_ids, new_ids
+        if sum(part.nbytes for part in parts) <= REMEMBERED_BYTES:
+            self.known_words, self.known_ids = map(pa.concat_arrays, (parts[:2], parts[2:]))
+        seats = np.argsort(np.append(places, new))
+        packed, word_starts = as_bytes(ids.take(seats).take(words.indices))
         return from_bytes(packed, word_starts[np.searchsorted(cuts, bounds)]).to_pylist()
 
     def decode(self, packed: pa.Array) -> pa.Array | list[str]:

@@ -3,6 +3,7 @@
 Token ids are handled packed, as little-endian unsigned 32-bit integers.
 """
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -82,17 +83,15 @@ def encode_by_chunks(
     """
     data, bounds = as_bytes(texts)
     raw, words = data.tobytes(), word_cuts(data, bounds)
-
-    def encoded(starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        return encode([raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-
     joins = _joins(data, bounds, words, mean_bytes)
     while True:
-        edges = np.union1d(bounds, joins)
-        chunks, rights = encoded(edges[:-1], edges[1:]), np.searchsorted(edges, joins).tolist()
-        following = np.searchsorted(words, joins, "right")
-        starts, ends = words[following - 2], words[following + 1]
-        windows = list(zip(encoded(starts, joins), encoded(joins, ends), encoded(starts, ends)))
+        edges, following = np.union1d(bounds, joins), np.searchsorted(words, joins, "right")
+        pieces = [raw[start:end] for start, end in itertools.pairwise(edges.tolist())]
+        for start, join, end in zip(words[following - 2], joins, words[following + 1]):
+            pieces += raw[start:join], raw[join:end], raw[start:end]
+        encoded, rights = encode(pieces), np.searchsorted(edges, joins).tolist()
+        chunks = encoded[: len(edges) - 1]
+        windows = list(itertools.batched(encoded[len(chunks) :], 3))
         agreed = [_agrees(chunks[at - 1], chunks[at], *ids) for at, ids in zip(rights, windows)]
         if all(agreed):
             break
