@@ -10,16 +10,15 @@ from avaluo.sources.storage import fresh_folder
 
 
 def impurity_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
-    """Each ``feature``'s share of the reduction in squared error, with its ``rank``."""
-    shares = zip(model.space.names, model.trees.featureImportances.toArray().tolist())
-    table = local_table(spark, shares, "feature string, importance double")
+    """Each ``feature``'s share of all trees' reduction in squared error, with its ``rank``."""
+    table = split_importance(spark, model).selectExpr("feature", "gain_share AS importance")
     return top_k(table, [F.desc("importance"), "feature"], len(model.space.names))
 
 
-def important_features(model: TreeModel) -> list[str]:
-    """The predictors of at least average importance."""
-    names, shares = model.space.names, model.trees.featureImportances.toArray()
-    return [name for name, share in zip(names, shares) if share >= 1 / len(names)]
+def important_features(importances: DataFrame) -> list[str]:
+    """The features of at least average ``impurity_importance``, the most important first."""
+    ranked = importances.orderBy("rank").collect()
+    return [row.feature for row in ranked if row.importance >= 1 / len(ranked)]
 
 
 def split_importance(spark: SparkSession, model: TreeModel) -> DataFrame:

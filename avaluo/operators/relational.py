@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -97,10 +97,10 @@ def unstack(rows: DataFrame, name: str, tag: str = "split") -> DataFrame:
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows in that order, with a ``rank`` from 1.
 
-    Each task passes on only its own first ``k``, and those end up sorted in a single partition.
+    Each task passes on only its own first ``k``, and only the ``k`` that remain are ranked.
     """
     first = rows.orderBy(*order).limit(k)
-    return first.withColumn("rank", F.expr("int(monotonically_increasing_id()) + 1"))
+    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def extremes(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:

@@ -53,7 +53,7 @@ def select_features_by_importance(
     rows = _encoded_standard(spark, data_dir)
     settings = presets.RANDOMIZED_TREES.within(size)
     model = TreeLearner(settings, recipes.STANDARD_FEATURES, PRICE).fit(rows)
-    selected = important_features(model)
+    ranked = materialize(impurity_importance(spark, model))
+    selected = important_features(ranked)
     Outputs(spark, out_dir).table("train", rows.select(ID, *selected, PRICE))
-    ranked = impurity_importance(spark, model)
     return ranked.select("feature", "importance", F.col("feature").isin(selected).alias("selected"))

@@ -47,6 +47,24 @@ def test_top_rows_and_extremes(rows):
     assert by_key(ends, "extreme", "id") == {"low": 3, "high": 4}
 
 
+def test_top_rows_are_ranked_when_no_limit_gathers_them(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    ranked = relational.top_k(session.range(500), [F.desc("id")], 500)
+    assert by_key(ranked, "id", "rank") == {key: 500 - key for key in range(500)}
+
+
+def test_only_a_hot_key_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    skewed = session.range(9000, numPartitions=8).selectExpr("int(IF(id % 2 = 0, 0, id % 99)) AS key")
+    joined = lookup.salted_join(skewed, session.range(99).toDF("key"), ["key"], "inner")
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task
+    assert placed.size().sum() == 9000
+    assert placed.nunique()[0] > 2 and placed.nunique()[1:].eq(1).all()
+
+
 def test_ranks_run_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
