@@ -110,6 +110,7 @@ def prepare_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``prepare_text`` picks them up when it is given the same ``out_dir``.
     """
     out = Outputs(spark, out_dir)
+    out.depend_on(data_dir, "listings_train", "listings_test")
     train, test = feature_stage("log", recipes.logged(), *listings(spark, data_dir), out)
     return stack({"train": train, "test": test}).select("split", ID, *LOG_COLUMNS)
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from avaluo.operators.stages import Learner, Stage
 from avaluo.schema import ID
 from avaluo.sources.csv_files import write_csv
 from avaluo.sources.saved_models import load_model, save_model
-from avaluo.sources.storage import fresh_folder, write_once
+from avaluo.sources.storage import claim, fresh_folder, version_of, write_once
+from avaluo.sources.tables import table_path
 
 LOGGED_ROWS = 60
 
@@ -20,11 +22,12 @@ log = logging.getLogger(__name__)
 class Outputs:
     """Writes under ``folder``, or under a new one in the shared folder if that is ``None``.
 
-    An output that already exists is an error: results are never overwritten.
+    An output that already exists is an error: results are never overwritten. Each of the ``notes``,
+    such as the size of a model, becomes a column of every stored report.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str | None, **notes: object):
+        self.spark, self.notes = spark, notes
         self.folder = folder or fresh_folder(spark, "outputs")
 
     def path(self, name: str) -> str:
@@ -41,17 +44,23 @@ class Outputs:
         """A table that was written here, possibly by an earlier run."""
         return self.spark.read.parquet(self.path(name))
 
+    def depend_on(self, data_dir: str, *tables: str, **parameters: object) -> None:
+        """Refuse to continue what an earlier run began here with other tables or parameters."""
+        versions = {name: version_of(self.spark, table_path(data_dir, name)) for name in tables}
+        claim(self.spark, self.folder, **versions, **parameters)
+
     def stage(self, name: str, build: Callable[["Outputs"], object]) -> "Outputs":
         """A subfolder filled by ``build``, which a rerun skips once it has finished."""
-        folder = write_once(self.spark, self.path(name), lambda to: build(Outputs(self.spark, to)))
-        return Outputs(self.spark, folder)
+        at = partial(Outputs, self.spark, **self.notes)
+        return at(write_once(self.spark, self.path(name), lambda folder: build(at(folder))))
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table under ``reports`` and show its first rows in the log."""
-        stored = self.table(f"reports/{name}", rows)
+        notes = {column: F.lit(str(note)) for column, note in self.notes.items()}
+        stored = self.table(f"reports/{name}", rows.withColumns(notes))
         if log.isEnabledFor(logging.INFO):
             log.info("%s\n%s", name, stored.limit(LOGGED_ROWS).toPandas().to_string(index=False))
-        return stored
+        return stored.drop(*notes)
 
     def predictions(
         self, rows: DataFrame, price: str = "target", name: str = "predictions", header: bool = True
@@ -60,8 +69,8 @@ class Outputs:
         priced = rows.select(ID, F.col(price).alias("target")).dropna()
         write_csv(priced, self.path(name), header)
 
-    def model(self, name: str, model: Stage) -> None:
-        """Save a fitted stage or recipe for ``load_model``."""
+    def model(self, name: str, model: object) -> None:
+        """Save a fitted stage or recipe, or the settings of a model, for ``load_model``."""
         save_model(self.spark, model, self.path(name))
 
     def fitted_once(self, name: str, learner: Learner, rows: DataFrame) -> Stage:

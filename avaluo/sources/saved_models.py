@@ -6,9 +6,8 @@ name code of this package or of Spark ML.
 """
 
 import importlib
-import itertools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import fields, is_dataclass
 
 from pyspark.ml.util import MLWritable
@@ -18,13 +17,16 @@ from pyspark.sql.types import StructType
 
 from avaluo.operators.lookup import Lookup
 from avaluo.operators.stages import Stage
+from avaluo.session import together
 
 _TRUSTED_MODULES = ("avaluo.", "pyspark.ml.")
 
 
-def save_model(spark: SparkSession, model: Stage, path: str) -> None:
-    """Save a fitted stage or recipe in a new folder."""
-    manifest = json.dumps(_describe(model, path, itertools.count()))
+def save_model(spark: SparkSession, model: object, path: str) -> None:
+    """Save a fitted stage or recipe, or the settings of a model, in a new folder."""
+    writes = []
+    manifest = json.dumps(_describe(model, path, writes))
+    together(spark, *writes)
     spark.range(1, numPartitions=1).select(F.lit(manifest)).write.text(f"{path}/manifest")
 
 
@@ -34,24 +36,25 @@ def load_model(spark: SparkSession, path: str) -> Stage:
     return _rebuild(json.loads(manifest), spark, path)
 
 
-def _describe(value, path: str, numbers: Iterator[int]):
+def _describe(value, path: str, writes: list[Callable[[], None]]):
+    """The value as JSON. What must be stored beside that is added to ``writes``."""
     if isinstance(value, Lookup):
-        part = f"lookup-{next(numbers)}"
-        value.table.write.parquet(f"{path}/{part}")
+        part = f"lookup-{len(writes)}"
+        writes.append(lambda: value.table.write.parquet(f"{path}/{part}"))
         return {"lookup": part, "keys": value.keys, "schema": value.table.schema.jsonValue()}
     if isinstance(value, MLWritable):
-        part = f"model-{next(numbers)}"
-        value.save(f"{path}/{part}")
+        part = f"model-{len(writes)}"
+        writes.append(lambda: value.save(f"{path}/{part}"))
         return {"model": part, "class": _name_of(type(value))}
     if is_dataclass(value):
         state = {field.name: getattr(value, field.name) for field in fields(value)}
-        return {"class": _name_of(type(value)), "state": _describe(state, path, numbers)}
+        return {"class": _name_of(type(value)), "state": _describe(state, path, writes)}
     if callable(value):
         return {"function": _name_of(value)}
     if isinstance(value, dict):
-        return {"entries": {key: _describe(item, path, numbers) for key, item in value.items()}}
+        return {"entries": {key: _describe(item, path, writes) for key, item in value.items()}}
     if isinstance(value, (list, tuple)):
-        return [_describe(item, path, numbers) for item in value]
+        return [_describe(item, path, writes) for item in value]
     return value
 
 

@@ -1,16 +1,20 @@
 """Storage that every executor can reach and that outlives any one of them.
 
-Nothing here deletes or overwrites a path.
+Nothing here deletes or overwrites a path that it is given.
 """
 
+import atexit
+import hashlib
 import itertools
 import re
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FINISHED_MARKER = "_FINISHED"
@@ -21,7 +25,8 @@ _setting_up = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Where the setting is absent a local session gets a temporary folder, and a cluster an error.
+    Where the setting is absent a local session gets a temporary folder that lasts as long as the
+    process, and a cluster an error.
     """
     context = spark.sparkContext
     with _setting_up:
@@ -34,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _temporary_folder(master: str) -> str:
     if not re.fullmatch(r"local(-cluster)?(\[.*\])?", master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="avaluo-")
+    folder = tempfile.mkdtemp(prefix="avaluo-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -65,6 +72,34 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in the folder that match a glob pattern; none if there is no such folder."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return [found.getPath().getName() for found in file_system.globStatus(location) or []]
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files at a path. None is read."""
+    files = spark.read.format("binaryFile").load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
+
+
+def claim(spark: SparkSession, folder: str, **facts: object) -> None:
+    """Record what a folder's contents depend on, or fail if an earlier run recorded otherwise.
+
+    Each fact is an empty file with a digest in its name, so none can be half written.
+    """
+    for name, value in facts.items():
+        marker = f"{name}-{hashlib.sha256(repr(value).encode()).hexdigest()[:16]}"
+        recorded = names_in(spark, f"{folder}/_depends_on", f"{name}-*")
+        if not recorded:
+            file_system, location = _locate(spark, f"{folder}/_depends_on/{marker}")
+            file_system.create(location, False).close()
+        elif recorded != [marker]:
+            raise ValueError(f"{name} has changed since {folder} was begun; use a new folder")
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
     """Call ``write(folder)`` unless an earlier run finished doing so; return the finished folder.
 

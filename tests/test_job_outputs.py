@@ -1,14 +1,17 @@
 """What the preparation, encoding and blending jobs leave behind for later jobs."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from avaluo.plans import encoding, evaluation, preparation, titles
+from avaluo.plans import encoding, evaluation, log_valuation, preparation, titles
 from avaluo.schema import CATEGORIES
 from avaluo.sources.saved_models import load_model
 from avaluo.sources.tables import scoring_listings
-from tests.support import read_predictions
+from avaluo.streaming import revisions
+from tests.support import TINY_MODELS, read_predictions
 
 
 def part(result: pd.DataFrame, split: str) -> pd.DataFrame:
@@ -85,3 +88,26 @@ def test_blends_are_written_without_their_gaps(odd, suffix):
     written = read_predictions(odd.out(evaluation.blend_estimates) / f"predictions{suffix}")
     assert blends.isna().any()
     np.testing.assert_allclose(written, blends.dropna())
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments", "changed"),
+    [
+        (titles.prepare_text, {"threshold": 5}, "threshold"),
+        (log_valuation.value_with_text, {}, "size"),
+        (log_valuation.value_with_text, {"size": TINY_MODELS, "threshold": 5}, "threshold"),
+    ],
+)
+def test_a_rerun_with_other_parameters_is_refused(spark, odd, job, arguments, changed):
+    odd.result(job)
+    with pytest.raises(ValueError, match=f"{changed} has changed"):
+        job(spark, odd.data_dir, str(odd.out(job)), **arguments)
+
+
+def test_a_rerun_on_replaced_tables_is_refused(spark, odd_dir, tiny_dir, tmp_path):
+    folders = str(shutil.copytree(odd_dir, tmp_path / "data")), str(tmp_path / "out")
+    preparation.prepare_log(spark, *folders)
+    shutil.copyfile(f"{tiny_dir}/listings_train.parquet", tmp_path / "data/listings_train.parquet")
+    for job in (preparation.prepare_log, revisions.upsert_listing_feed):
+        with pytest.raises(ValueError, match="listings_train has changed"):
+            job(spark, *folders)
