@@ -12,7 +12,7 @@ holds more than a bounded number of either, however skewed the data are.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
@@ -36,6 +36,10 @@ MAX_CELLS = 2**16
 MAX_SUBCELLS = 1_024
 SAMPLE_PER_CELL = 64
 GROWTH_PASSES = 3
+# Cells grow from the smallest size to the largest only once there are so many.
+MANY_CELLS = 16
+RECALL_QUERIES = 2_000
+REACH_STEP = 0.15
 
 
 def nearest(
@@ -46,15 +50,19 @@ def nearest(
     key: str = "id",
     by: Sequence[str] = (),
     reach: float = 1.0,
+    recall: float = 0.0,
 ) -> DataFrame:
     """The ``k`` known rows of its own group that are nearest to each query.
 
     The result has the queries' columns other than the features, those of the known rows with the
     prefix ``neighbour_``, the Euclidean ``distance`` and a ``rank`` from 1. Distances equal to
-    nine decimals rank by key. Rows with a null feature or group take no part.
+    nine decimals rank by key. Keys must be unique on each side. Rows with a null feature or group
+    take no part.
 
     A ``reach`` below 1 makes the search approximate and cheaper: other cells are then searched only
     within that share of the radius, so a missed row is at least ``reach`` times as far as the k-th.
+    The reach is widened until, for a sample of ``RECALL_QUERIES``, the share ``recall`` of the rows
+    found are true neighbours.
     """
     renamed = {name: f"neighbour_{name}" for name in known.columns if name not in (*features, *by)}
     points = _as_points(known, features, by).withColumnsRenamed(renamed)
@@ -74,17 +82,41 @@ def nearest(
     if cells is None:
         return local_table(known.sparkSession, [], candidate.add("rank", "integer"))
 
-    at_home = cells.meet(
-        materialize(asked.withColumn("_cell", _cell_in(cells.tree))),
-        key,
-        partial(search.visit_home, request, cells.boxes),
-        StructType([*candidate, *visit]),
-    ).transform(materialize)
-    visits = at_home.where("_cell IS NOT NULL").select(*request.query_columns, *visit.names)
-    elsewhere = cells.meet(visits, key, partial(search.visit_other, request), candidate)
-
-    candidates = at_home.where("_cell IS NULL").select(*candidate.names).unionByName(elsewhere)
-    return _closest(candidates, key, request.known_key, k)
+    def find(rows: DataFrame, reach: float) -> DataFrame:
+        at_home = cells.meet(
+            rows,
+            key,
+            partial(search.visit_home, replace(request, reach=reach), cells.boxes),
+            StructType([*candidate, *visit]),
+        ).transform(materialize)
+        visits = at_home.where("_cell IS NOT NULL").select(*request.query_columns, *visit.names)
+        elsewhere = cells.meet(visits, key, partial(search.visit_other, request), candidate)
+        candidates = at_home.where("_cell IS NULL").select(*candidate.names).unionByName(elsewhere)
+        return _closest(candidates, key, request.known_key, k)
+
+    located = materialize(asked.withColumn("_cell", _cell_in(cells.tree)))
+    if recall > 0 and reach < 1:
+        reach = _sufficient_reach(find, located, key, reach, recall)
+    return find(located, reach)
+
+
+def _sufficient_reach(
+    find: Callable[[DataFrame, float], DataFrame],
+    queries: DataFrame,
+    key: str,
+    reach: float,
+    recall: float,
+) -> float:
+    """The first reach, from the given one up, that attains the recall on a sample of queries."""
+    sample = materialize(queries.orderBy(F.xxhash64(key), key).limit(RECALL_QUERIES))
+    radii = Lookup.of(find(sample, 1.0).groupBy(key).agg(F.max("distance").alias("_true")), [key])
+    is_true = (F.col("distance") <= F.col("_true") + 10.0**-DISTANCE_DECIMALS).cast("int")
+    while reach < 1:
+        measured = radii.join(find(sample, reach)).agg(F.avg(is_true)).first()[0]
+        if measured is None or measured >= recall:
+            break
+        reach = min(1.0, reach + REACH_STEP)
+    return reach
 
 
 def predictions_by_k(
@@ -159,8 +191,8 @@ class _Cells:
         n_rows = rows.count()
         if n_rows == 0:
             return None
-        per_core = n_rows / (2 * points.sparkSession.sparkContext.defaultParallelism)
-        cell_rows = max(min(per_core, LARGEST_CELL_ROWS), SMALLEST_CELL_ROWS, n_rows / MAX_CELLS)
+        even = n_rows / MANY_CELLS
+        cell_rows = max(min(even, LARGEST_CELL_ROWS), SMALLEST_CELL_ROWS, n_rows / MAX_CELLS)
         corners = [
             F.expr(f"array({', '.join(f'{end}(_point[{d}])' for d in range(dimensions))}) AS {end}")
             for end in ("min", "max")

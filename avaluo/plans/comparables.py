@@ -71,7 +71,7 @@ def _most_similar(
     label: str,
     k: int,
     by: Sequence[str] = (),
-    reach: float = 1.0,
+    **accuracy: float,
 ) -> DataFrame:
     """The neighbours of the asked rows, with the label of both sides where they have one."""
     scales = Standardizer(features, by).fit(known)
@@ -80,13 +80,13 @@ def _most_similar(
         scales.transform(rows.select(*(name for name in wanted if name in rows.columns)))
         for rows in (known, asked)
     ]
-    return nearest(*scaled, features, k, ID, by, reach)
+    return nearest(*scaled, features, k, ID, by, **accuracy)
 
 
-def _comparables(train: DataFrame, test: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+def _comparables(train: DataFrame, test: DataFrame, k: int, **accuracy: float) -> DataFrame:
     coded = _coded().fit(train)
     known, asked = coded.training_rows(train), coded.transform(test)
-    return _most_similar(known, asked, CODED_FEATURES, PRICE, k, reach=reach)
+    return _most_similar(known, asked, CODED_FEATURES, PRICE, k, **accuracy)
 
 
 def _mark_best(scores: DataFrame, error: str, largest_k: int) -> DataFrame:
@@ -113,14 +113,15 @@ def value_with_neighbours(
 
 
 def approx_comparables(
-    spark: SparkSession, data_dir: str, count: int = 9, reach: float = 0.6
+    spark: SparkSession, data_dir: str, count: int = 9, reach: float = 0.6, recall: float = 0.93
 ) -> DataFrame:
     """Find comparable training listings for every scoring listing, cheaper than an exact search.
 
     Distances are true ones, and a listing that is missed is at least ``reach`` times as far away
-    as the last one returned. On typical listings the default finds over 95% of the true nearest.
+    as the last one returned. The reach is widened until a sample of the listings gets the share
+    ``recall`` of its true nearest.
     """
-    found = _comparables(*listings(spark, data_dir), count, reach)
+    found = _comparables(*listings(spark, data_dir), count, reach=reach, recall=recall)
     return found.selectExpr(
         ID, "rank", "neighbour_id AS comparable_id", "distance", f"neighbour_{PRICE} AS {PRICE}"
     )

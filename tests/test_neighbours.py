@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
 from avaluo.kernels.cells import Block
 from avaluo.models import neighbours
@@ -72,6 +73,23 @@ def test_approximate_search_misses_nothing_within_its_reach(spark, tiny_cells):
         assert set(known.id[distances < 0.5 * found.distance.max()]) <= set(found.neighbour_id)
 
 
+def test_the_reach_widens_until_the_recall_holds_on_any_cluster(spark, monkeypatch):
+    rng, flags = np.random.default_rng(0), [f"flag_{place}" for place in range(15)]
+    known, queries = (
+        pd.DataFrame(rng.integers(2, size=(size, 15)) + rng.normal(0, 0.02, (size, 15)), None, flags)
+        for size in (21_000, 200)
+    )
+    sides = [spark.createDataFrame(side.reset_index(names="id")) for side in (known, queries)]
+    results = []
+    for cores in (1, 500):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        result = neighbours.nearest(*sides, flags, 9, reach=0.5, recall=0.9).toPandas()
+        results.append(result.sort_values(["id", "rank"], ignore_index=True))
+    pd.testing.assert_frame_equal(*results)
+    radii = [np.sort(np.linalg.norm(known.values - query, axis=1))[8] for query in queries.values]
+    assert (results[0].distance <= np.repeat(radii, 9) + 1e-9).mean() >= 0.9
+
+
 def test_search_with_nothing_on_one_side(spark):
     rows = spark.createDataFrame(scattered(5, 1))
     columns = neighbours.nearest(rows, rows, FEATURES, 9).columns
