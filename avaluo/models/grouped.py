@@ -1,57 +1,51 @@
 """Separate boosted trees for each group of rows."""
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from avaluo.kernels.walks import LEAF, Nodes, TreeSums
-from avaluo.models.features import TREE_GAP, FeatureSpace
+from avaluo.models.features import FeatureSpace
 from avaluo.models.trees import Boosting, evenly_placed
 from avaluo.operators.cleaning import drop_incomplete
-from avaluo.operators.lookup import Lookup, collect_bounded, local_table
+from avaluo.operators.lookup import Lookup, local_table
 from avaluo.operators.stages import Learner, Stage
 from avaluo.session import in_parallel
 from avaluo.sources.storage import fresh_folder
 
-MAX_GROUPS = 1_000
-
-_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 @dataclass(eq=False)
 class GroupModels(Stage):
     """Adds the prediction of the row's group's model as ``output``, or ``default`` without one.
 
-    The trees are kept as plain nodes, so one pass scores all groups; Spark's own models would each
-    need a pass over their rows.
+    Catalyst folds the models' columns into the branches of one ``CASE``, so a single pass scores
+    all groups and each row meets only its own model.
     """
 
     space: FeatureSpace
     groups: Lookup
-    models: Sequence[Sequence[Nodes]]
+    models: Sequence[GBTRegressionModel]
     output: str
     default: float
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        if not self.models:
-            return rows.withColumn(self.output, F.lit(self.default))
-        sums = TreeSums(self.models)
-        predict = F.arrow_udf(lambda models, numbers: sums.predict(models, numbers), "double")
-        numbers = F.array(*map(F.expr, self.space.numbers(TREE_GAP)))
-        modelled = F.when(F.isnotnull("_group"), predict(F.zeroifnull("_group"), numbers))
-        scored = self.groups.join(rows).withColumn(self.output, modelled.otherwise(self.default))
-        return scored.drop("_group")
+        scored = self.space.with_vector(self.groups.join(rows))
+        routed = F.when(F.isnull("_group"), self.default)
+        for number, model in enumerate(self.models):
+            scored = model.transform(scored)
+            routed = routed.when(F.col("_group") == number, F.col(model.getPredictionCol()))
+        working = ["_group", "_features", *(model.getPredictionCol() for model in self.models)]
+        return scored.withColumn(self.output, routed).drop(*working)
 
 
 @dataclass(eq=False)
 class GroupedBoosting(Learner):
     """Fits boosted trees for every group that has two or more labelled rows.
 
-    Each fit is a distributed job of its own, so one group may hold most of the table.
+    Each fit is a distributed job of its own, so one group may hold most of the table. The result
+    holds one model per group, so groups should be kinds of rows that do not multiply with them.
     """
 
     settings: Boosting
@@ -66,8 +60,7 @@ class GroupedBoosting(Learner):
         spark, space = rows.sparkSession, FeatureSpace.of(rows, self.features)
         labelled = drop_incomplete(rows, [*self.by, self.label])
         sizes = labelled.groupBy(*self.by).count().where("count > 1")
-        found = collect_bounded(sizes, MAX_GROUPS, "groups to fit a model for")
-        found.sort(key=lambda group: (-group["count"], *group))
+        found = sorted(sizes.collect(), key=lambda group: (-group["count"], *group))
         numbered = [(*group[:-1], number) for number, group in enumerate(found)]
         layout = sizes.withColumnRenamed("count", "_group").schema
         groups = Lookup(local_table(spark, numbered, layout), list(self.by), small=True)
@@ -80,24 +73,10 @@ class GroupedBoosting(Learner):
         stored = space.with_vector(spark.read.schema(narrow.schema).parquet(folder))
         vectors = stored.select("_group", self.key, "_features", "_label")
 
-        def fit_group(number: int) -> list[Nodes]:
+        def fit_group(number: int) -> GBTRegressionModel:
             n_rows = found[number]["count"]
             own = evenly_placed(vectors.where(f"_group = {number}"), self.key, n_rows)
-            return _plain_trees(self.settings.estimator().fit(own))
+            return self.settings.estimator().setPredictionCol(f"_prediction_{number}").fit(own)
 
         models = in_parallel(spark, fit_group, range(len(found)))
         return GroupModels(space, groups, models, self.output, self.default)
-
-
-def _plain_trees(model: GBTRegressionModel) -> list[Nodes]:
-    """The model's trees, read from its full description, with their weights put into the leaves."""
-    described = _DESCRIBED_NODE.finditer(model.toDebugString)
-    return [_next_branch(described, weight) for weight in model.treeWeights]
-
-
-def _next_branch(described: Iterator[re.Match], weight: float) -> Nodes:
-    feature, threshold, prediction = next(described).groups()
-    if prediction is not None:
-        return [(LEAF, weight * float(prediction), 0)]
-    left, right = _next_branch(described, weight), _next_branch(described, weight)
-    return [(int(feature), float(threshold), 1 + len(left)), *left, *right]

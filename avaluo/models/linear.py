@@ -1,5 +1,6 @@
 """Linear models: constants, lines, least squares, ridge, lasso and support vector regression."""
 
+import logging
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
@@ -19,6 +20,10 @@ from avaluo.operators.lookup import local_table
 from avaluo.operators.stages import Learner, Stage
 from avaluo.sources.storage import materialize
 
+ITERATIVE_STEPS = 1_000
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(eq=False)
 class LinearModel(Stage):
@@ -116,10 +121,12 @@ class SquaredErrorLearner(Learner):
             labelCol=self.label,
             solver="l-bfgs",
             standardization=False,
-            maxIter=1_000,
+            maxIter=ITERATIVE_STEPS,
             tol=1e-10,
             **self._iterative_penalty(labelled),
         ).fit(materialize(space.with_vector(labelled).select("_features", self.label)))
+        if fitted.summary.totalIterations >= ITERATIVE_STEPS:
+            log.warning("the iterative solver has not converged after %d steps", ITERATIVE_STEPS)
         coefficients = fitted.coefficients.toArray().tolist()
         return LinearModel(space, coefficients, fitted.intercept, self.output)
 
@@ -185,6 +192,8 @@ class LinearSvr(Learner):
             if previous - objective <= self.tolerance * objective:
                 break
             previous = objective
+        else:
+            log.warning("support vector regression has not converged after %d steps", self.max_steps)
         return LinearModel(space, coefficients.tolist(), intercept, self.output)
 
     def objective(self, model: LinearModel, rows: DataFrame) -> float:

@@ -4,6 +4,7 @@ One scan gives the sums of every fold. Each penalty can then be fitted on any fo
 any other without reading the rows again. The sums' size depends on the predictors alone.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +21,8 @@ MAX_PREDICTORS = 2_048
 _LASSO_STEPS = 20_000
 _LASSO_TOLERANCE = 1e-8
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -105,6 +108,8 @@ def _shrink(
         current, ahead = shrunk, shrunk + streak / (streak + 3) * change
         if np.abs(correction).max() <= tolerance:
             break
+    else:
+        log.warning("the lasso has not converged after %d steps", _LASSO_STEPS)
     return current
 
 

@@ -1,5 +1,6 @@
 """Regression trees, forests and boosted trees, fitted by Spark ML."""
 
+import logging
 import math
 from dataclasses import dataclass, replace
 
@@ -8,6 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from avaluo.functions.draws import seeded_draw
 from avaluo.models.features import Features, FeatureSpace
 from avaluo.operators.stages import Learner, Stage
 from avaluo.sources.storage import materialize
@@ -16,6 +18,8 @@ DEEPEST_TREE = 30
 SPLIT_CANDIDATES = 64
 SMALLEST_PARTITION_ROWS = 20_000
 LARGEST_PARTITION_ROWS = 1_000_000
+# Partitions grow from the smallest size to the largest only once there are so many.
+MANY_PARTITIONS = 256
 
 _COMMON = {
     "featuresCol": "_features",
@@ -25,15 +29,28 @@ _COMMON = {
     "seed": 2016,
 }
 
+log = logging.getLogger(__name__)
+
+
+def _possible_depth(depth: int | None) -> int:
+    if depth is not None and depth > DEEPEST_TREE:
+        log.warning("depth %d becomes %d, the most that Spark's trees allow", depth, DEEPEST_TREE)
+    return min(depth or DEEPEST_TREE, DEEPEST_TREE)
+
 
 @dataclass(frozen=True)
 class ModelSize:
-    """Upper limits on tree models, which trade accuracy for time."""
+    """Upper limits on tree models, which trade accuracy for time.
+
+    A deep forest grows with its rows, and the application holds all of it. With ``forest_leaves``
+    per tree it has fewer than twice that many nodes per tree, however many rows there are.
+    """
 
     boosted_trees: float = math.inf
     boosted_depth: int = DEEPEST_TREE
     forest_trees: float = math.inf
     forest_depth: int = DEEPEST_TREE
+    forest_leaves: int | None = None
 
 
 @dataclass(frozen=True)
@@ -50,7 +67,7 @@ class Tree:
     def estimator(self) -> DecisionTreeRegressor:
         """The Spark ML estimator for these settings."""
         return DecisionTreeRegressor(
-            maxDepth=min(self.depth, DEEPEST_TREE),
+            maxDepth=_possible_depth(self.depth),
             minInstancesPerNode=self.smallest_leaf,
             **_COMMON,
         )
@@ -62,6 +79,7 @@ class Forest:
 
     ``features_per_split`` is ``all``, ``sqrt`` or a number. A ``depth`` of ``None`` is as deep as
     Spark goes. Spark has no smallest split, so leaves are made at least half that size instead.
+    They are also made large enough for a tree to have at most ``max_leaves``.
     """
 
     trees: int
@@ -70,17 +88,25 @@ class Forest:
     smallest_leaf: int = 1
     smallest_split: int = 2
     bootstrap: bool = True
+    max_leaves: int | None = None
 
     def within(self, size: ModelSize) -> "Forest":
-        """These settings, cut down to the size."""
-        depth = min(self.depth or DEEPEST_TREE, size.forest_depth)
-        return replace(self, trees=min(self.trees, size.forest_trees), depth=depth)
+        """The settings really fitted at that size, which are equal where the forests would be."""
+        shallower = size.forest_depth < min(self.depth or DEEPEST_TREE, DEEPEST_TREE)
+        return replace(
+            self,
+            trees=min(self.trees, size.forest_trees),
+            depth=size.forest_depth if shallower else _possible_depth(self.depth),
+            smallest_leaf=max(self.smallest_leaf, self.smallest_split // 2),
+            smallest_split=2,
+            max_leaves=min(filter(None, [self.max_leaves, size.forest_leaves]), default=None),
+        )
 
     def estimator(self) -> RandomForestRegressor:
         """The Spark ML estimator for these settings."""
         return RandomForestRegressor(
             numTrees=self.trees,
-            maxDepth=min(self.depth or DEEPEST_TREE, DEEPEST_TREE),
+            maxDepth=_possible_depth(self.depth),
             featureSubsetStrategy=str(self.features_per_split),
             minInstancesPerNode=max(self.smallest_leaf, self.smallest_split // 2),
             bootstrap=self.bootstrap,
@@ -93,6 +119,7 @@ class Boosting:
     """Squared-error gradient boosting (Friedman, 2002).
 
     Each tree sees ``row_share`` of the rows, and each split ``column_share`` of the predictors.
+    A ``validation_share`` of the rows may be set aside, to stop once a tree no longer helps them.
     """
 
     trees: int
@@ -101,6 +128,7 @@ class Boosting:
     row_share: float = 1.0
     column_share: float = 1.0
     smallest_leaf: int = 1
+    validation_share: float = 0.0
 
     def within(self, size: ModelSize) -> "Boosting":
         """These settings, cut down to the size."""
@@ -111,7 +139,7 @@ class Boosting:
         """The Spark ML estimator for these settings."""
         return GBTRegressor(
             maxIter=self.trees,
-            maxDepth=min(self.depth, DEEPEST_TREE),
+            maxDepth=_possible_depth(self.depth),
             # Spark fits each tree to the loss's gradient, which is twice the residual.
             stepSize=self.rate / 2,
             subsamplingRate=self.row_share,
@@ -128,25 +156,24 @@ def evenly_placed(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     """The ``n_rows`` rows in partitions of equal size, each at a place that its key decides.
 
     That evens out the tasks of every iteration. And as Spark samples rows by their place, it makes
-    a fit independent of how the input is laid out and of which tasks had to run twice.
+    a fit independent of the cluster, of the input's layout and of which tasks had to run twice.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
         math.ceil(n_rows / LARGEST_PARTITION_ROWS),
-        min(cores, math.ceil(n_rows / SMALLEST_PARTITION_ROWS)),
+        min(MANY_PARTITIONS, math.ceil(n_rows / SMALLEST_PARTITION_ROWS)),
     )
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def training_matrix(rows: DataFrame, space: FeatureSpace, label: str, key: str) -> DataFrame:
-    """The labelled rows as ``_features`` and ``_label``, checkpointed for an iterative fit."""
+    """The labelled rows as key, ``_features`` and ``_label``, checkpointed for iterating."""
     vectors = space.with_vector(rows.where(F.isnotnull(label)))
     numeric_label = F.col(label).cast("double").alias("_label")
     stored = materialize(vectors.select(key, "_features", numeric_label))
     n_rows = stored.count()
     if n_rows == 0:
         raise ValueError(f"no row with a known {label} to learn from")
-    return evenly_placed(stored, key, n_rows).drop(key)
+    return evenly_placed(stored, key, n_rows)
 
 
 @dataclass(eq=False)
@@ -182,4 +209,12 @@ class TreeLearner(Learner):
     def _fit(self, rows: DataFrame) -> TreeModel:
         space = FeatureSpace.of(rows, self.features, self.terms)
         matrix = training_matrix(rows, space, self.label, self.key)
-        return TreeModel(space, self.settings.estimator().fit(matrix), self.output)
+        estimator = self.settings.estimator()
+        match self.settings:
+            case Forest(max_leaves=int(leaves)):
+                needed = math.ceil(matrix.count() / leaves)
+                estimator.setMinInstancesPerNode(max(needed, estimator.getMinInstancesPerNode()))
+            case Boosting(validation_share=share) if share > 0:
+                matrix = matrix.withColumn("_aside", seeded_draw(self.key, _COMMON["seed"]) < share)
+                estimator.setParams(validationIndicatorCol="_aside", validationTol=1e-5)
+        return TreeModel(space, estimator.fit(matrix), self.output)

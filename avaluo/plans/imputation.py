@@ -1,16 +1,18 @@
 """Jobs that estimate missing ages and areas from similar listings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from avaluo.functions.numbers import correlation
 from avaluo.models.grouped import GroupedBoosting
 from avaluo.models.trees import ModelSize
 from avaluo.operators.cleaning import drop_incomplete
+from avaluo.operators.correlations import DECIMALS
 from avaluo.operators.imputers import MeanImputer
 from avaluo.operators.metrics import regression_scores
-from avaluo.operators.relational import attach_features, stack, unstack
+from avaluo.operators.relational import stack, unstack
 from avaluo.operators.splits import holdout_split
-from avaluo.operators.stages import Recipe
+from avaluo.operators.stages import FittedRecipe, Recipe, SideBySide, step
 from avaluo.plans import presets, recipes
 from avaluo.plans.preparation import LOG_COLUMNS, write_feature_tables
 from avaluo.schema import (
@@ -18,17 +20,17 @@ from avaluo.schema import (
     AREAS,
     BATHROOMS,
     CITY,
-    COVERED_AREA,
     FLAGS,
     GARAGES,
     ID,
+    PRICE,
     ROOMS,
     STATE,
-    TOTAL_AREA,
     TYPE,
 )
+from avaluo.session import together
 from avaluo.sources.outputs import Outputs
-from avaluo.sources.tables import listings
+from avaluo.sources.tables import listings, training_listings
 
 _AREA_PREDICTORS = (AGE, ROOMS, GARAGES, BATHROOMS, *FLAGS)
 
@@ -59,24 +61,26 @@ def fill_areas_by_model(
     """Predict missing covered and total areas with boosted trees per property type.
 
     Returns the estimate for each gap, and for each known area of a held-out fifth of the training
-    listings. Writes ``train`` and ``test`` with the gaps filled, and reports the holdout error.
+    listings. Writes ``train`` and ``test`` with the gaps filled and the ``model`` that fills
+    them, and reports the holdout error.
     """
-    out = Outputs(spark, out_dir)
+    out = Outputs(spark, out_dir, model_size=size)
     train, test = listings(spark, data_dir)
     fit_rows, held_out = holdout_split(train, ID, presets.FIFTH)
-    asked = {
-        "train": _one_row_per_area(train).where("known IS NULL"),
-        "test": _one_row_per_area(test).where("known IS NULL"),
-        "holdout": _one_row_per_area(held_out).where("known IS NOT NULL"),
-    }
-    estimates = out.table("estimates", _estimate_areas(fit_rows, stack(asked), size))
-
-    out.table("train", _with_estimates(train, unstack(estimates, "train")))
-    out.table("test", _with_estimates(test, unstack(estimates, "test")))
+    models = _area_models(fit_rows, size)
+    asked = models.transform(stack({"train": train, "test": test, "holdout": held_out}))
+    wanted = _one_row_per_area(asked, "split", ID).where("(split = 'holdout') = isnotnull(known)")
+    estimates, *_ = together(
+        spark,
+        lambda: out.table("estimates", wanted.withColumn("log_area", F.log1p("known"))),
+        lambda: out.table("train", _with_gaps_filled(unstack(asked, "train"))),
+        lambda: out.table("test", _with_gaps_filled(unstack(asked, "test")).drop(PRICE)),
+        lambda: out.model("model", FittedRecipe([models, step(_with_gaps_filled)])),
+    )
     group = [TYPE, "column_name"]
     scores = regression_scores(unstack(estimates, "holdout"), "log_area", "target", by=group)
     out.report("holdout_scores", scores.select(*group, "n_rows", "rmse"))
-    return estimates.select("split", ID, "column_name", "area")
+    return estimates.select("split", ID, "column_name", F.expm1("target").alias("area"))
 
 
 def prepare_log_modelled_areas(
@@ -92,39 +96,55 @@ def prepare_log_modelled_areas(
     out = Outputs(spark, out_dir)
     raw_train, raw_test = listings(spark, data_dir)
     rules = recipes.land_rules().fit(raw_train)
-    ruled = {"train": rules.transform(raw_train), "test": rules.transform(raw_test)}
-
-    gaps = {name: _one_row_per_area(rows).where("known IS NULL") for name, rows in ruled.items()}
-    estimates = out.table("estimates", _estimate_areas(ruled["train"], stack(gaps), size))
-    train, test = (_with_estimates(rows, unstack(estimates, name)) for name, rows in ruled.items())
+    train, test = rules.transform(raw_train), rules.transform(raw_test)
+    fills = FittedRecipe([_area_models(train, size), step(_with_gaps_filled)])
+    train, test = out.table("filled", fills.transform(train)), fills.transform(test)
     prepared = write_feature_tables(recipes.logged(log_areas=False).fit(train), train, test, out)
     return prepared.select("split", ID, *LOG_COLUMNS)
 
 
-def _one_row_per_area(rows: DataFrame) -> DataFrame:
-    """Each typed listing twice: once per area column, with the other area as a predictor."""
-    each_area = (
-        f"stack(2, '{COVERED_AREA}', {COVERED_AREA}, {TOTAL_AREA},"
-        f" '{TOTAL_AREA}', {TOTAL_AREA}, {COVERED_AREA}) AS (column_name, known, other_area)"
+def area_fill_correlations(
+    spark: SparkSession, data_dir: str, size: ModelSize = presets.QUICK_SEARCH
+) -> DataFrame:
+    """Check per property type whether log areas still move with price once models fill their gaps.
+
+    Plain land is left out, as its gaps are filled by rule. The price never enters a fill.
+    """
+    train = training_listings(spark, data_dir).where(F.col(TYPE) != recipes.PLAIN_LAND)
+    areas = _one_row_per_area(_area_models(train, size).transform(train), PRICE)
+    before = F.log1p("known")
+    after = F.when(F.isnull("known"), F.col("target")).otherwise(before)
+    return areas.groupBy(TYPE, "column_name").agg(
+        F.count("known").alias("n_known"),
+        F.count_if(F.isnull("known")).alias("n_filled"),
+        F.round(correlation(before, PRICE), DECIMALS).alias("r_before"),
+        F.round(correlation(after, PRICE), DECIMALS).alias("r_after"),
     )
-    areas = drop_incomplete(rows, [TYPE]).selectExpr(ID, TYPE, *_AREA_PREDICTORS, each_area)
-    return areas.withColumn("log_area", F.log1p("known"))
 
 
-def _estimate_areas(fit_rows: DataFrame, asked: DataFrame, size: ModelSize) -> DataFrame:
-    learner = GroupedBoosting(
-        presets.AREA_BOOSTING.within(size),
-        features=[*_AREA_PREDICTORS, "other_area"],
-        label="log_area",
-        by=[TYPE, "column_name"],
-    )
-    estimated = learner.fit(_one_row_per_area(fit_rows)).transform(asked)
-    return estimated.drop(*learner.features).withColumn("area", F.expm1("target"))
+def _area_models(rows: DataFrame, size: ModelSize) -> FittedRecipe:
+    """Per type, models that add ``estimated_AREA`` as ln(1 + area); each sees the other area."""
+    settings = presets.AREA_BOOSTING.within(size)
+    learners = [
+        GroupedBoosting(
+            settings, [*_AREA_PREDICTORS, other], f"log_{area}", [TYPE], f"estimated_{area}"
+        )
+        for area, other in zip(AREAS, reversed(AREAS))
+    ]
+    labels = {f"log_{area}": F.log1p(area) for area in AREAS}
+    return SideBySide(learners).fit(rows.withColumns(labels))
 
 
-def _with_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    per_listing = estimates.groupBy(ID).agg(
-        *(F.expr(f"max(area) FILTER (WHERE column_name = '{name}') AS _{name}") for name in AREAS)
-    )
-    filled = {name: F.coalesce(name, f"_{name}") for name in AREAS}
-    return attach_features(rows, per_listing, ID).withColumns(filled).select(*rows.columns)
+def _with_gaps_filled(rows: DataFrame) -> DataFrame:
+    def filled(area: str) -> Column:
+        return F.coalesce(area, F.when(F.isnotnull(TYPE), F.expm1(f"estimated_{area}")))
+
+    estimates = (f"estimated_{area}" for area in AREAS)
+    return rows.withColumns({area: filled(area) for area in AREAS}).drop(*estimates)
+
+
+def _one_row_per_area(rows: DataFrame, *kept: str) -> DataFrame:
+    """Each typed listing twice: per ``column_name``, the ``known`` area and the log ``target``."""
+    each = ", ".join(f"'{area}', {area}, estimated_{area}" for area in AREAS)
+    both = f"stack({len(AREAS)}, {each}) AS (column_name, known, target)"
+    return drop_incomplete(rows, [TYPE]).selectExpr(*kept, TYPE, both)

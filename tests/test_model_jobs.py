@@ -7,6 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from avaluo.models.trees import Boosting
+from avaluo.operators.lookup import Lookup
+from avaluo.operators.terms import Vocabulary
 from avaluo.plans import (
     feature_ranking,
     imputation,
@@ -276,6 +279,19 @@ def test_term_selection_rates_the_whole_vocabulary(runs):
     assert result.kept.any() and result.kept.equals(result.splits > 20 * result.trees / 700)
 
 
+def test_a_useful_term_is_found_among_thousands(spark):
+    rows = spark.range(6000).selectExpr(
+        "id",
+        "concat('w', id % 3000, 'x', IF(id % 40 = 0, ' w3000x', '')) AS titulo",
+        "1D AS metros",
+        "IF(id % 40 = 0, 15D, 13D) + hash(id) % 100 / 500 AS logprecio",
+    )
+    counts = spark.range(3001).selectExpr("concat('w', id, 'x') AS term", "2L AS occurrences")
+    vocabulary = Vocabulary("titulo", "id", Lookup.of(counts, ["term"]))
+    ratings = titles.rate_terms(vocabulary, rows, Boosting(1, 1))[0].toPandas()
+    assert len(ratings) == 3001 and ratings.term[ratings.kept].tolist() == ["w3000x"]
+
+
 @pytest.mark.jobs([titles.vocabulary_sweep])
 def test_vocabulary_sweep(small):
     result = small.result(titles.vocabulary_sweep)
@@ -319,3 +335,18 @@ def test_log_tables_with_modelled_areas_stay_in_square_metres(odd):
     assert (covered[raw.metroscubiertos.isna() & raw.tipodepropiedad.eq("Casa")].median() > 30)
     train = result[(result.split == "train") & (result.metros > 0)]
     np.testing.assert_allclose(train.metros * np.expm1(train.logpreciomt2), train.precio)
+
+
+@pytest.mark.jobs([imputation.area_fill_correlations])
+def test_filled_areas_still_move_with_price(small):
+    result = small.result(imputation.area_fill_correlations)
+    train = small.listings("train").query("tipodepropiedad != 'Terreno'")
+    assert len(result) == 2 * train.tipodepropiedad.nunique()
+    complete = result[result.n_filled == 0]
+    np.testing.assert_array_equal(complete.r_before, complete.r_after)
+    houses = train[train.tipodepropiedad == "Casa"]
+    for row in result[result.tipodepropiedad == "Casa"].itertuples():
+        areas = houses[row.column_name]
+        assert (row.n_known, row.n_filled) == (areas.count(), areas.isna().sum())
+        assert row.r_before == pytest.approx(np.log1p(areas).corr(houses.precio), abs=1e-6)
+        assert row.r_after >= 0.95 * row.r_before

@@ -6,9 +6,10 @@ from operator import attrgetter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from avaluo.models import moments, tuning
+from avaluo.models import moments, trees, tuning
 from avaluo.models.adaptive import AdaptiveBoosting
 from avaluo.models.curves import MedianCurves
 from avaluo.models.ensembles import Isolated, Stacking, blend
@@ -20,7 +21,8 @@ from avaluo.operators.cleaning import log_transform
 from avaluo.operators.lookup import local_table
 from avaluo.operators.splits import with_fold
 from avaluo.operators.stages import Recipe, step
-from tests.support import rms, values
+from avaluo.plans.model_selection import FOREST_GRID
+from tests.support import physical_plan, rms, values
 
 FEATURES = ["signal", "noise", "constant"]
 
@@ -104,6 +106,40 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_input(rows):
     np.testing.assert_array_equal(*(predictions(learner.fit(r), rows) for r in (rows, shuffled)))
 
 
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    many = spark.range(2 * trees.SMALLEST_PARTITION_ROWS + 1)
+    many = many.selectExpr("id", "id % 97 AS x", "id % 97 + hash(id) % 50 AS y")
+    found = []
+    for cores in (1, 500):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = TreeLearner(Boosting(2, 3, row_share=0.5), ["x"], "y").fit(many)
+        found.append(predictions(model, many.where("id < 97")))
+    np.testing.assert_array_equal(*found)
+
+
+def test_the_leaves_of_a_forest_can_be_bounded(rows):
+    model = TreeLearner(Forest(2).within(ModelSize(forest_leaves=8)), FEATURES, "y").fit(rows)
+    assert 2 * 3 <= model.trees.totalNumNodes <= 2 * 15
+
+
+def test_boosting_can_stop_once_trees_no_longer_help(rows):
+    settings = Boosting(200, 4, rate=1.0, validation_share=0.3)
+    assert TreeLearner(settings, ["noise"], "y").fit(rows).trees.getNumTrees < 10
+
+
+def test_search_points_that_fit_the_same_forest_are_one(spark, caplog):
+    points = {point.within(ModelSize()) for point in tuning.grid(Forest(10), FOREST_GRID)}
+    assert len(points) == 24 and "depth 80 becomes 30" in caplog.text
+    for point in points:
+        fitted = point.estimator().getMaxDepth(), point.estimator().getMinInstancesPerNode()
+        assert (point.depth, point.smallest_leaf) == fitted
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(rows, caplog):
+    LinearSvr(["signal"], "y", max_steps=1).fit(rows)
+    assert "not converged after 1 steps" in caplog.text
+
+
 def test_importances_find_the_signal(spark, rows):
     model = TreeLearner(Forest(3, 5), FEATURES, "y", terms="terms").fit(rows)
     splits = split_importance(spark, model).toPandas().set_index("feature")
@@ -111,7 +147,7 @@ def test_importances_find_the_signal(spark, rows):
     assert splits.gain_share.idxmax() == "signal"
     assert impurity_importance(spark, model).first().feature == "signal"
     assert splits.loc["constant", ["splits", "gain_share", "cover"]].tolist() == [0, 0, 0]
-    assert important_features(model) == ["signal"]
+    assert important_features(impurity_importance(spark, model)) == ["signal"]
 
 
 def test_sizes_only_ever_shrink_a_model():
@@ -156,6 +192,8 @@ def test_each_group_gets_its_own_trees(spark):
     model = GroupedBoosting(Boosting(1, 2), ["x"], "y", ["kind"]).fit(train)
     assert predictions(model, later).tolist() == [2, 8, 0, 0, 0]
     assert model.transform(later.limit(0)).isEmpty()
+    plan = physical_plan(model.transform(later))
+    assert "Python" not in plan and plan.count("THEN UDF(") == 2
 
 
 def test_a_single_group_is_scored_as_spark_scores_it(rows):

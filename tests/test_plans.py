@@ -7,7 +7,7 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from avaluo.kernels import cells, keywords, products, search, walks
+from avaluo.kernels import cells, keywords, products, search
 from avaluo.plans import market, profiling, recipes, titles
 from avaluo.sources.tables import listings
 from avaluo.streaming.tables import latest
@@ -50,7 +50,7 @@ def test_versions_of_a_hot_key_are_cut_before_the_shuffle(spark):
 
 
 def test_kernels_load_where_the_package_is_not_installed(tmp_path):
-    shipped = [cells.Block, search.visit_home, search.split_cell, walks.TreeSums]
+    shipped = [cells.Block, search.visit_home, search.split_cell]
     shipped += [products.gram_entries, products.pairwise_comoments, keywords.contained_words]
     program = "import pickle, sys; sys.modules['avaluo'] = None; pickle.load(sys.stdin.buffer)"
     payload = cloudpickle.dumps(shipped)
