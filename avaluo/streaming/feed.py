@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from avaluo.operators.relational import drop_by_keys
 from avaluo.schema import FEED_EVENT
 from avaluo.sources.outputs import Outputs
-from avaluo.sources.storage import is_folder, write_once
+from avaluo.sources.storage import finished_folders, is_folder, version_of, write_once
 from avaluo.sources.tables import clear_non_finite, table_path
 
 BATCHES = 3
@@ -32,13 +33,17 @@ _starting = threading.Lock()
 def read_feed(data_dir: str, out: Outputs, batches: int = BATCHES) -> DataFrame:
     """The events of ``listing_feed``, the waiting ones in about that many batches or more.
 
-    A folder of deliveries is followed in place, so a later run picks up the files added since. A
-    single file is first cut, once, into deliveries that keep its order.
+    A folder of deliveries is followed in place, so a later run picks up the files added since. Of
+    a single file, the events that each new version adds are first cut into further deliveries.
     """
     spark, source = out.spark, table_path(data_dir, "listing_feed")
     stored = spark.read.schema(FEED_EVENT).parquet
     if not is_folder(spark, source):
-        source = write_once(spark, out.path("deliveries"), partial(_cut, stored(source), batches))
+        staged, events = out.path("deliveries"), stored(source)
+        if earlier := finished_folders(spark, staged).values():
+            events = drop_by_keys(events, stored(*earlier), "event_id")
+        write_once(spark, f"{staged}/{version_of(spark, source)}", partial(_cut, events, batches))
+        source = f"{staged}/*"
     files = min(math.ceil(len(stored(source).inputFiles()) / batches), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(FEED_EVENT).option("maxFilesPerTrigger", max(files, 1))
     return clear_non_finite(reader.parquet(source))

@@ -26,6 +26,7 @@ def stream_fill_listings(
 ) -> DataFrame:
     """Fill the gaps of arriving listings with the training modes, and append them to ``filled``."""
     out = Outputs(spark, out_dir)
+    out.depend_on(data_dir, "listings_train")
     fills = out.fitted_once("fills", recipes.fills(), training_listings(spark, data_dir))
     events = read_feed(data_dir, out, batches).select("event_id", ID, *CATEGORIES, *MEASURES)
     return append_to_table(fills.transform(events.dropDuplicates(["event_id"])), "filled", out)
@@ -39,6 +40,7 @@ def stream_price_alerts(
     The fences come from the training listings of the same type, and the feed never moves them.
     """
     out = Outputs(spark, out_dir)
+    out.depend_on(data_dir, "listings_train")
     train = recipes.with_price_per_total_area(training_listings(spark, data_dir))
     fences = out.fitted_once("fences", OutlierFilter(PRICE_PER_TOTAL_AREA, by=[TYPE]), train)
     judged = fences.judge(recipes.with_price_per_total_area(read_feed(data_dir, out, batches)))
@@ -78,4 +80,4 @@ def stream_monthly_prices(
     table = KeyedTable(empty, out.path("monthly"), keys, version=["n_events"])
     # Spark's state advances only if the batch is computed, even when its merge is a repeat.
     for_each_batch(monthly, lambda rows, number: table.merge(materialize(rows), number), out)
-    return table.read()
+    return table.read().select(*monthly.columns)

@@ -1,8 +1,8 @@
 """Streams in which a listing's latest version replaces its earlier ones.
 
 Each catches up with the feed and returns its table. Started again with the same ``out_dir`` it
-resumes from its checkpoint. Versions are compared, not their arrival, so repeats, late events and
-batch sizes make no difference to the result.
+resumes from its checkpoint, unless the training listings have changed. Versions are compared, not
+their arrival, so repeats, late events and batch sizes make no difference to the result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from avaluo.models.trees import ModelSize
 from avaluo.operators.encoders import LEVEL, label_totals
 from avaluo.operators.lookup import Lookup, local_table
-from avaluo.operators.relational import attach_features, drop_rows, union_all
+from avaluo.operators.relational import drop_rows, union_all
 from avaluo.plans import presets, recipes
 from avaluo.plans.tree_valuation import boosting_recipe
 from avaluo.schema import CATEGORIES, FEED_EVENT, ID, LISTING, PRICE
@@ -43,12 +43,13 @@ def stream_value_listings(
 
     The boosted model is fitted once, on the training listings, and reloaded from ``model``.
     """
-    out = Outputs(spark, out_dir)
-    model = out.fitted_once("model", boosting_recipe(size), training_listings(spark, data_dir))
+    out, train = Outputs(spark, out_dir), training_listings(spark, data_dir)
+    out.depend_on(data_dir, "listings_train", size=size)
+    model = out.fitted_once("model", boosting_recipe(size), train)
     events = read_feed(data_dir, out, batches).drop(PRICE)
     priced = model.transform(events).select(ID, *VERSION, "target")
     empty = local_table(spark, [], priced.schema)
-    valuations = KeyedTable(empty, out.path("valuations"), [ID], VERSION)
+    valuations = KeyedTable(empty, out.path("valuations"), [ID], VERSION, train.count())
     for_each_batch(priced, valuations.merge, out)
     return valuations.read().select(ID, "event_id", "target")
 
@@ -62,7 +63,8 @@ def upsert_listing_feed(
     whether a listing was ``kept``, ``updated`` or ``inserted``.
     """
     out, train = Outputs(spark, out_dir), training_listings(spark, data_dir)
-    table = KeyedTable(_as_first_version(train), out.path("listings"), [ID], VERSION)
+    out.depend_on(data_dir, "listings_train")
+    table = KeyedTable(_as_first_version(train), out.path("listings"), [ID], VERSION, train.count())
     quarantine = NumberedParts(spark, out.path("quarantine"))
 
     def merge(events: DataFrame, number: int) -> None:
@@ -71,11 +73,8 @@ def upsert_listing_feed(
 
     for_each_batch(read_feed(data_dir, out, batches), merge, out)
 
-    current = table.read()
-    kept = current.where("event_id IS NULL").withColumn("change", F.lit("kept"))
-    known = train.select(ID, F.lit("updated").alias("change"))
-    changed = attach_features(current.where("event_id IS NOT NULL"), known, ID)
-    merged = kept.unionByName(changed.fillna({"change": "inserted"}))
+    change = F.when(F.isnull("event_id"), "kept").when(F.col("is_initial"), "updated")
+    merged = table.read().withColumn("change", change.otherwise("inserted"))
     return merged.select(*LISTING.names, "event_id", "change")
 
 
@@ -99,13 +98,13 @@ def stream_target_encoding(
     """
     out, columns = Outputs(spark, out_dir), [ID, *CATEGORIES, PRICE, *VERSION]
     train = _as_first_version(training_listings(spark, data_dir)).select(*columns)
-    current = KeyedTable(train, out.path("listings"), [ID], VERSION)
+    out.depend_on(data_dir, "listings_train")
+    current = KeyedTable(train, out.path("listings"), [ID], VERSION, train.count())
     encoder = NumberedParts(spark, out.path("encoder"))
     encoder.write(0, lambda: _with_encoding(_price_totals(current.read(before=1))))
 
     def revised_encoder(events: DataFrame, number: int) -> DataFrame:
-        touched = events.select(ID).distinct()
-        old = materialize(current.read(before=number).join(touched, ID, "left_semi"))
+        old = materialize(current.lookup(events, before=number).select(*columns))
         new = latest(old.unionByName(events), [ID], VERSION)
         parts = [encoder.last(before=number), _price_totals(old, -1), _price_totals(new)]
         totals = union_all(parts).groupBy(*LEVEL).agg(

@@ -5,14 +5,18 @@ readers never see half of one.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from avaluo.sources.storage import finished_folders, write_once
+from avaluo.operators.lookup import local_table
+from avaluo.sources.storage import claim, finished_folders, materialize, names_in, write_once
 
 COMPACTION_INTERVAL = 16
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 4_096
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -28,12 +32,16 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
 class NumberedParts:
     """A folder of Parquet tables numbered by the batch that wrote them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+        self.spark, self.folder, self.partition_by = spark, folder, list(partition_by)
 
     def write(self, number: int, rows: Callable[[], DataFrame]) -> None:
         """Store ``rows()`` as that part, unless it is there already."""
-        write_once(self.spark, f"{self.folder}/{number:08}", lambda to: rows().write.parquet(to))
+
+        def store(folder: str) -> None:
+            rows().write.parquet(folder, partitionBy=self.partition_by or None)
+
+        write_once(self.spark, f"{self.folder}/{number:08}", store)
 
     def paths(self, before: float = math.inf) -> dict[int, str]:
         """The finished parts with a number below ``before``."""
@@ -49,42 +57,90 @@ class NumberedParts:
 class KeyedTable:
     """One current row per key: a snapshot, overridden by the changes merged in since.
 
-    A merge costs as much as its batch, not as the table. Every ``COMPACTION_INTERVAL`` merges the
-    changes are folded into a new snapshot; older folders are then free for a retention policy.
+    Keys are hashed into buckets. A merge reads only the keys and versions of the buckets that its
+    batch touches, and stores only the rows that win. Every ``COMPACTION_INTERVAL`` merges, the
+    buckets that changed get a new snapshot; their older folders are then free for a retention
+    policy. The column ``is_initial`` says whether a row's key was in the first snapshot.
     """
 
     def __init__(
-        self, initial: DataFrame, folder: str, keys: Sequence[str], version: Sequence[str]
+        self,
+        initial: DataFrame,
+        folder: str,
+        keys: Sequence[str],
+        version: Sequence[str],
+        expected_rows: int = 0,
     ):
-        """Open the table, storing ``initial`` as its first snapshot if it is new."""
-        self.spark, self.schema = initial.sparkSession, initial.schema
+        """Open the table. If it is new, store ``initial`` in buckets for ``expected_rows``."""
+        self.spark, self.columns = initial.sparkSession, initial.columns
         self.keys, self.version = list(keys), list(version)
-        self.snapshots = NumberedParts(self.spark, f"{folder}/snapshots")
-        self.changes = NumberedParts(self.spark, f"{folder}/changes")
-        self.snapshots.write(0, lambda: initial)
+        self.buckets = min(expected_rows // BUCKET_ROWS + 1, MAX_BUCKETS)
+        claim(self.spark, folder, buckets=self.buckets)
+        first = initial.withColumn("is_initial", F.lit(True))
+        self.schema = first.schema
+        self.snapshots = NumberedParts(self.spark, f"{folder}/snapshots", ["bucket"])
+        self.changes = NumberedParts(self.spark, f"{folder}/changes", ["bucket"])
+        self.snapshots.write(0, lambda: self._bucketed(first))
 
     def merge(self, rows: DataFrame, number: int) -> None:
         """Merge batch ``number``. Rows count only where they are newer than what is stored."""
-        self.changes.write(number, lambda: self._latest(rows.select(*self.schema.names)))
+        self.changes.write(number, lambda: self._bucketed(self._winners(rows, number)))
         if number % COMPACTION_INTERVAL == 0:
-            self.snapshots.write(number, lambda: self.read(before=number + 1))
+            changed = self._folders(number + 1)[1].keys()
+            self.snapshots.write(number, lambda: self._bucketed(self._read(number + 1, changed)))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those as they stood before the batch with that number.
 
-        The snapshot is only probed with the changed keys; few of those leave it unshuffled.
+        The snapshot is scanned once and probed with the changed keys; few leave it unshuffled.
         """
+        return self._read(before, range(self.buckets))
+
+    def lookup(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
+        """What ``read`` has for the keys of some rows, from their buckets alone."""
+        keys, touched = rows.select(*self.keys), {0}
+        if self.buckets > 1:
+            touched = {bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+        return self._read(before, touched).join(keys.distinct(), self.keys, "left_semi")
+
+    def _winners(self, rows: DataFrame, number: int) -> DataFrame:
+        offered = materialize(latest(rows.select(*self.columns), self.keys, self.version))
+        version = F.struct(*self.version)
+        held = self.lookup(offered, number).select(*self.keys, "is_initial", version.alias("_held"))
+        newer = F.isnull("_held") | (version > F.col("_held"))
+        return offered.join(held, self.keys, "left").where(newer).fillna({"is_initial": False})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        placed = rows.select(*self.schema.names, self._bucket().alias("bucket"))
+        return placed.hint("rebalance", "bucket") if self.buckets > 1 else placed
+
+    def _folders(self, before: float) -> tuple[dict[int, str], dict[int, list[str]]]:
+        """By bucket, the folder of its last snapshot and those of its changes since."""
+
+        def listed(parts: dict[int, str], after: int) -> list[tuple[int, str]]:
+            return [
+                (int(name.removeprefix("bucket=")), f"{path}/{name}")
+                for number, path in sorted(parts.items())
+                if number > after
+                for name in names_in(self.spark, path, "bucket=*")
+            ]
+
+        snapshots, changes = self.snapshots.paths(before), defaultdict(list)
+        for bucket, folder in listed(self.changes.paths(before), after=max(snapshots)):
+            changes[bucket].append(folder)
+        return dict(listed(snapshots, after=-1)), changes
+
+    def _read(self, before: float, buckets: Collection[int]) -> DataFrame:
+        snapshots, changes = self._folders(before)
         stored = self.spark.read.schema(self.schema).parquet
-        snapshots = self.snapshots.paths(before)
-        snapshot = stored(snapshots[max(snapshots)])
-        since = [path for n, path in self.changes.paths(before).items() if n > max(snapshots)]
+        bases = [snapshots[bucket] for bucket in buckets if bucket in snapshots]
+        snapshot = stored(*bases) if bases else local_table(self.spark, [], self.schema)
+        since = [folder for bucket in buckets for folder in changes.get(bucket, [])]
         if not since:
             return snapshot
-        changes = stored(*since)
-        changed = changes.select(*self.keys).distinct()
-        contested = snapshot.join(changed, self.keys, "left_semi").unionByName(changes)
-        untouched = snapshot.join(changed, self.keys, "left_anti")
-        return untouched.unionByName(self._latest(contested)).select(*self.schema.names)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, self.version)
+        changed = stored(*since)
+        untouched = snapshot.join(changed, self.keys, "left_anti").select(*self.schema.names)
+        return untouched.unionByName(latest(changed, self.keys, self.version))
