@@ -12,6 +12,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
 from avaluo.session import in_parallel
+from avaluo.sources.storage import materialize
 
 
 @dataclass(eq=False)
@@ -68,6 +69,13 @@ def training_step(function: Callable[..., DataFrame], **arguments) -> TrainingOn
     return TrainingOnly(Step(function, arguments))
 
 
+class StoreRows(Stage):
+    """Marks where fitting a recipe checkpoints its rows, for the learners that follow to share."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 @dataclass(eq=False)
 class FittedRecipe(Stage):
     """Fitted stages applied in order."""
@@ -106,6 +114,8 @@ class Recipe(Learner):
         for item in self.steps:
             if stages:
                 rows = _training_rows(stages[-1], rows)
+            if isinstance(item, StoreRows):
+                rows = materialize(rows)
             stages.append(item.fit(rows) if isinstance(item, Estimator) else item)
         return FittedRecipe(stages)
 

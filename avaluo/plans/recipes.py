@@ -26,7 +26,7 @@ from avaluo.operators.fences import OutlierFilter
 from avaluo.operators.imputers import MeanImputer, ModeImputer, NullShareImputer, UsuallyStated
 from avaluo.operators.relational import keep_rows, select_features
 from avaluo.operators.scaling import SkewedLogger
-from avaluo.operators.stages import Recipe, SideBySide, step, training_step
+from avaluo.operators.stages import Recipe, SideBySide, StoreRows, step, training_step
 from avaluo.schema import (
     ADDRESS,
     AGE,
@@ -245,6 +245,7 @@ def linearized() -> Recipe:
     """Inputs for linear models: long tails logged, gaps at the mean and categories as terms."""
     return unit_priced().then(
         training_step(with_log_labels),
+        StoreRows(),
         SkewedLogger(LINEAR_FEATURES),
         MeanImputer(LINEAR_FEATURES),
         step(with_category_terms),
