@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avaluo.operators import profiles
+from avaluo.operators.drift import category_drift, number_drift
 from avaluo.operators.encoders import value_counts
 from avaluo.operators.quantiles import sketch_columns
 from avaluo.operators.relational import stack, union_all
@@ -11,7 +12,10 @@ from avaluo.schema import (
     ADDRESS,
     CATEGORIES,
     CITY,
+    COORDINATES,
     COVERED_AREA,
+    DATE,
+    FLAGS,
     MEASURES,
     NUMERIC,
     PRICE,
@@ -86,3 +90,15 @@ def approx_distinct_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different cities, zones, addresses and titles each state has."""
     both = union_all(listings(spark, data_dir))
     return profiles.approximate_distinct_counts(both, [CITY, ZONE, ADDRESS, TITLE], by=[STATE])
+
+
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per column how far the scoring listings differ from those that models learn from."""
+    seconds = F.expr(f"CAST({DATE} - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6))")
+    train, test = (rows.withColumn(DATE, seconds) for rows in listings(spark, data_dir))
+    kinds = {
+        "category": category_drift(train, test, [*CATEGORIES, ZONE, *FLAGS]),
+        "number": number_drift(train, test, [*MEASURES, *COORDINATES, DATE]),
+    }
+    figures = ["n_train", "n_test", "n_unseen", "distance"]
+    return stack(kinds, "kind").select("column_name", "kind", *figures)

@@ -1,7 +1,7 @@
 """The results of the jobs in ``profiling``, stated in DuckDB SQL."""
 
 from avaluo.plans.listings_sql import LISTINGS, NUMBERS, each
-from avaluo.schema import CATEGORIES, LISTING, MEASURES
+from avaluo.schema import CATEGORIES, COORDINATES, FLAGS, LISTING, MEASURES, ZONE
 
 _COUNT_GAPS = """
     SELECT split, '{0}' AS column_name, count(*) AS n_rows, count(*) - count({0}) AS n_null
@@ -78,3 +78,29 @@ SELECT tipodepropiedad, count(*) AS n_rows,
        count(*) FILTER (metrostotales > metroscubiertos) AS n_greater,
        count(*) FILTER (metrostotales + metroscubiertos IS NULL) AS n_missing
 FROM listings WHERE tipodepropiedad IS NOT NULL GROUP BY ALL"""
+
+_AS_CATEGORY = "SELECT split, '{0}', 'category', {0}::VARCHAR, NULL FROM listings"
+_AS_NUMBER = "SELECT split, '{0}', 'number', NULL, {0} FROM listings"
+
+SCORING_DRIFT = f"""{LISTINGS},
+cells(split, column_name, kind, label, x) AS (
+    {each(_AS_CATEGORY, (*CATEGORIES, ZONE, *FLAGS), " UNION ALL ")}
+    UNION ALL {each(_AS_NUMBER, (*MEASURES, *COORDINATES), " UNION ALL ")}
+    UNION ALL SELECT split, 'fecha', 'number', NULL, epoch_us(fecha) FROM listings
+), counts AS (
+    SELECT column_name, kind, x,
+           count(coalesce(label, x::VARCHAR)) FILTER (split = 'train') AS a,
+           count(coalesce(label, x::VARCHAR)) FILTER (split = 'test') AS b
+    FROM cells GROUP BY column_name, kind, label, x
+), shares AS (
+    SELECT *, sum(a) OVER whole AS n_a, sum(b) OVER whole AS n_b,
+           abs(sum(a) OVER rising / n_a - sum(b) OVER rising / n_b) AS gap,
+           x BETWEEN min(if(a > 0, x, NULL)) OVER whole AND max(if(a > 0, x, NULL)) OVER whole AS seen
+    FROM counts
+    WINDOW whole AS (PARTITION BY column_name), rising AS (PARTITION BY column_name ORDER BY x)
+)
+SELECT column_name, kind, n_a::BIGINT AS n_train, n_b::BIGINT AS n_test,
+       sum(if(a > 0 OR seen, 0, b))::BIGINT AS n_unseen,
+       CASE WHEN n_a * n_b = 0 THEN NULL WHEN kind = 'number' THEN max(gap)
+            ELSE sum(abs(a / n_a - b / n_b)) / 2 END AS distance
+FROM shares GROUP BY column_name, kind, n_a, n_b"""
