@@ -19,6 +19,13 @@ _DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 NOT_A_NUMBER = "NaN"
 
 
+def split_file(content: ColumnOrName) -> Column:
+    """The records of a whole file, without blank lines. One with broken quoting ends with its line."""
+    field = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+    record = rf"(?:{field},)*+{field}(?![^\r\n])|[^\r\n]++"
+    return F.regexp_extract_all(content, F.lit(rf"(?![\r\n\uFEFF]|\z)(?:{record})"), 0)
+
+
 def split_record(record: ColumnOrName) -> Column:
     """The record's fields with quotes resolved, or null if its quoting is broken.
 

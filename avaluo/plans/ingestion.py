@@ -1,14 +1,19 @@
 """Jobs that move listings from and to CSV exports."""
 
+from collections.abc import Sequence
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avaluo.operators.relational import spread, stack
-from avaluo.schema import LISTING, UNPRICED_LISTING
+from avaluo.operators.lookup import local_table
+from avaluo.operators.relational import spread, stack, unstack
+from avaluo.schema import ID, LISTING, PRICE, STOP_WORD, UNPRICED_LISTING
 from avaluo.sources import tables
 from avaluo.sources.csv_files import read_typed_csv, write_csv
-from avaluo.sources.csv_records import infer_types, is_priced_file, parse_listings
+from avaluo.sources.csv_records import infer_types, is_priced_file, parse_listings, read_records
 from avaluo.sources.outputs import Outputs
+from avaluo.sources.storage import exists
 
 
 def ingest_listings_csv(
@@ -16,9 +21,9 @@ def ingest_listings_csv(
 ) -> DataFrame:
     """Load exported CSV records into typed tables, setting the bad ones aside.
 
-    Writes the training and scoring tables, so that ``out_dir`` can serve other jobs as their data
-    folder, and ``quarantine`` with the text and status of each bad record. Returns every record's
-    status with its typed values.
+    Writes the training and scoring tables, and ``quarantine`` with the text and status of each bad
+    record. Returns every record's status with its typed values. Repeated ids stay; for tables to
+    fit models on, use ``import_listing_exports``.
     """
     out = Outputs(spark, out_dir)
     is_ok = F.col("status") == "ok"
@@ -32,6 +37,61 @@ def ingest_listings_csv(
     return records.drop("csv_text")
 
 
+def exported_records(
+    spark: SparkSession, folder: str, files: str | Sequence[str] | None
+) -> DataFrame:
+    """The records of the CSV ``files``, or without any those of the folder's ``listing_csv``."""
+    return spread(read_records(spark, files) if files else tables.csv_records(spark, folder))
+
+
+def accept_listings(records: DataFrame, out: Outputs) -> DataFrame:
+    """One listing per ``split`` and id: the last acceptable of its ``n_records`` CSV records.
+
+    Records that do not parse, and training records without a positive price, go to ``quarantine``
+    with their ``reason``. The ids that came more than once are reported with the record kept.
+    """
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col(PRICE) <= 0, "bad_price")
+    rejected = F.isnotnull("reason")
+    judged = parse_listings(records).withColumn("reason", reason).drop("status")
+    judged = out.table("records", judged.withColumn("csv_text", F.when(rejected, F.col("csv_text"))))
+    out.table("quarantine", judged.where(rejected).drop(*LISTING.names))
+
+    values = [name for name in LISTING.names if name != ID]
+    split = F.when(is_priced_file(), "train").otherwise("test").alias("split")
+    last = judged.where(~rejected).groupBy(split, ID).agg(
+        F.max("record_id").alias("record_id"),
+        F.count("*").alias("n_records"),
+        F.max_by(F.struct(*values), "record_id").alias("listing"),
+    )
+    accepted = out.table("accepted", last.select("*", "listing.*").drop("listing"))
+    out.report("repeated_ids", accepted.where("n_records > 1").drop(*values))
+    return accepted
+
+
+def import_listing_exports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: str | Sequence[str] | None = None,
+) -> DataFrame:
+    """Turn CSV exports into a data folder for the modelling jobs, with one row per listing.
+
+    ``files`` are paths or patterns of whole CSV files with the columns in the order of the listing
+    tables; those whose name starts with ``train`` end in a price. Without them the records come
+    from ``listing_csv``. The stop words are those of ``data_dir``, or else Spark's Spanish ones.
+    """
+    out = Outputs(spark, out_dir)
+    accepted = accept_listings(exported_records(spark, data_dir, files), out)
+    out.table("listings_train.parquet", unstack(accepted, "train").select(*LISTING.names))
+    out.table("listings_test.parquet", unstack(accepted, "test").select(*UNPRICED_LISTING.names))
+    if exists(spark, tables.table_path(data_dir, "stop_words")):
+        stops = tables.stop_words(spark, data_dir)
+    else:
+        stops = local_table(spark, zip(StopWordsRemover.loadDefaultStopWords("spanish")), STOP_WORD)
+    out.table("stop_words.parquet", stops.distinct())
+    return accepted
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each exported CSV file, for exports that come without a schema."""
     return infer_types(spread(tables.csv_records(spark, data_dir)))

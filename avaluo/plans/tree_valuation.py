@@ -3,10 +3,11 @@
 Each ``value_with`` job fits its recipe twice: without a held-out share of the training listings, to
 price those (``split`` is ``holdout``), and on all of them, to price the scoring ones (``test``).
 It writes ``prices``, the test ``predictions`` as CSV, the final ``model`` and the holdout scores.
+Where a job takes ``settings``, as a search returns them, they override its preset and its size.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,15 +66,17 @@ def validate_and_price(
     return Valuation(prices.drop(PRICE), model)
 
 
-def boosting_recipe(size: ModelSize) -> Recipe:
+def boosting_recipe(size: ModelSize, settings: Mapping | None = None) -> Recipe:
     """Boosted trees on the rebased table, with categories replaced by their mean price."""
-    trees = TreeLearner(presets.TUNED_BOOSTING.within(size), recipes.REBASED_FEATURES, PRICE)
+    chosen = replace(presets.TUNED_BOOSTING.within(size), **(settings or {}))
+    trees = TreeLearner(chosen, recipes.REBASED_FEATURES, PRICE)
     return recipes.rebased().then(recipes.price_encoder(), trees)
 
 
-def forest_recipe(size: ModelSize) -> Recipe:
+def forest_recipe(size: ModelSize, settings: Mapping | None = None) -> Recipe:
     """A forest on the standard table, with categories replaced by their mean price."""
-    trees = TreeLearner(presets.TUNED_FOREST.within(size), recipes.STANDARD_FEATURES, PRICE)
+    chosen = replace(presets.TUNED_FOREST.within(size), **(settings or {}))
+    trees = TreeLearner(chosen, recipes.STANDARD_FEATURES, PRICE)
     return recipes.standard().then(recipes.price_encoder(), trees)
 
 
@@ -89,34 +92,46 @@ def price_files(
     test_path: str,
     out_dir: str | None = None,
     size: ModelSize = presets.QUICK,
+    settings: Mapping | None = None,
 ) -> Valuation:
     """The boosted valuation for a training and a scoring table, each in Parquet or CSV."""
     train = read_csv_or_parquet(spark, train_path, LISTING)
     test = read_csv_or_parquet(spark, test_path, UNPRICED_LISTING)
-    return validate_and_price(boosting_recipe(size), train, test, Outputs(spark, out_dir))
+    recipe = boosting_recipe(size, settings)
+    out = Outputs(spark, out_dir, settings=recipe.steps[-1].settings)
+    return validate_and_price(recipe, train, test, out)
 
 
 def value_with_boosting(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: ModelSize = presets.QUICK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: ModelSize = presets.QUICK,
+    settings: Mapping | None = None,
 ) -> DataFrame:
     """Price listings with boosted trees on the rebased table."""
     paths = table_path(data_dir, "listings_train"), table_path(data_dir, "listings_test")
-    return price_files(spark, *paths, out_dir, size).prices
+    return price_files(spark, *paths, out_dir, size, settings).prices
 
 
 def value_with_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: ModelSize = presets.QUICK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: ModelSize = presets.QUICK,
+    settings: Mapping | None = None,
 ) -> DataFrame:
     """Price listings with a tuned random forest on the standard table."""
-    out, (train, test) = Outputs(spark, out_dir), listings(spark, data_dir)
-    return validate_and_price(forest_recipe(size), train, test, out, presets.QUARTER).prices
+    recipe = forest_recipe(size, settings)
+    out = Outputs(spark, out_dir, settings=recipe.steps[-1].settings)
+    return validate_and_price(recipe, *listings(spark, data_dir), out, presets.QUARTER).prices
 
 
 def value_with_blend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: ModelSize = presets.QUICK
 ) -> DataFrame:
     """Price listings by a weighted and by an equal blend of a forest and boosted trees."""
-    out = Outputs(spark, out_dir)
+    out = Outputs(spark, out_dir, model_size=size)
     recipe = _forest_and_boosting(recipes.rebased(), recipes.REBASED_FEATURES, size).then(
         step(blend, weights=presets.BLEND_WEIGHTS),
         step(blend, weights=presets.EQUAL_WEIGHTS, output="target_equal"),
@@ -131,7 +146,7 @@ def value_with_compact_blend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: ModelSize = presets.QUICK
 ) -> DataFrame:
     """Price listings from the reduced feature set by averaging a forest and boosted trees."""
-    out = Outputs(spark, out_dir)
+    out = Outputs(spark, out_dir, model_size=size)
     recipe = _forest_and_boosting(recipes.compact(), recipes.COMPACT_FEATURES, size).then(
         step(blend, weights=presets.EQUAL_WEIGHTS)
     )
@@ -147,7 +162,7 @@ def value_with_stacking(
     """Price listings with boosted trees that learn how to combine a forest and a boosted model."""
     bases = {"forest": forest_recipe(size), "boosting": boosting_recipe(size)}
     stacking = Stacking(bases, TreeLearner(presets.TUNED_BOOSTING.within(size), list(bases), PRICE))
-    out, (train, test) = Outputs(spark, out_dir), listings(spark, data_dir)
+    out, (train, test) = Outputs(spark, out_dir, model_size=size), listings(spark, data_dir)
     return validate_and_price(stacking, train, test, out, columns=(*bases, "target")).prices
 
 
@@ -158,7 +173,7 @@ def decision_tree_baseline(
 
     Returns the price of every training listing, and reports the error on both parts.
     """
-    out = Outputs(spark, out_dir)
+    out = Outputs(spark, out_dir, model_size=size)
     fit_rows, held_out = holdout_split(training_listings(spark, data_dir), ID, presets.QUARTER)
     features = [*MEASURES, *FLAGS, "anio_mes"]
     recipe = Recipe(

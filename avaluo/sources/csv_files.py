@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from avaluo.sources.tables import clear_non_finite, read_table
 
 # Quotes are escaped by doubling them, and white space belongs to the field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With a null marker that no text equals, only a bare empty field is null and "" is empty text.
+_READING = {**_DIALECT, "multiLine": True, "nullValue": "\uffff"}
 
 
 def read_typed_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -19,10 +21,12 @@ def read_typed_csv(spark: SparkSession, path: str, declared: StructType) -> Data
     ``csv_records`` for a load that sets bad records aside. Records may span lines, so each file
     is read by one task: export large tables as many files.
     """
-    texts = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, **_DIALECT)
+    texts = spark.read.csv(path, header=True, enforceSchema=False, **_READING)
     typed = []
     for field in declared:
         text = F.col(field.name)
+        if not isinstance(field.dataType, StringType):
+            text = F.nullif(text, F.lit(""))
         if isinstance(field.dataType, IntegralType):
             text = F.regexp_replace(text, r"\.0+\z", "")
         typed.append(text.cast(field.dataType).alias(field.name))

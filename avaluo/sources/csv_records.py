@@ -1,8 +1,8 @@
 """Validating and typing exported CSV records that are held one per row as ``csv_text``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -17,7 +17,9 @@ from pyspark.sql.types import (
 from avaluo.functions import csv_fields
 from avaluo.functions.columns import column
 from avaluo.operators.lookup import Lookup
+from avaluo.operators.relational import with_rank
 from avaluo.schema import DATE, FLAGS, ID, LISTING, PRICE, UNPRICED_LISTING
+from avaluo.sources.storage import materialize
 
 _PARSERS = {
     StringType: column,
@@ -28,6 +30,22 @@ _PARSERS = {
 }
 
 
+def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Whole CSV files as records, whose ``record_id`` rises with the path and within a file.
+
+    Records may span lines, so a file is held by one task: export large tables as many files.
+    """
+    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    ranks = Lookup.of(with_rank(files.select("path"), ["path"]), ["path"])
+    texts = F.posexplode(csv_fields.split_file(F.col("content").cast("string")))
+    records = ranks.join(files).select("path", "rank", texts.alias("place", "csv_text"))
+    return records.selectExpr(
+        "shiftleft(rank, 32) + place AS record_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "csv_text",
+    )
+
+
 def is_priced_file() -> Column:
     """Whether the record comes from an export of training listings, which end in a price."""
     return F.col("file_name").startswith("train")
@@ -89,7 +107,7 @@ def infer_types(records: DataFrame) -> DataFrame:
         F.min("record_id").alias("header_id"),
         F.array_size(csv_fields.split_record(F.min_by("csv_text", "record_id"))).alias("width"),
     )
-    headers = Lookup.of(first, ["file_name"])
+    headers = Lookup.of(materialize(first), ["file_name"])
     fields = (
         headers.join(records)
         .withColumn("fields", csv_fields.split_record("csv_text"))

@@ -102,6 +102,13 @@ def test_command_line_runs_the_default_job(spark, tiny_dir, tmp_path, capsys, mo
     assert "Casa" in set(pd.read_parquet(tmp_path / "result").tipodepropiedad)
 
 
+def test_command_line_sets_a_model_size(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    result, size = str(tmp_path / "result"), 'size={"boosted_trees": 2, "boosted_depth": 2}'
+    cli.main(["boosting_learning_curve", "--data", tiny_dir, "--set", size, "--result", result])
+    assert len(pd.read_parquet(result)) == 2
+
+
 def test_command_line_passes_further_arguments(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     result = str(tmp_path / "result")
@@ -116,6 +123,7 @@ def test_command_line_passes_further_arguments(spark, tiny_dir, tmp_path, monkey
         (["null_profile", "--out", "report"], "store it with --result"),
         (["null_profile", "--set", "bins=4"], "has no argument bins"),
         (["price_histogram", "--set", "bins"], "is not NAME=JSON"),
+        (["boosting_learning_curve", "--set", 'size={"trees": 2}'], "any of boosted_trees"),
     ],
 )
 def test_command_line_explains_mistakes(tiny_dir, capsys, arguments, complaint):

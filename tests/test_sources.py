@@ -13,7 +13,7 @@ from avaluo import schema
 from avaluo.operators.lookup import local_table
 from avaluo.operators.stages import step
 from avaluo.plans import ingestion
-from avaluo.plans.listings_sql import LISTINGS, each
+from avaluo.plans.listings_sql import LISTINGS
 from avaluo.sources import storage
 from avaluo.sources.csv_files import read_csv_or_parquet, read_inferred_csv, read_typed_csv
 from avaluo.sources.csv_records import infer_types, parse_listings
@@ -93,9 +93,7 @@ def test_inferred_csv_with_and_without_a_header(spark, tmp_path):
 
 @pytest.mark.jobs([ingestion.export_listings_csv])
 def test_exported_listings_read_back_unchanged(runs):
-    texts = [field.name for field in schema.LISTING if field.dataType.typeName() == "string"]
-    blank_is_null = each("nullif({0}, '') AS {0}", texts)
-    expected = runs.sql(f"{LISTINGS} SELECT * REPLACE ({blank_is_null}) FROM listings")
+    expected = runs.sql(f"{LISTINGS} FROM listings")
     assert_same_table(runs.arrow(ingestion.export_listings_csv), expected.to_arrow_table(), 0)
 
 
