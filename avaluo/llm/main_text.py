@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from avaluo.llm.arrays import offsets
 from avaluo.llm.batches import text_of, with_results
-from avaluo.llm.page_lines import CONTAINERS, Element, Page
+from avaluo.llm.page_lines import CONTAINERS, Element, Line, Page
 
 # What a dense line's vote is worth: inside an <article>, before the headline, and for each change
 # of container between the headline and the line.
@@ -52,19 +52,26 @@ def _inside(page: Page, elements: Iterable[Element]) -> np.ndarray:
 def _furniture(page: Page, prose: np.ndarray) -> list[Element]:
     """The declared furniture, except for wrappers around the article that merely sound like it."""
     characters = offsets(prose)
-    headlines = offsets([page.blocks[line.block].tag == "h1" for line in page.lines])
+    tops = [page.blocks[line.block].tag == "h1" for line in page.lines]
+    headlines = offsets(tops)
+    titles = offsets([top and _is_title(page, line) for top, line in zip(tops, page.lines)])
     main = next((block for block in page.blocks if block.tag == "main"), None)
     around_main = set(_lineage(page, main)) if main else set()
 
     def is_wrapper(block: Element) -> bool:
         most = 2 * (characters[block.end] - characters[block.start]) > characters[-1]
-        headed = headlines[block.end] > headlines[block.start] and not _is_header(block)
+        counted = headlines if most else titles
+        headed = counted[block.end] > counted[block.start] and not _is_header(block)
         whole = block.end - block.start == len(page.lines) and block.tag in ("div", "form")
-        return block in around_main or most and (headed or whole)
+        return block in around_main or headed or whole
 
     return [block for block in page.blocks if block.furniture and not is_wrapper(block)]
 
 
+def _is_title(page: Page, line: Line) -> bool:
+    return 2 * len(line.text) >= len(page.title) and line.text in page.title
+
+
 def _is_header(block: Element) -> bool:
     return block.tag == "header" or "header" in block.name
 
@@ -90,8 +97,7 @@ def _headline(page: Page, allowed: np.ndarray, in_article: np.ndarray) -> int |
     ranked = []
     for place in np.flatnonzero(allowed).tolist():
         line = page.lines[place]
-        titled = 2 * len(line.text) >= len(page.title) and line.text in page.title
-        top = page.blocks[line.block].tag == "h1"
+        titled, top = _is_title(page, line), page.blocks[line.block].tag == "h1"
         if top or titled and not line.linked:
             ranked.append((in_article[place], titled, top, -place))
     return -max(ranked)[-1] if ranked else None
@@ -150,8 +156,9 @@ def extract_main_text(html: str, sigma: float = 1.0) -> str:
     winner = max(votes, key=votes.get)
 
     kept = ~furniture & ((prose >= linked) | in_dense_part & (tags < LINK_BAR_TAGS))
-    if headline is not None and (in_article[headline] or not furniture[headline]):
-        kept[headline] = True
+    if headline is not None:
+        own = in_article[headline] or _is_title(page, page.lines[headline])
+        kept[headline] = own or not furniture[headline]
     if page.blocks[winner].tag == "body":
         dense &= holders == winner
     region = _region(page, page.blocks[winner], dense, headline)

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Elements that hold a part of the page, and all those that start a new line.
-CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
+CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
+)
 BLOCKS = CONTAINERS | frozenset(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4
     h5 h6 hr li menu ol p pre summary table tbody tfoot th thead tr ul""".split()

@@ -21,6 +21,8 @@ LAYOUTS = {
     "named": f"""<div class="cookieBanner">{NOTICE}</div><div class="page has-sidebar">
         <div class="post"><h1>{TITLE}</h1><div class="ad-slot">{LEGAL}</div>BODY</div>
         <div class="sidebar">{LINKS}</div></div>""",
+    "misleading names": f"""<div class="post has-comments"><div class="post-header">
+        <h1>{TITLE}</h1></div>BODY</div><div class="comments">{COMMENTS}</div>""",
     "anonymous": f"""<div>{NOTICE}</div><div>{LINKS}</div><div><div><h1>{TITLE}</h1>BODY</div>
         <div>{COMMENTS}</div><div>{LINKS}<p>{LEGAL}</p></div></div><div>{LEGAL}</div>""",
     "headline apart": f"""<div>{LINKS}</div><div class="a"><h2>{TITLE}</h2>
@@ -75,6 +77,7 @@ def test_smoothing_and_clustering():
 def test_odd_rows(odd_docs):
     pages = odd_docs.withColumn("html", odd_docs["text"])
     found = in_order(with_main_text(pages))
-    assert [row["text"] for row in found] == [" ".join((text or "").split()) for _, text in ODD_ROWS]
+    expected = [" ".join((text or "").split()) for _, text in ODD_ROWS]
+    assert [row["text"] for row in found] == expected
     assert {row[name] for row in found for name in CLASHING} == {"kept"}
     assert with_main_text(pages.limit(0)).collect() == []
