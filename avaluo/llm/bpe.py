@@ -168,10 +168,9 @@ def with_token_ids(
     def encode_once(chunks: pa.Array) -> list[list[bytes]]:
         return [_codec(tokenizer).encode(chunks.to_pylist())]
 
-    table = with_results(shared_chunks(rows, text, reuse), F.col("chunk"), encode_once, "ids binary")
-    shared = rows.sparkSession.sparkContext.broadcast(
-        dict(zip(*table.toArrow().to_pydict().values()))
-    )
+    repeated = shared_chunks(rows, text, reuse)
+    table = with_results(repeated, F.col("chunk"), encode_once, "ids binary").toArrow().to_pydict()
+    shared = rows.sparkSession.sparkContext.broadcast(dict(zip(table["chunk"], table["ids"])))
 
     def encode_pieces(pieces: list[bytes]) -> list[bytes]:
         known = shared.value

@@ -27,7 +27,7 @@ def _scan_groups(
     scan: Callable[[Iterator[dict]], Iterable[dict]],
     columns: str,
 ) -> DataFrame:
-    """The ``keys`` and ``columns`` of what ``scan`` makes of each group's rows, streamed in order."""
+    """The ``keys``, and the ``columns`` that ``scan`` makes of each group's sorted rows."""
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 

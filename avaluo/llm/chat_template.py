@@ -41,7 +41,9 @@ class ChatTemplate:
         controls = [*itertools.chain.from_iterable(markers.values()), *other_role]
         ambiguous = any(a.startswith(b) for a, b in itertools.permutations(controls, 2))
         if ambiguous or any(len(control) < 2 or "\\" in control for control in controls):
-            raise ValueError("control strings must be prefix-free, two long and free of backslashes")
+            raise ValueError(
+                "control strings must be prefix-free, of two or more characters, and no backslash"
+            )
         self.markers, self.other_role = dict(markers), tuple(other_role)
         self._roles = {tuple(pair): role for role, pair in markers.items()}
         self._control = re.compile("|".join(map(re.escape, controls)))

@@ -122,7 +122,7 @@ def _cover(spans: list[tuple[int, int]], start: int, end: int) -> None:
 
 
 def _finders(items: DataFrame, limits: Limits) -> Iterator[WindowFinder]:
-    distinct = items.select(text_of("item_id").alias("id"), text_of("text").alias("text")).distinct()
+    distinct = items.select(text_of("item_id"), text_of("text")).toDF("id", "text").distinct()
     total = distinct.agg(F.sum(F.octet_length("id") + F.octet_length("text"))).first()[0]
     shards = math.ceil((total or 1) / limits.shard_bytes)
     for shard in range(shards):

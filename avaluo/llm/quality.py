@@ -129,7 +129,8 @@ def _mixed_round(
             ftrl.update(state, *vector, label)
         return pa.table({"shard": shard["shard"][:1], "state": [state.tobytes()]})
 
-    ends = sorted(shards.groupBy("shard").applyInArrow(learn, "shard bigint, state binary").collect())
+    learned = shards.groupBy("shard").applyInArrow(learn, "shard bigint, state binary")
+    ends = sorted(learned.collect())
     return sum(np.frombuffer(end.state, start.dtype) for end in ends).reshape(2, -1) / len(ends)
 
 

@@ -33,7 +33,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
     a shingle is one shingle, and a text of none gives 0.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, itertools.repeat(SEED)), "<u8")
     counts = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "little", signed=True)

@@ -143,7 +143,8 @@ def _index(examples: DataFrame, space: TermSpace, neighbours: int) -> Examples:
     )
     vectors = table["vector"].combine_chunks()
     weights, terms = (field.to_numpy() for field in vectors.flatten().flatten())
-    index = BlockMaxIndex(pc.list_parent_indices(vectors).to_numpy(), terms, weights, len(space.idf))
+    rows = pc.list_parent_indices(vectors).to_numpy()
+    index = BlockMaxIndex(rows, terms, weights, len(space.idf))
     keys, labels = table["key"].combine_chunks(), table["label"].to_numpy()
     return Examples(space, index, keys, labels, neighbours)
 

@@ -1,12 +1,21 @@
 import itertools
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from avaluo.llm.arrays import in_word, rolling_hashes, tokenize
 from avaluo.llm.batches import slices, text_of, with_results
+from avaluo.llm.bpe import Codec
+from avaluo.llm.decontamination import WindowFinder
+from avaluo.llm.languages import LanguageModel
+from avaluo.llm.main_text import extract_main_text
+from avaluo.llm.quality import QualityModel
+from avaluo.llm.toxicity import ToxicityModel
 from tests.llm.corpus import documents
 from tests.support import physical_plan
 
@@ -51,3 +60,10 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     rows = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
     echoed = with_results(rows, text_of("text"), lambda texts: [texts.to_pylist()], "seen string")
     assert echoed.first().seen == "a\ufffdb"
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = [Codec, WindowFinder, LanguageModel, QualityModel, ToxicityModel, extract_main_text]
+    program = "import pickle, sys; sys.modules['avaluo'] = None; pickle.load(sys.stdin.buffer)"
+    payload = cloudpickle.dumps(shipped)
+    subprocess.run([sys.executable, "-c", program], input=payload, cwd=tmp_path, check=True)

@@ -80,4 +80,5 @@ def test_stored_byte_level_ids_decode_to_the_text(spark):
     path, texts = str(tokenizer_file("byte_bpe_50k.json")), ["".join(PIECES), prose(1, 900), ""]
     stored = with_token_ids(documents(spark, texts), path).select("doc_id", "token_ids")
     stored = stored.union(local_table(spark, [(3, None)], stored.schema))
-    assert [row["decoded"] for row in in_order(with_decoded(stored, path), "doc_id")] == [*texts, ""]
+    found = in_order(with_decoded(stored, path), "doc_id")
+    assert [row["decoded"] for row in found] == [*texts, ""]

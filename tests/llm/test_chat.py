@@ -12,8 +12,9 @@ from avaluo.operators.lookup import local_table
 
 CONTROLS = [*(control for pair in MARKERS.values() for control in pair), *OTHER_ROLE]
 TURNS = "conv_id bigint, turn bigint, role string, text string"
+PIECES = [*CONTROLS, *"<[\\x\n", "/s>", "INST]"]
 
-hostile = st.lists(st.sampled_from([*CONTROLS, *"<[\\x\n", "/s>", "INST]"]), max_size=6).map("".join)
+hostile = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
 
 
 @settings(deadline=None, max_examples=300)
