@@ -20,7 +20,7 @@ NOT_A_NUMBER = "NaN"
 
 
 def split_file(content: ColumnOrName) -> Column:
-    """The records of a whole file, without blank lines. One with broken quoting ends with its line."""
+    """The records of a file, without blank lines. One with broken quoting ends with its line."""
     field = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
     record = rf"(?:{field},)*+{field}(?![^\r\n])|[^\r\n]++"
     return F.regexp_extract_all(content, F.lit(rf"(?![\r\n\uFEFF]|\z)(?:{record})"), 0)

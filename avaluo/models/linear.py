@@ -193,7 +193,7 @@ class LinearSvr(Learner):
                 break
             previous = objective
         else:
-            log.warning("support vector regression has not converged after %d steps", self.max_steps)
+            log.warning("the absolute-error fit has not converged after %d steps", self.max_steps)
         return LinearModel(space, coefficients.tolist(), intercept, self.output)
 
     def objective(self, model: LinearModel, rows: DataFrame) -> float:

@@ -56,15 +56,16 @@ def number_drift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> D
     partition and added to the totals of those before it, so no column has to fit in one task.
     """
     ordered = _value_counts(train, test, columns, "double").orderBy("column_name", "value")
-    counts, part = materialize(ordered.withColumn("part", F.spark_partition_id())), "part"
+    counts = materialize(ordered.withColumn("part", F.spark_partition_id()))
     whole = Window.partitionBy("column_name")
-    within = Window.partitionBy("column_name", part).orderBy("value")
+    within = Window.partitionBy("column_name", "part").orderBy("value")
     totals, running = [], {}
     for side in _SIDES:
-        totals.append(F.sum(side).over(whole).alias(f"n_{side}"))
-        totals.append((F.sum(side).over(whole.orderBy(part)) - F.col(side)).alias(f"{side}_before"))
+        before = F.sum(side).over(whole.orderBy("part")) - F.col(side)
+        totals += F.sum(side).over(whole).alias(f"n_{side}"), before.alias(f"{side}_before")
         running[f"{side}_so_far"] = F.col(f"{side}_before") + F.sum(side).over(within)
-    parts = counts.groupBy("column_name", part).agg(*(F.sum(s).alias(s) for s in _SIDES))
-    offsets = Lookup.of(parts.select("column_name", part, *totals), ["column_name", part])
+    parts = counts.groupBy("column_name", "part").agg(*(F.sum(s).alias(s) for s in _SIDES))
+    offsets = Lookup.of(parts.select("column_name", "part", *totals), ["column_name", "part"])
     unseen = F.expr("train = 0 AND train_so_far IN (0, n_train)")
-    return _summary(offsets.join(counts).withColumns(running), columns, unseen, F.max(_gap(*running)))
+    cumulated = offsets.join(counts).withColumns(running)
+    return _summary(cumulated, columns, unseen, F.max(_gap(*running)))

@@ -53,7 +53,8 @@ def accept_listings(records: DataFrame, out: Outputs) -> DataFrame:
     reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col(PRICE) <= 0, "bad_price")
     rejected = F.isnotnull("reason")
     judged = parse_listings(records).withColumn("reason", reason).drop("status")
-    judged = out.table("records", judged.withColumn("csv_text", F.when(rejected, F.col("csv_text"))))
+    rejected_text = F.when(rejected, F.col("csv_text"))
+    judged = out.table("records", judged.withColumn("csv_text", rejected_text))
     out.table("quarantine", judged.where(rejected).drop(*LISTING.names))
 
     values = [name for name in LISTING.names if name != ID]

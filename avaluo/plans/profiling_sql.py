@@ -95,7 +95,8 @@ cells(split, column_name, kind, label, x) AS (
 ), shares AS (
     SELECT *, sum(a) OVER whole AS n_a, sum(b) OVER whole AS n_b,
            abs(sum(a) OVER rising / n_a - sum(b) OVER rising / n_b) AS gap,
-           x BETWEEN min(if(a > 0, x, NULL)) OVER whole AND max(if(a > 0, x, NULL)) OVER whole AS seen
+           x BETWEEN min(if(a > 0, x, NULL)) OVER whole
+               AND max(if(a > 0, x, NULL)) OVER whole AS seen
     FROM counts
     WINDOW whole AS (PARTITION BY column_name), rising AS (PARTITION BY column_name ORDER BY x)
 )

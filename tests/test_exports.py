@@ -15,7 +15,7 @@ from tests.support import digests, read_predictions
 
 def export(path, rows, declared, extra=()) -> None:
     lines = [csv_line(row[name] for name in declared.names) for row in rows]
-    path.write_bytes("\r\n".join(["﻿" + csv_line(declared.names), *extra, *lines, ""]).encode())
+    path.write_bytes("\r\n".join(["\ufeff" + csv_line(declared.names), *extra, *lines, ""]).encode())
 
 
 def test_whole_files_become_a_folder_that_other_jobs_run_on(spark, tmp_path):
@@ -35,7 +35,8 @@ def test_whole_files_become_a_folder_that_other_jobs_run_on(spark, tmp_path):
     assert found.precio["train"].tolist()[:2] == [9e5, 1.2e6] and np.isnan(found.banos["train", 1])
     assert found.titulo["test", 3] == title
     quarantine = pd.read_parquet(f"{out}/quarantine").set_index("reason").csv_text
-    assert sorted(quarantine.index) == ["bad_price", "bad_shape"] and quarantine.bad_shape == unclosed
+    assert sorted(quarantine.index) == ["bad_price", "bad_shape"]
+    assert quarantine.bad_shape == unclosed
     assert sorted(pd.read_parquet(f"{out}/reports/repeated_ids").id) == [1, 3]
 
     priced, hashed = together(

@@ -76,7 +76,7 @@ def test_approximate_search_misses_nothing_within_its_reach(spark, tiny_cells):
 def test_the_reach_widens_until_the_recall_holds_on_any_cluster(spark, monkeypatch):
     rng, flags = np.random.default_rng(0), [f"flag_{place}" for place in range(15)]
     known, queries = (
-        pd.DataFrame(rng.integers(2, size=(size, 15)) + rng.normal(0, 0.02, (size, 15)), None, flags)
+        pd.DataFrame(rng.normal(rng.integers(2, size=(size, 15)), 0.02), columns=flags)
         for size in (21_000, 200)
     )
     sides = [spark.createDataFrame(side.reset_index(names="id")) for side in (known, queries)]

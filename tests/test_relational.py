@@ -58,7 +58,8 @@ def test_only_a_hot_key_is_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    skewed = session.range(9000, numPartitions=8).selectExpr("int(IF(id % 2 = 0, 0, id % 99)) AS key")
+    numbers = session.range(9000, numPartitions=8)
+    skewed = numbers.selectExpr("int(IF(id % 2 = 0, 0, id % 99)) AS key")
     joined = lookup.salted_join(skewed, session.range(99).toDF("key"), ["key"], "inner")
     placed = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task
     assert placed.size().sum() == 9000
