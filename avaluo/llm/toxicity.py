@@ -2,9 +2,9 @@
 
 Texts are TF-IDF vectors, and a block-max index finds the examples of largest cosine exactly. Over
 all words, the nearest examples share a text's language and topic rather than its tone, so the
-vocabulary is that of the words and stems which toxic examples use significantly more often (Yang
-and Pedersen, 1997). Each neighbour's vote weighs as much as its cosine, and Platt scaling, fitted
-on examples kept out of the index, turns the result into a probability.
+vocabulary is that of the words which toxic examples use significantly more often (Yang and
+Pedersen, 1997). Each neighbour's vote weighs as much as its cosine, and Platt scaling, fitted on
+examples kept out of the index, turns the result into a probability.
 """
 
 import itertools
@@ -24,8 +24,6 @@ from avaluo.sources.storage import materialize
 
 # The likelihood-ratio statistic that chance exceeds for one term in a hundred thousand.
 SIGNIFICANCE = 19.5
-# A longer word also counts as its stem of so many letters, which its inflections share.
-STEM_LETTERS = 5
 # A standing vote for "not toxic", which a few distant neighbours cannot outweigh.
 PRESUMPTION = 2.0
 # One example in so many calibrates the votes instead of being indexed.
@@ -38,11 +36,8 @@ def _term_counts(
     """A vocabulary (by default all terms), each text's terms of it, their counts, and bounds."""
     tokens = tokenize(texts, in_word)
     words = pc.utf8_lower(tokens.distinct)
-    longer = pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), words, None)
-    forms = pa.concat_arrays([words, pc.utf8_replace_slice(longer, STEM_LETTERS, 2**31, "-")])
-    vocabulary = forms.drop_null().unique() if vocabulary is None else vocabulary
-    numbers = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
-    terms = numbers.reshape(2, -1).take(tokens.index, axis=1)
+    vocabulary = words.unique() if vocabulary is None else vocabulary
+    terms = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()[tokens.index]
     cells, counts = np.unique((owners(tokens.bounds) << 32 | terms)[terms >= 0], return_counts=True)
     bounds = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
     return vocabulary, cells & 0xFFFFFFFF, counts, bounds
