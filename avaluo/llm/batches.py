@@ -34,6 +34,16 @@ def slices(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Arra
         yield values[first:end]
 
 
+def release_memory() -> None:
+    """Give back to the system what Arrow's allocator and the C library's hold but do not use.
+
+    Neither reuses what the other has freed, and Python workers outlive their tasks. Without this
+    a worker would keep the sum of both peaks over all the operators that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_results(
     rows: DataFrame,
     values: Column,
@@ -48,12 +58,15 @@ def with_results(
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 
+    def compute(part: pa.Array) -> pa.Array:
+        results = zip(kernel(part), fields, strict=True)
+        arrays = [pa.array(result, field.type) for result, field in results]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch, batch_bytes):
-                results = zip(kernel(part), fields, strict=True)
-                arrays = [pa.array(result, field.type) for result, field in results]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+            yield from map(compute, slices(batch, batch_bytes))
+            release_memory()
 
     # A filter cannot be pushed below a generator, where it would run the kernel a second time.
     result = spare_name()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from avaluo.llm.arrays import as_bytes, from_bytes
-from avaluo.llm.batches import text_of, with_results
+from avaluo.llm.batches import release_memory, text_of, with_results
 from avaluo.llm.chunks import ID_BYTES, chunk_extents, encode_by_chunks, word_cuts
 from avaluo.llm.spans import let
 from avaluo.sources.storage import materialize
@@ -180,11 +180,12 @@ def with_token_ids(
 
     def encode(texts: pa.Array) -> list:
         packed = encode_by_chunks(texts, reuse.mean_bytes, encode_pieces)
+        release_memory()
         counts = pc.binary_length(packed).to_numpy() // ID_BYTES
         return [packed, counts, _codec(tokenizer).decode(packed)] if decode else [packed, counts]
 
     columns = "token_ids binary, n_tokens bigint" + (", decoded string" if decode else "")
-    return with_results(rows, text_of(text), encode, columns)
+    return with_results(rows, text_of(text), encode, columns, batch_bytes=2**20)
 
 
 def with_decoded(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids") -> DataFrame:
