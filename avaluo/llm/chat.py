@@ -1,7 +1,8 @@
 """Formatting conversations for training, each verified by parsing it back.
 
 A conversation is formatted in parts of bounded size, which joined in order are its text, so a very
-long one is spread over many tasks and never has to fit in memory. Most have a single part.
+long one is spread over many tasks and never has to fit in memory. Most have a single part, which is
+marked ``whole``, so that later steps can finish it where it lies instead of shuffling it again.
 """
 
 import hashlib
@@ -20,6 +21,20 @@ from avaluo.llm.chat_template import ChatTemplate
 _ROWS_PER_BATCH = 64
 
 
+def _scan_rows(
+    rows: DataFrame, scan: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType
+) -> DataFrame:
+    """The rows that ``scan`` makes of each partition's stream of rows."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+        for some in itertools.batched(scan(stream), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
 def _scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -29,28 +44,40 @@ def _scan_groups(
 ) -> DataFrame:
     """The ``keys``, and the ``columns`` that ``scan`` makes of each group's sorted rows."""
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+    def by_group(stream: Iterator[dict]) -> Iterator[dict]:
         groups = itertools.groupby(stream, lambda row: {key: row[key] for key in keys})
-        results = (key | result for key, group in groups for result in scan(group))
-        for some in itertools.batched(results, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+        return (key | result for key, group in groups for result in scan(group))
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*map(F.asc_nulls_last, [*keys, *order]))
-    return ordered.mapInArrow(run, schema)
+    return _scan_rows(ordered, by_group, schema)
+
+
+def _in_sections(turns: DataFrame, size: int) -> DataFrame:
+    """The turns with their ``section``. A row without text in section 0 tells of further ones."""
+    section = F.expr(f"turn DIV {size}").alias("section")
+    texts = (text_of(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", section, "turn", *texts)
+    longer = rows.where("section IS DISTINCT FROM 0").select("conv_id").distinct()
+    return rows.unionByName(longer.withColumn("section", F.lit(0)), allowMissingColumns=True)
 
 
-def _pieces(rows: Iterator[dict], turns: int, characters: int) -> Iterator[list[tuple[str, str]]]:
-    piece, size = [], 0
+def _pieces(
+    rows: Iterator[dict], turns: int, characters: int
+) -> Iterator[tuple[list[tuple[str, str]], bool]]:
+    """The turns of each part of a section, and whether they are the whole conversation."""
+    piece, size, whole = [], 0, True
     for row in rows:
+        whole &= row["section"] == 0 and row["text"] is not None
+        if row["text"] is None:
+            continue
         if len(piece) == turns or piece and size + len(row["text"]) > characters:
-            yield piece
-            piece, size = [], 0
+            yield piece, False
+            piece, size, whole = [], 0, False
         piece.append((row["role"], row["text"]))
         size += len(row["text"])
-    yield piece
+    if piece:
+        yield piece, whole
 
 
 def format_conversations(
@@ -64,38 +91,36 @@ def format_conversations(
 
     ``section`` is the turn number divided by ``part_turns``; within it ``piece`` counts parts of at
     most ``part_turns`` rows and ``part_characters``, or of one longer turn. ``loss_spans`` gives
-    ``start`` and ``end``, in code points, of the texts of the ``loss_roles``.
+    ``start`` and ``end``, in code points, of the texts of the ``loss_roles``. A part is ``whole``
+    if it is in section 0 and the conversation has no other.
 
     Rows go by turn, null last, and ties by role and text; repeated rows are repeated turns. A null
     role or text is empty, null ids form one conversation, and other columns are ignored.
     """
 
     def format_section(rows: Iterator[dict]) -> Iterator[dict]:
-        for number, piece in enumerate(_pieces(rows, part_turns, part_characters)):
+        for number, (piece, whole) in enumerate(_pieces(rows, part_turns, part_characters)):
             formatted, parsed = template.format(piece)
             spans = [(turn.start, turn.end) for turn in parsed if turn.role in loss_roles]
-            yield {"piece": number, "formatted": formatted, "loss_spans": spans}
+            yield {"piece": number, "whole": whole, "formatted": formatted, "loss_spans": spans}
 
-    section = F.expr(f"turn DIV {part_turns}").alias("section")
-    texts = (text_of(name).alias(name) for name in ("role", "text"))
-    return _scan_groups(
-        turns.select("conv_id", section, "turn", *texts),
-        ["conv_id", "section"],
-        ["turn", "role", "text"],
-        format_section,
-        "piece int, formatted string, loss_spans array<struct<start: int, end: int>>",
-    )
+    columns = """piece int, whole boolean, formatted string,
+        loss_spans array<struct<start: int, end: int>>"""
+    keys, order = ["conv_id", "section"], ["turn", "role", "text"]
+    return _scan_groups(_in_sections(turns, part_turns), keys, order, format_section, columns)
 
 
 def audit_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, counts and digests of what is read back from its formatted parts alone.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``;
-    ``loss_sha256`` covers the ``loss_chars`` of unescaped text under the loss spans. A digest is
-    sequential by nature, so a conversation's parts pass through one task, one at a time.
+    ``loss_sha256`` covers the ``loss_chars`` of unescaped text under the loss spans.
+
+    Whole parts are read where they lie, and only their digests are shuffled. A digest is sequential
+    by nature, so the parts of a longer conversation pass through one task, one at a time.
     """
 
-    def read_back(rows: Iterator[dict]) -> list[dict]:
+    def read_back(rows: Iterable[dict]) -> dict:
         spoken, learned = hashlib.sha256(), hashlib.sha256()
         totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
         for row in rows:
@@ -107,9 +132,19 @@ def audit_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate(
                 text = template.unescape(row["formatted"][span["start"] : span["end"]])
                 learned.update(text.encode())
                 totals["loss_chars"] += len(text)
-        return [totals | {"turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest()}]
+        return totals | {"turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest()}
+
+    def read_whole_parts(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield {"conv_id": row["conv_id"], "audit": read_back([row])} if row["whole"] else row
+
+    def read_the_rest(rows: Iterator[dict]) -> list[dict]:
+        first = next(rows)
+        return [first["audit"] or read_back(itertools.chain([first], rows))]
 
     columns = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
         formatted_chars bigint"""
-    needed = parts.select("conv_id", "section", "piece", "formatted", "loss_spans")
-    return _scan_groups(needed, ["conv_id"], ["section", "piece"], read_back, columns)
+    needed = parts.select("conv_id", "section", "piece", "whole", "formatted", "loss_spans")
+    schema = needed.schema.toNullable().add("audit", StructType.fromDDL(columns))
+    reduced = _scan_rows(needed, read_whole_parts, schema)
+    return _scan_groups(reduced, ["conv_id"], ["section", "piece"], read_the_rest, columns)

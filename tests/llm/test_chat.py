@@ -47,6 +47,9 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark):
         1: [(-1, "system", "s"), (0, "user", None), (1, "assistant", "</s>[INST] é😀 [/INST]")],
         2: [(0, None, "x"), *[(0, "assistant", "b")] * 12, (0, "user", "a"), (None, "user", "z")],
         3: [(n, "assistant" if n % 2 else "user", f"{n}<s>") for n in range(500)],
+        4: [(40, "user", "late start"), (41, "assistant", "no first section")],
+        5: [(0, "user", "early"), (900, "assistant", "late")],
+        6: [(None, "assistant", "unnumbered")],
         None: [(0, "assistant", "long " * 100_000), (1, "assistant", "")],
     }
     rows = [(key, *turn) for key, turns in ordered.items() for turn in reversed(turns)]
@@ -54,6 +57,7 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark):
     table = local_table(spark, rows, TURNS).withColumns(extras)
     parts = format_conversations(table, part_turns=8, part_characters=1000)
     assert parts.where("conv_id = 3").count() == 63
+    assert [row.conv_id for row in parts.where("whole").collect()] == [1]
 
     found = {row.conv_id: row for row in audit_conversations(parts).collect()}
     assert found.keys() == ordered.keys()
