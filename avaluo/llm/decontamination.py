@@ -33,6 +33,7 @@ _FINDINGS = {
     "word_spans": "array<struct<start: int, end: int>>",
     "spans": "array<struct<start: int, end: int>>",
 }
+_FINDINGS_TYPE = f"struct<{', '.join(map(': '.join, _FINDINGS.items()))}>"
 
 
 @dataclass(frozen=True)
@@ -113,6 +114,19 @@ class WindowFinder:
         ]
         return [pa.StructArray.from_arrays(findings, list(_FINDINGS))]
 
+    def try_cutting(self, texts: pa.Array) -> list[pa.Array]:
+        """The findings, and whether each text forms a new window once they are cut out."""
+        [found] = self(texts)
+        cuts = zip(texts, found.field("spans").to_pylist())
+        rests = [_without(text.as_py(), spans) if spans else "" for text, spans in cuts]
+        [again] = self(pa.array(rests, pa.large_string()))
+        return [found, pc.greater(pc.list_value_length(again.field("spans")), 0)]
+
+
+def _without(text: str, spans: list[dict[str, int]]) -> str:
+    edges = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
+    return "".join(text[start:end] for start, end in itertools.batched(edges, 2))
+
 
 def _cover(spans: list[tuple[int, int]], start: int, end: int) -> None:
     """Add a span that ends no earlier than the others, joining it with those it overlaps."""
@@ -121,22 +135,25 @@ def _cover(spans: list[tuple[int, int]], start: int, end: int) -> None:
     spans.append((start, end))
 
 
-def _finders(items: DataFrame, limits: Limits) -> Iterator[WindowFinder]:
+def _shards(items: DataFrame, limits: Limits) -> list[DataFrame]:
     distinct = items.select(text_of("item_id"), text_of("text")).toDF("id", "text").distinct()
     total = distinct.agg(F.sum(F.octet_length("id") + F.octet_length("text"))).first()[0]
-    shards = math.ceil((total or 1) / limits.shard_bytes)
-    for shard in range(shards):
-        table = distinct.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard).toArrow()
-        yield WindowFinder(table["id"].to_pylist(), table["text"].combine_chunks(), limits)
+    count = math.ceil((total or 1) / limits.shard_bytes)
+    drawn = F.pmod(F.xxhash64("id", "text"), F.lit(count))
+    return [distinct.where(drawn == shard) for shard in range(count)]
+
+
+def _finder(shard: DataFrame, limits: Limits) -> WindowFinder:
+    table = shard.toArrow()
+    return WindowFinder(table["id"].to_pylist(), table["text"].combine_chunks(), limits)
 
 
 def _with_findings(
-    rows: DataFrame, texts: Column, items: DataFrame, limits: Limits, output: str
+    rows: DataFrame, texts: Column, shards: list[DataFrame], limits: Limits, output: str
 ) -> DataFrame:
     """The rows with a struct of ``_FINDINGS`` against all shards of the items."""
-    fields = ", ".join(f"{name}: {dtype}" for name, dtype in _FINDINGS.items())
-    finders, more = _finders(items, limits), spare_name()
-    rows = with_results(rows, texts, next(finders), f"{output} struct<{fields}>")
+    finders, more = (_finder(shard, limits) for shard in shards), spare_name()
+    rows = with_results(rows, texts, next(finders), f"{output} {_FINDINGS_TYPE}")
     for finder in finders:
         both = {name: F.concat(f"{output}.{name}", f"{more}.{name}") for name in _FINDINGS}
         combined = F.struct(
@@ -144,7 +161,7 @@ def _with_findings(
             F.sort_array(F.array_distinct(both["item_ids"])).alias("item_ids"),
             *(merged(both[name]).alias(name) for name in ("word_spans", "spans")),
         )
-        rows = with_results(materialize(rows), texts, finder, f"{more} struct<{fields}>")
+        rows = with_results(materialize(rows), texts, finder, f"{more} {_FINDINGS_TYPE}")
         rows = rows.withColumn(output, combined).drop(more)
     return rows
 
@@ -166,7 +183,7 @@ def with_contamination(
     empty text, and with no items nothing is hit.
     """
     findings = spare_name()
-    found = _with_findings(rows, text_of(text), items, limits, findings)
+    found = _with_findings(rows, text_of(text), _shards(items, limits), limits, findings)
     columns = {name: F.col(findings)[name] for name in ("n_words", "item_ids", "spans")}
     return found.withColumns(columns | {"n_hit": _words_hit(findings)}).drop(findings)
 
@@ -188,10 +205,19 @@ def decontaminate(
     spans = F.col(first)["spans"]
     touched = F.size(spans) > 0
     shortened = replaced(text_of(text), spans, lambda span: F.lit(""))
-    cut = (
-        _with_findings(rows, text_of(text), items, limits, first)
-        .where(_words_hit(first) <= max_coverage * F.col(first)["n_words"])
-        .withColumn(text, F.when(touched, shortened).otherwise(F.col(text)))
-    )
-    again = _with_findings(cut, F.when(touched, F.col(text)).otherwise(""), items, limits, second)
+
+    def cut(found: DataFrame) -> DataFrame:
+        kept = found.where(_words_hit(first) <= max_coverage * F.col(first)["n_words"])
+        return kept.withColumn(text, F.when(touched, shortened).otherwise(F.col(text)))
+
+    # Two searches in one stage would cost each task two Python workers. A lone automaton checks
+    # its own cuts instead; several must first store what they cut together.
+    shards = _shards(items, limits)
+    if len(shards) == 1:
+        columns = f"{first} {_FINDINGS_TYPE}, {second} boolean"
+        tried = with_results(rows, text_of(text), _finder(shards[0], limits).try_cutting, columns)
+        return cut(tried.where(~F.col(second))).drop(first, second)
+    rests = materialize(cut(_with_findings(rows, text_of(text), shards, limits, first)))
+    changed = F.when(touched, F.col(text)).otherwise("")
+    again = _with_findings(rests, changed, shards, limits, second)
     return again.where(_words_hit(second) == 0).drop(first, second)

@@ -1,6 +1,7 @@
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -75,10 +76,18 @@ def test_empty_tables(spark, odd_docs):
     assert with_contamination(odd_docs.limit(0), nothing).collect() == []
 
 
-def test_no_window_survives_cutting(spark):
+@pytest.mark.parametrize("limits", [Limits(), Limits(shard_bytes=60)], ids=["whole", "sharded"])
+def test_no_window_survives_cutting(spark, limits):
     item, other, around = prose(1, 12, "bb"), prose(2, 12, "cc"), prose(3)
     words = item.split()
     interrupted = " ".join([around, *words[:6], other, *words[6:]])
     docs = documents(spark, [f"{around} «: {item}. {around}", item, interrupted, around])
-    found = decontaminate(docs, benchmark(spark, [(1, item), (2, other)]))
+    found = decontaminate(docs, benchmark(spark, [(1, item), (2, other)]), limits=limits)
     assert dict(found.collect()) == {0: f"{around} «: . {around}", 3: around}
+
+
+def test_cutting_needs_one_python_worker_and_no_shuffle(spark, tmp_path, capsys):
+    documents(spark, [prose(1)]).write.parquet(path := str(tmp_path / "documents"))
+    decontaminate(spark.read.parquet(path), benchmark(spark, [(1, prose(2))])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
