@@ -60,9 +60,23 @@ def target_correlation(
         long_form(rows, columns, keep=[target])
         .groupBy("column_name")
         .agg(F.round(correlation("value", target), DECIMALS).alias("r"))
-        .withColumn("strong", F.coalesce(F.abs("r") >= strong, F.lit(False)))
     )
-    return top_k(found, [F.abs("r").desc_nulls_last(), "column_name"], len(columns))
+    return _ranked(found, len(columns), strong)
+
+
+def target_column(
+    matrix: DataFrame, columns: Sequence[str], target: str, strong: float = 0.5
+) -> DataFrame:
+    """The ``target_correlation`` read off a ``correlation_matrix``, without another scan."""
+    first, second = F.col("column_a"), F.col("column_b")
+    other = F.when(first == target, second).when(second == target, first)
+    found = matrix.where(other.isin(*columns)).select(other.alias("column_name"), "r")
+    return _ranked(found, len(columns), strong)
+
+
+def _ranked(found: DataFrame, count: int, strong: float) -> DataFrame:
+    marked = found.withColumn("strong", F.coalesce(F.abs("r") >= strong, F.lit(False)))
+    return top_k(marked, [F.abs("r").desc_nulls_last(), "column_name"], count)
 
 
 def segment_correlation(

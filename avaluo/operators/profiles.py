@@ -23,12 +23,15 @@ def null_profile(rows: DataFrame, min_nulls: int = 0) -> DataFrame:
     """Per column with at least ``min_nulls`` gaps: rows, nulls and their percentage."""
     counts = [F.expr(f"count({quoted(name)}) AS {quoted(name)}") for name in rows.columns]
     filled = long_form(rows.agg(F.expr("count(*) AS n"), *counts), rows.columns, ["n"], "bigint")
+    gaps = filled.selectExpr("column_name", "n AS n_rows", "n - value AS n_null")
+    return null_shares(gaps).where(F.col("n_null") >= min_nulls)
+
+
+def null_shares(counts: DataFrame) -> DataFrame:
+    """The ``null_profile`` of columns whose ``n_rows`` and ``n_null`` are already counted."""
     # Whole-number arithmetic takes exact halves up, which a binary fraction would not.
-    hundredths = "(20000 * (n - value) + n) DIV nullif(2 * n, 0)"
-    profile = filled.selectExpr(
-        "column_name", "n AS n_rows", "n - value AS n_null", f"{hundredths} / 100D AS percent"
-    )
-    return profile.where(F.col("n_null") >= min_nulls)
+    hundredths = "(20000 * n_null + n_rows) DIV nullif(2 * n_rows, 0)"
+    return counts.selectExpr("column_name", "n_rows", "n_null", f"{hundredths} / 100D AS percent")
 
 
 def null_pairs(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -51,16 +54,28 @@ def null_pairs(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Da
     )
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: count, mean, sample deviation, extremes and exact quartiles."""
-    values = long_form(rows, columns)
-    moments = values.groupBy("column_name").agg(
+def column_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, all that one aggregate can tell; Spark skips the figures that are not used."""
+    values = long_form(rows, columns).withColumn("logged", F.log1p("value"))
+    return values.groupBy("column_name").agg(
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
+        skewness("value").alias("skewness"),
+        skewness("logged").alias("log_skewness"),
     )
+
+
+def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: count, mean, sample deviation, extremes and exact quartiles."""
+    return with_quartiles(column_moments(rows, columns), rows, columns)
+
+
+def with_quartiles(moments: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What ``describe`` gives, from the ``column_moments`` of the same rows and columns."""
+    values = long_form(rows, columns)
     quartiles = exact_quantiles(values, "value", QUARTILES, ["column_name"]).drop("n_values")
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "n_values", "mean", "stddev", "min_value", *QUARTILES, "max_value"
@@ -89,6 +104,11 @@ def tail_profile(rows: DataFrame, value: str) -> DataFrame:
 
 def distinct_counts(rows: DataFrame) -> DataFrame:
     """The exact number of distinct non-null values of every column, from one scan."""
+    return column_counts(rows).select("column_name", "n_distinct")
+
+
+def column_counts(rows: DataFrame) -> DataFrame:
+    """``n_rows``, ``n_null`` and ``n_distinct`` of every column, from one scan."""
 
     def comparable(name: str, dtype: str) -> str:
         if dtype in ("double", "float"):
@@ -100,7 +120,11 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
 
     compact = rows.selectExpr(*(comparable(quoted(name), dtype) for name, dtype in rows.dtypes))
     values = long_form(compact, rows.columns, dtype="string")
-    return values.groupBy("column_name").agg(F.count_distinct("value").alias("n_distinct"))
+    return values.groupBy("column_name").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("value")).alias("n_null"),
+        F.count_distinct("value").alias("n_distinct"),
+    )
 
 
 def approximate_distinct_counts(
@@ -151,16 +175,17 @@ def skew_profile(
     rows: DataFrame, columns: Sequence[str], limit: float = SKEWNESS_LIMIT
 ) -> DataFrame:
     """Per column, its skewness and, where that is above ``limit``, the skewness of ln(1 + x)."""
-    needs_log = F.coalesce(skewness("value") > limit, F.lit(False))
-    return (
-        long_form(rows, columns)
-        .withColumn("logged", F.log1p("value"))
-        .groupBy("column_name")
-        .agg(
-            skewness("value").alias("skewness"),
-            needs_log.alias("needs_log"),
-            F.when(needs_log, skewness("logged")).alias("log_skewness"),
-        )
+    return log_advice(column_moments(rows, columns), limit)
+
+
+def log_advice(moments: DataFrame, limit: float = SKEWNESS_LIMIT) -> DataFrame:
+    """The ``skew_profile`` that follows from ``column_moments``."""
+    needs_log = F.coalesce(F.col("skewness") > limit, F.lit(False))
+    return moments.select(
+        "column_name",
+        "skewness",
+        needs_log.alias("needs_log"),
+        F.when(needs_log, F.col("log_skewness")).alias("log_skewness"),
     )
 
 

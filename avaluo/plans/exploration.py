@@ -1,57 +1,71 @@
 """The first look at a new listings export."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from avaluo.operators import profiles
+from avaluo.operators.correlations import target_column
 from avaluo.operators.lookup import local_table
-from avaluo.operators.profiles import null_profile
 from avaluo.plans import market, profiling
+from avaluo.schema import NUMERIC, NUMERIC_PREDICTORS, PRICE
 from avaluo.session import in_parallel
 from avaluo.sources.outputs import Outputs
+from avaluo.sources.storage import materialize
 from avaluo.sources.tables import training_listings
 
-
-def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_profile(training_listings(spark, data_dir))
-
-
-_SECTIONS = {
-    "gaps": {"null_profile": _gaps, "null_pairs_by_type": profiling.null_pairs_by_type},
-    "distributions": {
-        "describe_numeric": profiling.describe_numeric,
-        "skew_profile": profiling.skew_profile,
-        "price_histogram": profiling.price_histogram,
-        "price_tail_profile": profiling.price_tail_profile,
-    },
-    "counts": {
-        "category_counts": profiling.category_counts,
-        "distinct_counts": profiling.distinct_counts,
-        "zones_per_city": market.zones_per_city,
-    },
-    "prices": {
-        "price_by_state": market.price_by_state,
-        "type_city_stats": market.type_city_stats,
-        "price_box_by_year": market.price_box_by_year,
-    },
-    "correlations": {
-        "correlation_matrix": market.correlation_matrix,
-        "price_correlates": market.price_correlates,
-    },
+# The jobs whose results make up each section; a report is stored under its job's name.
+SECTIONS = {
+    "gaps": [profiling.null_profile, profiling.null_pairs_by_type],
+    "distributions": [
+        profiling.describe_numeric,
+        profiling.skew_profile,
+        profiling.price_histogram,
+        profiling.price_tail_profile,
+    ],
+    "counts": [profiling.category_counts, profiling.distinct_counts, market.zones_per_city],
+    "prices": [market.price_by_state, market.type_city_stats, market.price_box_by_year],
+    "correlations": [market.correlation_matrix, market.price_correlates],
 }
 
 
+def _from_shared_scans(spark: SparkSession, data_dir: str) -> dict[Callable, DataFrame]:
+    """The results of the jobs that read most columns, two from each scan.
+
+    Titles and descriptions, which are most of the table's bytes, are thus read only once.
+    """
+    rows = training_listings(spark, data_dir)
+    summaries = [
+        profiles.column_counts(rows),
+        profiles.column_moments(rows, NUMERIC),
+        market.correlation_matrix(spark, data_dir),
+    ]
+    counts, moments, matrix = in_parallel(spark, materialize, summaries)
+    names = local_table(spark, [(name,) for name in rows.columns], "column_name string")
+    every_column = names.join(counts, "column_name", "left").fillna(0)
+    return {
+        profiling.null_profile: profiles.null_shares(every_column),
+        profiling.distinct_counts: counts.select("column_name", "n_distinct"),
+        profiling.describe_numeric: profiles.with_quartiles(moments, rows, NUMERIC),
+        profiling.skew_profile: profiles.log_advice(moments),
+        market.correlation_matrix: matrix,
+        market.price_correlates: target_column(matrix, NUMERIC_PREDICTORS, PRICE),
+    }
+
+
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the training listings in one run: gaps, distributions, counts, prices, correlations.
 
     Writes each table under ``reports`` and returns the table of contents.
     """
-    out = Outputs(spark, out_dir)
+    out, shared = Outputs(spark, out_dir), _from_shared_scans(spark, data_dir)
 
-    def write(entry: tuple[str, str]) -> tuple:
-        section, name = entry
-        table = out.report(name, _SECTIONS[section][name](spark, data_dir))
-        return section, name, table.count(), ", ".join(table.columns)
+    def write(entry: tuple[str, Callable]) -> tuple:
+        section, job = entry
+        table = out.report(job.__name__, shared[job] if job in shared else job(spark, data_dir))
+        return section, job.__name__, table.count(), ", ".join(table.columns)
 
-    entries = [(section, name) for section, reports in _SECTIONS.items() for name in reports]
+    entries = [(section, job) for section, jobs in SECTIONS.items() for job in jobs]
     contents = in_parallel(spark, write, entries)
     layout = "section string, report string, n_rows bigint, columns string"
     return local_table(spark, contents, layout)

@@ -4,12 +4,15 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from avaluo import cli
 from avaluo.plans import comparables, exploration, market, profiling
 from avaluo.plans.comparables_sql import CODED_LISTINGS
 from avaluo.schema import NUMERIC
+from tests.support import assert_same_table
 
 
 def assert_near_quantile(estimate: float, values: pd.Series, probability: float) -> None:
@@ -95,6 +98,26 @@ def test_exploration_lists_the_tables_it_wrote(odd):
         assert (len(table), ", ".join(table.columns)) == (row.n_rows, row.columns)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        profiling.null_profile,
+        profiling.distinct_counts,
+        profiling.describe_numeric,
+        profiling.skew_profile,
+        market.correlation_matrix,
+        market.price_correlates,
+    ],
+)
+def test_exploration_shares_scans_without_changing_results(odd, job):
+    odd.arrow(exploration.exploration_report)
+    stored = pq.read_table(odd.out(exploration.exploration_report) / "reports" / job.__name__)
+    alone = odd.arrow(job)
+    if "split" in alone.column_names:
+        alone = alone.filter(pc.field("split") == "train").drop_columns("split")
+    assert_same_table(stored, alone)
+
+
 def test_command_line_runs_the_default_job(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["--data", tiny_dir, "--result", str(tmp_path / "result")])
