@@ -103,21 +103,43 @@ def _headline(page: Page, allowed: np.ndarray, in_article: np.ndarray) -> int |
     return -max(ranked)[-1] if ranked else None
 
 
+def _sequels(page: Page, holder: Element, headline: int | None) -> list[Element]:
+    """The containers beside the holder that are so like it that they may continue its text.
+
+    Nameless ones must hold their text themselves, under a headline that stands in ``<main>``.
+    """
+    alike = {
+        number: block
+        for number, block in enumerate(page.blocks)
+        if (block.parent, block.tag, block.name) == (holder.parent, holder.tag, holder.name)
+    }
+    if holder.name or holder.tag == "section":
+        return list(alike.values())
+    if headline is None or page.blocks[holder.parent].tag != "main":
+        return []
+    holders = _holders(page)
+    return [
+        block
+        for number, block in alike.items()
+        if holders[headline] == holder.parent and (holders[block.start : block.end] == number).all()
+    ]
+
+
 def _region(page: Page, holder: Element, dense: np.ndarray, headline: int | None) -> slice:
     """The lines of the article, given the container that most of it lies in."""
     lineage = list(_lineage(page, holder))
-    if article := next((block for block in lineage if block.tag == "article"), None):
+    if articles := [block for block in lineage if block.tag == "article"]:
+        headed = (block for block in articles if headline in range(block.start, block.end))
+        article = articles[0] if headline is None else next(headed, articles[0])
         return slice(article.start, article.end)
     if not lineage:
         first, last = np.flatnonzero(dense)[[0, -1]]
         return slice(first if headline is None or headline > last else headline, last + 1)
 
     start, end = holder.start, holder.end
-    if holder.name or holder.tag == "section":
-        for block in page.blocks:
-            if (block.parent, block.tag, block.name) == (holder.parent, holder.tag, holder.name):
-                if dense[block.start : block.end].any():
-                    start, end = min(start, block.start), max(end, block.end)
+    for block in _sequels(page, holder, headline):
+        if dense[block.start : block.end].any():
+            start, end = min(start, block.start), max(end, block.end)
     if headline is not None and (lineage[-1].start <= headline < end or headline == start - 1):
         start = headline
     return slice(start, end)

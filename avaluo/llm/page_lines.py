@@ -40,7 +40,12 @@ FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A paragraph of so many characters is running text rather than a byline or a date.
+PARAGRAPH_CHARACTERS = 80
 
+# Classes that give a post's topic or a page's state, and say nothing of the element's purpose.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
 _NAME_WORDS = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile("&#([0-9]{9,})")
@@ -81,6 +86,7 @@ class Page(HTMLParser):
         self._depths = Counter()
         self._pieces: list[str] = []
         self._block = self._linked = self._tags = 0
+        self._article_begun = False
         # Python refuses to convert very long numbers, and eight digits exceed every code point.
         self.feed(_LONG_NUMBER.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], html))
         # A tag or comment that the page breaks off in is not text.
@@ -120,12 +126,10 @@ class Page(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes.get("class", ""), self._block, len(self.lines))
-        element.furniture = tag in FURNITURE_TAGS
+        element.furniture = self._furniture_by_tag(tag)
         element.unseen = self._open[-1].unseen or tag in UNSEEN
         if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            words = map(str.lower, _NAME_WORDS.findall(names))
-            element.furniture |= not FURNITURE_WORDS.isdisjoint(words)
+            element.furniture |= self._furniture_by_name(tag, attributes)
             hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
             element.unseen |= bool(hidden) or (element.furniture and tag not in BLOCKS)
         if tag in BLOCKS:
@@ -134,6 +138,25 @@ class Page(HTMLParser):
         self._open.append(element)
         self._depths[tag] += 1
 
+    def _furniture_by_tag(self, tag: str) -> bool:
+        """Articles within an article's text are comments, but its sections' headers are its own."""
+        if tag == "article":
+            return self._article_begun
+        heads_section = tag == "header" and self.blocks[self._block].tag == "section"
+        return tag in FURNITURE_TAGS and not (heads_section and self._depths["article"])
+
+    def _furniture_by_name(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Classes within code only colour it, and a heading's id usually spells out its text."""
+        if self._depths["pre"] or self._depths["code"]:
+            return False
+        classes = _DESCRIPTIVE_CLASS.sub("", attributes.get("class", ""))
+        names, anchor = f"{classes} {attributes.get('role', '')}", attributes.get("id", "")
+        if tag in HEADINGS:
+            words = {anchor.lower(), *map(str.lower, _NAME_WORDS.findall(names))} - {"header"}
+        else:
+            words = map(str.lower, _NAME_WORDS.findall(f"{names} {anchor}"))
+        return not FURNITURE_WORDS.isdisjoint(words)
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of this tag, if any, and all that are open inside it."""
         if depth := self._depths[tag]:
@@ -147,9 +170,13 @@ class Page(HTMLParser):
             if not element.unseen:
                 self._end_line()
             self._block, element.end = element.parent, len(self.lines)
+            self._article_begun &= self._depths["article"] > 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.lines.append(Line(text, min(self._linked, len(text)), self._tags, self._block))
             self._tags = 0
+            if self._depths["article"] == 1 and not self._depths["header"]:
+                is_paragraph = self.blocks[self._block].tag == "p"
+                self._article_begun |= is_paragraph and len(text) >= PARAGRAPH_CHARACTERS
         self._pieces, self._linked = [], 0

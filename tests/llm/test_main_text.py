@@ -27,6 +27,10 @@ LAYOUTS = {
         <div>{COMMENTS}</div><div>{LINKS}<p>{LEGAL}</p></div></div><div>{LEGAL}</div>""",
     "headline apart": f"""<div>{LINKS}</div><div class="a"><h2>{TITLE}</h2>
         <div class="b">BODY</div><div class="c">{COMMENTS}</div></div><div>{LEGAL}</div>""",
+    "comments as articles": f"""<article><h1>{TITLE}</h1>BODY
+        <section>{f"<article><p>{NOTICE}</p><p>{LEGAL}</p></article>" * 3}</section></article>""",
+    "article in an article": f"<article><h1>{TITLE}</h1><article>BODY</article></article>",
+    "nameless in main": f"<main><h1>{TITLE}</h1><div>BODY</div><div>{COMMENTS}</div></main>",
     "table in a form": f"""<form><table><tr><td>{LINKS}<td><h1>{TITLE}</h1>BODY
         <tr><td colspan=2>{LEGAL}</table></form>""",
 }
@@ -42,6 +46,28 @@ def test_only_the_article_is_kept(layout, sizes):
     assert extract_main_text(page).split("\n") == [TITLE, *paragraphs]
 
 
+@pytest.mark.parametrize(
+    "middle",
+    [
+        "<h2 class='section-header'>Social housing</h2>",
+        "<h2 id='social-housing'>Social housing</h2><h2 id='comments'>Comments</h2>",
+        "<section><header><h2>Social housing</h2></header></section>",
+        "<pre><code>Social <span class='token comment'>housing</span></code></pre>",
+    ],
+    ids=["heading class", "heading anchor", "section header", "coloured code"],
+)
+def test_text_that_only_sounds_like_furniture_is_kept(middle):
+    body = f"<p>{prose(1)}</p>{middle}<p>{prose(2)}</p>"
+    page = f"<article class='category-social tag-cookies'>{body}</article><footer>{LEGAL}</footer>"
+    assert extract_main_text(page).split("\n") == [prose(1), "Social housing", prose(2)]
+
+
+def test_an_article_goes_on_after_an_advert():
+    halves = [f"<div><p>{prose(n)}</p><p>{prose(n + 1)}</p></div>" for n in (0, 2)]
+    page = f"<main><h1>{TITLE}</h1>{f'<div class=ad>{LEGAL}</div>'.join(halves)}</main>"
+    assert extract_main_text(page).split("\n") == [TITLE, *map(prose, range(4))]
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
