@@ -75,5 +75,17 @@ class FeatureSpace:
         return vectorizer.transform(rows)
 
 
+class FlagSpace(FeatureSpace):
+    """Predictors whose indicators are declared binary, so that trees can split on the rarest.
+
+    Otherwise Spark takes its split points from some 10,000 rows, and has none for a term they lack.
+    """
+
+    def _with_indicators(self, rows: DataFrame) -> DataFrame:
+        flags = [{"idx": place} for place in range(len(self.terms))]
+        declared = {"ml_attr": {"attrs": {"binary": flags}, "num_attrs": len(flags)}}
+        return super()._with_indicators(rows).withMetadata("_indicators", declared)
+
+
 # Column names and ``*`` patterns, or predictors that were fixed on other rows.
 type Features = Sequence[str] | FeatureSpace

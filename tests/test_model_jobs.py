@@ -292,6 +292,51 @@ def test_a_useful_term_is_found_among_thousands(spark):
     assert len(ratings) == 3001 and ratings.term[ratings.kept].tolist() == ["w3000x"]
 
 
+def vocabulary_of(rows) -> Vocabulary:
+    terms = rows.selectExpr("explode(split(titulo, ' ')) AS term")
+    counts = terms.groupBy("term").count().withColumnRenamed("count", "occurrences")
+    return Vocabulary("titulo", "id", Lookup.of(counts, ["term"]))
+
+
+@pytest.fixture
+def patios(spark):
+    # Made-up listings: a patio adds to large homes what it takes from small ones, so on its own it
+    # says less about the price than each of 600 words that merely give away the area.
+    traits = spark.range(6000).selectExpr("id", "id % 2 AS large", "id >= 3000 AS patio")
+    return traits.selectExpr(
+        "id",
+        "concat('w', id % 600, 'x', IF(patio, ' patio', '')) AS titulo",
+        "50D + 100 * large AS metros",
+        "13D + 2 * large + IF(patio, large - 0.5D, 0D) AS logprecio",
+    )
+
+
+def test_a_term_that_matters_only_with_the_area_is_kept(patios):
+    ratings = titles.rate_terms(vocabulary_of(patios), patios, Boosting(1, 2))[0].toPandas()
+    assert len(ratings) == 601
+    assert ratings[ratings.kept].set_index("term").splits.to_dict() == {"patio": 2}
+
+
+def test_the_sweep_fits_every_term_that_it_counts(spark, patios, monkeypatch):
+    prepared = patios, vocabulary_of(patios)
+    monkeypatch.setattr(titles, "_logged_with_vocabulary", lambda *_: prepared)
+    every, none = titles.vocabulary_sweep(spark, "", thresholds=[1, 6000]).collect()
+    assert (every.n_terms, none.n_terms) == (601, 0)
+    assert every.cv_rmse < 1e-9 and none.cv_rmse > 0.2
+
+
+def test_rare_terms_are_split_on_among_many_rows(spark):
+    # Made-up listings: six words mark three dear homes each.
+    rows = spark.range(150_000).selectExpr(
+        "id",
+        "IF(id < 18, concat('w', id % 6, 'x'), 'casa') AS titulo",
+        "1D AS metros",
+        "IF(id < 18, 15D, 13D) AS logprecio",
+    )
+    ratings, _ = titles.rate_terms(vocabulary_of(rows.where("id < 18")), rows, Boosting(1, 6))
+    assert [row.splits for row in ratings.collect()] == [1] * 6
+
+
 @pytest.mark.jobs([titles.vocabulary_sweep])
 def test_vocabulary_sweep(small):
     result = small.result(titles.vocabulary_sweep)
