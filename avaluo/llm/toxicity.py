@@ -3,12 +3,13 @@
 Texts are TF-IDF vectors, and a block-max index finds the examples of largest cosine exactly. Over
 all words, the nearest examples share a text's language and topic rather than its tone, so the
 vocabulary is that of the words which toxic examples use significantly more often (Yang and
-Pedersen, 1997). Each neighbour's vote weighs as much as its cosine, and Platt scaling, fitted on
-examples kept out of the index, turns the result into a probability.
+Pedersen, 1997). A text with none of those words is compared with the examples over all their words.
+Each neighbour's vote weighs as much as its cosine, and Platt scaling, fitted on examples kept out
+of the vote, turns the result into a probability.
 """
 
 import itertools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from avaluo.llm.arrays import in_word, offsets, owners, records, sigmoid, tokenize
-from avaluo.llm.batches import text_of, with_results
+from avaluo.llm.batches import release_memory, slices, text_of, with_results
 from avaluo.llm.block_max import BlockMaxIndex
 from avaluo.llm.examples import labelled_sample
+from avaluo.llm.full_scan import FullScanIndex
 from avaluo.sources.storage import materialize
 
 # The likelihood-ratio statistic that chance exceeds for one term in a hundred thousand.
 SIGNIFICANCE = 19.5
 # A standing vote for "not toxic", which a few distant neighbours cannot outweigh.
 PRESUMPTION = 2.0
-# One example in so many calibrates the votes instead of being indexed.
+# One example in so many calibrates the votes instead of being indexed by its toxic words.
 CALIBRATION_ONE_IN = 5
+# A cosine of 1, allowing for weights that are stored in single precision.
+SAME_WORDS = 1 - 1e-7
 
 
 def _term_counts(
@@ -62,6 +66,38 @@ class TermSpace:
         return terms, weights / np.sqrt(np.bincount(texts_of, weights**2))[texts_of], bounds
 
 
+def _tally(
+    found: list[tuple[np.ndarray, np.ndarray]], keys: pa.Array, labels: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
+    rows, cosines = map(np.concatenate, zip(*found))
+    bounds, labels = offsets([len(nearest) for nearest, _ in found]), labels[rows]
+    toxic = np.bincount(owners(bounds), cosines * labels, len(found))
+    total = np.bincount(owners(bounds), cosines, len(found))
+    evidence = records(bounds, key=keys.take(rows), label=labels, cosine=cosines)
+    return toxic / (total + PRESUMPTION), evidence
+
+
+@dataclass(frozen=True)
+class WholeExamples:
+    """Examples indexed by all their words, of which the first ``voters`` can be neighbours."""
+
+    space: TermSpace
+    index: FullScanIndex
+    keys: pa.Array
+    labels: np.ndarray
+    voters: int
+
+    def poll(self, texts: pa.Array, neighbours: int) -> tuple[np.ndarray, pa.Array]:
+        """Votes and evidence. Neighbours with the very words of a text decide it on their own."""
+        nearest = self.index.nearest(*self.space.vectors(texts), neighbours, self.voters)
+        found = [(rows, np.minimum(cosines, 1)) for rows, cosines in nearest]
+        votes, evidence = _tally(found, self.keys, self.labels)
+        for place, (rows, cosines) in enumerate(found):
+            if len(copies := rows[cosines >= SAME_WORDS]):
+                votes[place] = self.labels[copies].max()
+        return votes, evidence
+
+
 @dataclass(frozen=True)
 class Examples:
     """Indexed examples, of which the nearest ``neighbours`` vote on a text."""
@@ -71,6 +107,7 @@ class Examples:
     keys: pa.Array
     labels: np.ndarray
     neighbours: int
+    fallback: WholeExamples
 
     def poll(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """For each text, the toxic share of the votes and the examples that cast them."""
@@ -80,12 +117,14 @@ class Examples:
             self.index.nearest(terms[a:b], weights[a:b], self.neighbours) if a < b else nobody
             for a, b in itertools.pairwise(bounds.tolist())
         ]
-        rows, cosines = map(np.concatenate, zip(*found))
-        bounds, labels = offsets([len(nearest) for nearest, _ in found]), self.labels[rows]
-        toxic = np.bincount(owners(bounds), cosines * labels, len(texts))
-        total = np.bincount(owners(bounds), cosines, len(texts))
-        evidence = records(bounds, key=self.keys.take(rows), label=labels, cosine=cosines)
-        return toxic / (total + PRESUMPTION), evidence
+        votes, evidence = _tally(found, self.keys, self.labels)
+        unmatched = np.flatnonzero(np.diff(bounds) == 0)
+        if len(unmatched) == 0:
+            return votes, evidence
+        votes[unmatched], further = self.fallback.poll(texts.take(unmatched), self.neighbours)
+        places = np.arange(len(texts))
+        places[unmatched] = len(texts) + np.arange(len(unmatched))
+        return votes, pa.concat_arrays([evidence, further]).take(places)
 
 
 @dataclass(frozen=True)
@@ -101,6 +140,15 @@ class ToxicityModel:
         return sigmoid(self.slope * votes + self.intercept), evidence
 
 
+def _term_usage(examples: DataFrame) -> DataFrame:
+    return (
+        with_results(examples, F.col("text"), _distinct_terms, "terms array<string>")
+        .select(F.explode_outer("terms").alias("term"), "label")
+        .groupBy("term")
+        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    )
+
+
 def _term_space(examples: DataFrame, max_terms: int) -> TermSpace:
     total, share = examples.agg(F.count("*"), F.avg("label")).first()
     texts, toxic, share = F.col("texts"), F.col("toxic"), share or 0.0
@@ -109,10 +157,7 @@ def _term_space(examples: DataFrame, max_terms: int) -> TermSpace:
         return F.when(observed > 0, observed * F.log(observed / (texts * rate))).otherwise(0.0)
 
     chosen = (
-        with_results(examples, F.col("text"), _distinct_terms, "terms array<string>")
-        .select(F.explode_outer("terms").alias("term"), "label")
-        .groupBy("term")
-        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+        _term_usage(examples)
         .withColumn("statistic", 2 * (surprise(toxic, share) + surprise(texts - toxic, 1 - share)))
         .where(F.isnotnull("term") & (toxic > texts * share) & (F.col("statistic") >= SIGNIFICANCE))
         .orderBy(F.desc("statistic"), "term")
@@ -123,7 +168,37 @@ def _term_space(examples: DataFrame, max_terms: int) -> TermSpace:
     return TermSpace(pa.array([row.term for row in chosen], pa.large_string()), idf)
 
 
-def _index(examples: DataFrame, space: TermSpace, neighbours: int) -> Examples:
+def _whole_space(examples: DataFrame) -> TermSpace:
+    usage = _term_usage(examples).select("term", "texts").toArrow().drop_null().sort_by("term")
+    idf = np.log((1 + examples.count()) / (1 + usage["texts"].to_numpy())) + 1
+    return TermSpace(usage["term"].cast(pa.large_string()).combine_chunks(), idf)
+
+
+def _whole_index(examples: DataFrame, comes_last: Column) -> WholeExamples:
+    space = _whole_space(examples)
+
+    def vectorise(texts: pa.Array) -> list[pa.Array]:
+        terms, weights, bounds = space.vectors(texts)
+        return [records(bounds, weight=weights.astype(np.float32), term=terms.astype(np.int32))]
+
+    vector = "vector array<struct<weight: float, term: int>>"
+    table = (
+        with_results(examples, F.col("text"), vectorise, vector)
+        .select(F.col("key").cast("string"), "label", "vector", comes_last.alias("last"))
+        .toArrow()
+        .sort_by([("last", "ascending"), ("key", "ascending")])
+    )
+    release_memory()
+    weights, terms = (field.to_numpy() for field in pc.list_flatten(table["vector"]).flatten())
+    bounds = offsets(pc.list_value_length(table["vector"]).to_numpy())
+    index = FullScanIndex(terms, weights, bounds, len(space.idf))
+    keys, labels = table["key"].combine_chunks(), table["label"].to_numpy()
+    return WholeExamples(space, index, keys, labels, len(keys))
+
+
+def _index(
+    examples: DataFrame, space: TermSpace, neighbours: int, fallback: WholeExamples
+) -> Examples:
     def vectorise(texts: pa.Array) -> list[pa.Array]:
         terms, weights, bounds = space.vectors(texts)
         return [records(bounds, weight=weights, term=terms)]
@@ -141,7 +216,7 @@ def _index(examples: DataFrame, space: TermSpace, neighbours: int) -> Examples:
     rows = pc.list_parent_indices(vectors).to_numpy()
     index = BlockMaxIndex(rows, terms, weights, len(space.idf))
     keys, labels = table["key"].combine_chunks(), table["label"].to_numpy()
-    return Examples(space, index, keys, labels, neighbours)
+    return Examples(space, index, keys, labels, neighbours, fallback)
 
 
 def _platt_line(votes: np.ndarray, labels: np.ndarray, steps: int = 50) -> list[float]:
@@ -170,8 +245,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index and calibrate on a ``labelled_sample`` of at most ``max_examples`` rows.
 
-    The model has at most ``max_terms`` terms, so its size is bounded whatever the corpus. Copies of
-    a text are one example, toxic if any of them is. Without examples every text scores one third.
+    The model holds those examples with all their words, and selects at most ``max_terms`` of them
+    as toxic. Copies of a text are one example, toxic if any of them is. Without examples every text
+    scores one third.
     """
     sample = materialize(
         labelled_sample(rows, labels, label, max_examples, text, key)
@@ -180,21 +256,23 @@ def fit_toxicity(
     )
     calibrates = F.xxhash64("text") % CALIBRATION_ONE_IN == 0
     indexed = sample.where(~calibrates)
-    examples = _index(indexed, _term_space(indexed, max_terms), neighbours)
-
-    def vote(texts: pa.Array) -> tuple[np.ndarray]:
-        return examples.poll(texts)[:1]
-
-    polled = with_results(sample.where(calibrates), F.col("text"), vote, "vote double")
-    votes, truths = np.array(sorted(polled.select("vote", "label").collect())).reshape(-1, 2).T
-    return ToxicityModel(examples, *_platt_line(votes, truths))
+    whole = _whole_index(sample, calibrates)
+    release_memory()
+    # The calibrating examples would find themselves, so they vote only once the line is fitted.
+    others = replace(whole, voters=indexed.count())
+    examples = _index(indexed, _term_space(indexed, max_terms), neighbours, others)
+    # Polling these few here spares every executor a second copy of the indexes.
+    held = sample.where(calibrates).select("text", "label").toArrow().sort_by("text")
+    polled = [examples.poll(part)[0] for part in slices(held["text"].combine_chunks())]
+    votes, truths = np.concatenate([[], *polled]), held["label"].to_numpy()
+    return ToxicityModel(replace(examples, fallback=whole), *_platt_line(votes, truths))
 
 
 def with_toxicity(rows: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """The rows with ``toxicity``, from 0 to 1, and its ``evidence``. Nothing is shuffled.
 
     The evidence is the ``key`` (as text), ``label`` and ``cosine`` of the nearest examples, nearest
-    first and ties in the index's fixed order. A text that shares no term with any example, such as
+    first and ties in the index's fixed order. A text that shares no word with any example, such as
     a null or empty one, has no evidence and the score of a vote of 0.
     """
     columns = "toxicity double, evidence array<struct<key: string, label: int, cosine: double>>"

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -47,6 +48,41 @@ def test_unseen_texts_are_judged_with_evidence(spark, model):
         assert all(int(example["key"]) % 5 == 0 for example in row["evidence"])
 
 
+@pytest.fixture(scope="module")
+def scarce(spark):
+    # Made-up examples: the second language has too few toxic ones for any word to stand out.
+    texts = [rude(seed) if seed % 5 == 0 else prose(seed) for seed in range(100)]
+    texts += [prose(seed, language="bb") for seed in range(100, 140)]
+    marks = [(seed, int(seed % 5 == 0)) for seed in range(140)]
+    labels = local_table(spark, marks, "doc_id bigint, toxic int")
+    return texts, fit_toxicity(documents(spark, texts), labels)
+
+
+def test_copies_of_examples_are_found_without_a_toxic_word(spark, scarce):
+    texts, model = scarce
+    found = in_order(with_toxicity(documents(spark, texts), model), "doc_id")
+    assert [row["doc_id"] for row in found if row["toxicity"] > 0.5] == list(range(0, 140, 5))
+    for row in found[100:]:
+        nearest = row["evidence"][0]
+        assert (nearest["key"], nearest["cosine"]) == (str(row["doc_id"]), pytest.approx(1))
+
+
+def test_texts_without_a_toxic_word_get_the_nearest_over_all_words(spark, scarce):
+    texts, model = scarce
+    asked = [prose(seed, language="bb") for seed in range(1000, 1300)]
+    bags = [Counter(text.split()) for text in texts + asked]
+    words = sorted(set().union(*bags[:140]))
+    counts = np.array([[bag[word] for word in words] for bag in bags])
+    idf = np.log(141 / (1 + (counts[:140] > 0).sum(axis=0))) + 1
+    vectors = (counts > 0) * (1 + np.log(counts.clip(1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = in_order(with_toxicity(documents(spark, asked), model), "doc_id")
+    for row, cosines in zip(found, vectors[140:] @ vectors[:140].T, strict=True):
+        best = pytest.approx(np.sort(cosines)[::-1][:15])
+        assert [example["cosine"] for example in row["evidence"]] == best
+        assert [cosines[int(example["key"])] for example in row["evidence"]] == best
+
+
 def test_odd_rows(odd_docs, model):
     found = in_order(with_toxicity(odd_docs, model))
     assert_other_columns_kept(found)
