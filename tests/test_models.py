@@ -240,3 +240,12 @@ def test_random_points_are_distinct_and_repeatable():
     points = tuning.grid(Forest(10), {"depth": [2, 2, 3, None], "bootstrap": [True, False]})
     assert len(points) == 8 and len(set(tuning.random_points(points, 100))) == 6
     assert tuning.random_points(points, 3) == tuning.random_points(points, 3)
+
+
+def test_compared_candidates_share_compressed_rows(spark):
+    rows = spark.range(50_000, numPartitions=2).selectExpr("id % 7 AS x", "1D AS y")
+    found = tuning.compare(rows, rows, {"mean": MeanBaseline("y")}, "y", keep=lambda trial: trial)
+    stored = found["mean"].fit_rows
+    assert stored.count() == 50_000 and stored.inputFiles()
+    files = spark.read.format("binaryFile").load(stored.inputFiles())
+    assert sum(values(files, "length")) < 50_000
