@@ -21,6 +21,7 @@ from avaluo.operators.cleaning import log_transform
 from avaluo.operators.lookup import local_table
 from avaluo.operators.splits import with_fold
 from avaluo.operators.stages import Recipe, step
+from avaluo.plans import scoring
 from avaluo.plans.model_selection import FOREST_GRID
 from tests.support import physical_plan, rms, values
 
@@ -249,3 +250,13 @@ def test_compared_candidates_share_compressed_rows(spark):
     assert stored.count() == 50_000 and stored.inputFiles()
     files = spark.read.format("binaryFile").load(stored.inputFiles())
     assert sum(values(files, "length")) < 50_000
+
+
+def test_listings_to_price_are_prepared_once_for_all_feature_sets(spark):
+    rows = spark.range(9).selectExpr("id", "exp(id) - 1 AS x", "2D * id AS precio")
+    preparation = Recipe([step(log_transform, columns=["x"])])
+    lines = dict.fromkeys(["one", "other"], Line("x", "precio"))
+    prices = scoring._prices_by_feature_set([(preparation, lines)], rows, rows)
+    assert "Range" not in physical_plan(prices)
+    errors = [row.target - row.precio for row in prices.collect()]
+    assert errors == pytest.approx([0] * 18, abs=1e-9)
