@@ -6,6 +6,7 @@ import shutil
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from avaluo.models.trees import Boosting
 from avaluo.operators.lookup import Lookup
@@ -395,3 +396,18 @@ def test_filled_areas_still_move_with_price(small):
         assert (row.n_known, row.n_filled) == (areas.count(), areas.isna().sum())
         assert row.r_before == pytest.approx(np.log1p(areas).corr(houses.precio), abs=1e-6)
         assert row.r_after >= 0.95 * row.r_before
+
+
+@pytest.fixture
+def wordy(patios, monkeypatch):
+    """Made-up listings with 9,001 terms, too many to keep a number for each row and term."""
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *_: pytest.fail("absent terms take memory"))
+    words = "concat(titulo, ' v', id, 'x u', id % 2400, 'x') AS titulo"
+    return patios.selectExpr("id", words, "metros", "logprecio")
+
+
+def test_the_sweep_keeps_only_the_terms_that_a_row_has(spark, wordy, monkeypatch):
+    prepared = wordy, vocabulary_of(wordy)
+    monkeypatch.setattr(titles, "_logged_with_vocabulary", lambda *_: prepared)
+    (every,) = titles.vocabulary_sweep(spark, "", thresholds=[0]).collect()
+    assert every.n_terms == 9001 and every.cv_rmse < 1e-9
