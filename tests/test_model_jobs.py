@@ -411,3 +411,9 @@ def test_the_sweep_keeps_only_the_terms_that_a_row_has(spark, wordy, monkeypatch
     monkeypatch.setattr(titles, "_logged_with_vocabulary", lambda *_: prepared)
     (every,) = titles.vocabulary_sweep(spark, "", thresholds=[0]).collect()
     assert every.n_terms == 9001 and every.cv_rmse < 1e-9
+
+
+def test_rating_terms_keeps_only_the_terms_that_a_row_has(wordy):
+    ratings = titles.rate_terms(vocabulary_of(wordy), wordy, Boosting(1, 2))[0].toPandas()
+    assert len(ratings) == 9001
+    assert ratings[ratings.kept].set_index("term").splits.to_dict() == {"patio": 2}
