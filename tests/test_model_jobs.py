@@ -25,7 +25,7 @@ from avaluo.plans.titles_sql import LOGGED_TERM_COUNTS
 from avaluo.schema import AREAS, FLAGS, SURROUNDINGS
 from avaluo.sources.saved_models import load_model
 from avaluo.sources.tables import scoring_listings
-from tests.support import TINY_MODELS, digests, folds, read_predictions, rms
+from tests.support import TINY_MODELS, digests, folds, physical_plan, read_predictions, rms
 
 # Each valuation, the digest below which it holds listings out, and the share of the mean price's
 # error that it may make at most.
@@ -417,3 +417,13 @@ def test_rating_terms_keeps_only_the_terms_that_a_row_has(wordy):
     ratings = titles.rate_terms(vocabulary_of(wordy), wordy, Boosting(1, 2))[0].toPandas()
     assert len(ratings) == 9001
     assert ratings[ratings.kept].set_index("term").splits.to_dict() == {"patio": 2}
+
+
+def test_a_search_digests_ids_once_for_all_its_scans(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(model_selection, "cross_validate", lambda rows, *_: searched.append(rows))
+    model_selection.search_boosting(spark.range(200), {"depth": [5]})
+    (rows,) = searched
+    assert "md5" not in physical_plan(rows)
+    found = rows.toPandas()
+    assert len(found) == 200 and found.fold.tolist() == folds(found.id, 5).tolist()
