@@ -32,6 +32,7 @@ SMALLEST_CELL_ROWS = 1_000
 LARGEST_CELL_ROWS = 100_000
 KNOWN_BLOCK_ROWS = 400_000
 QUERY_BLOCK_ROWS = 100_000
+SORTED_ROWS_PER_TASK = 500_000
 MAX_CELLS = 2**16
 MAX_SUBCELLS = 1_024
 SAMPLE_PER_CELL = 64
@@ -92,6 +93,10 @@ def nearest(
         visits = at_home.where("_cell IS NOT NULL").select(*request.query_columns, *visit.names)
         elsewhere = cells.meet(visits, key, partial(search.visit_other, request), candidate)
         candidates = at_home.where("_cell IS NULL").select(*candidate.names).unionByName(elsewhere)
+        tasks = math.ceil(rows.count() * k / SORTED_ROWS_PER_TASK)
+        if tasks > 1:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            candidates = candidates.repartition(max(tasks, cores), key)
         return _closest(candidates, key, request.known_key, k)
 
     located = materialize(asked.withColumn("_cell", _cell_in(cells.tree)))
@@ -227,7 +232,11 @@ class _Cells:
         layout = "_cell bigint, _known_blocks int, _query_blocks int"
         blocks = Lookup(local_table(queries.sparkSession, counts, layout), ["_cell"], small=True)
         block = [*self.by, "_cell", "_known_block", "_query_block"]
-        tasks = _tasks_for(queries.sparkSession, sum(own * theirs for _, own, theirs in counts))
+        n_blocks = sum(own * theirs for _, own, theirs in counts)
+        n_rows = sum(
+            self.sizes.get(cell, 0) * theirs + visitors[cell] * own for cell, own, theirs in counts
+        )
+        tasks = _tasks_for(queries.sparkSession, n_blocks, n_rows)
 
         def in_blocks(rows: DataFrame, row_key: str, own: str, other: str) -> GroupedData:
             """Each row in one block of its own side, once for every block of the other side."""
@@ -245,10 +254,11 @@ class _Cells:
         return known.cogroup(asked).applyInArrow(lambda left, right: kernel(left, right), result)
 
 
-def _tasks_for(spark: SparkSession, n_blocks: int) -> int:
+def _tasks_for(spark: SparkSession, n_blocks: int, n_rows: int) -> int:
     """Searching costs far more than its bytes suggest, so blocks should rarely share a task."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(2 * n_blocks + 1, max(8 * spark.sparkContext.defaultParallelism, configured))
+    needed = math.ceil(n_rows / SORTED_ROWS_PER_TASK)
+    return min(2 * n_blocks + 1, max(8 * spark.sparkContext.defaultParallelism, configured, needed))
 
 
 def _grow_subtrees(

@@ -104,3 +104,11 @@ def test_votes_take_the_smallest_label_on_a_tie(spark):
     votes = by_key(neighbours.predictions_by_k(found, "y"), "k", "prediction")
     assert votes == {1: 5, 2: 3, 3: 5, 4: 3, 5: 3}
     assert by_key(neighbours.predict(found, "y", rule="mean"), "k", "prediction") == {5: 5}
+
+
+def test_ranking_tasks_multiply_with_the_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SORTED_ROWS_PER_TASK", 500, raising=False)
+    known, queries = (spark.range(n).selectExpr("id", "sqrt(id) AS a") for n in (100, 600))
+    found = neighbours.nearest(known, queries, ["a"], 10)
+    sizes = found.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert sizes.sum() == 6000 and sizes.max() < 1000
