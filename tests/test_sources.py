@@ -15,7 +15,12 @@ from avaluo.operators.stages import step
 from avaluo.plans import ingestion
 from avaluo.plans.listings_sql import LISTINGS
 from avaluo.sources import storage
-from avaluo.sources.csv_files import read_csv_or_parquet, read_inferred_csv, read_typed_csv
+from avaluo.sources.csv_files import (
+    read_csv_or_parquet,
+    read_inferred_csv,
+    read_typed_csv,
+    write_csv,
+)
 from avaluo.sources.csv_records import infer_types, parse_listings
 from avaluo.sources.outputs import Outputs
 from avaluo.sources.saved_models import load_model, save_model
@@ -160,3 +165,11 @@ def test_types_are_the_narrowest_that_fit(spark):
     }
     counts = by_key(inferred.where("file_name = 'f'"), "position", "n_values")
     assert counts == {1: 3, 2: 3, 3: 3, 4: 3, 5: 0, 6: 3}
+
+
+def test_a_long_partition_is_exported_as_several_files(spark, tmp_path):
+    rows = spark.range(200_001, numPartitions=1).selectExpr("id", "'two\\nlines' AS text")
+    write_csv(rows, str(tmp_path / "out"))
+    again = read_typed_csv(spark, str(tmp_path / "out"), rows.schema)
+    assert len(again.inputFiles()) == 3
+    assert again.where("text = 'two\\nlines'").distinct().count() == 200_001
