@@ -173,3 +173,10 @@ def test_a_long_partition_is_exported_as_several_files(spark, tmp_path):
     again = read_typed_csv(spark, str(tmp_path / "out"), rows.schema)
     assert len(again.inputFiles()) == 3
     assert again.where("text = 'two\\nlines'").distinct().count() == 200_001
+
+
+def test_a_long_export_without_a_schema_is_read_by_several_tasks(spark, tmp_path):
+    write_csv(spark.range(200_001, numPartitions=1), str(tmp_path / "out"), header=False)
+    again = read_inferred_csv(spark, str(tmp_path / "out"), ["id"])
+    assert again.rdd.getNumPartitions() > 1 and again.dtypes == [("id", "int")]
+    assert again.distinct().count() == 200_001
