@@ -74,3 +74,23 @@ def test_a_long_table_is_fitted_whole_without_a_vector_per_row(spark, settings,
     model = TreeLearner(settings, ["x"], "y").fit(many)
     assert predictions(model, many.where("id < 9")).tolist() == [0] * 5 + [1] * 4
     assert split_importance(spark, model).first().cover == 400_000
+
+
+@pytest.mark.parametrize("settings", [Boosting(2, 4, 0.5, 0.5, 0.7), Forest(2, 8, 6, 3)])
+def test_subtracting_sums_gives_the_same_trees_from_fewer_rows(rows, settings, monkeypatch):
+    summed, rate = [], packed_trees._rate
+
+    def counting(blocks, growth, grown, nodes, *others):
+        summed[-1] += sum(grown[tree].nodes[node].sums.real for tree, node in nodes)
+        return rate(blocks, growth, grown, nodes, *others)
+
+    monkeypatch.setattr(trees, "LARGEST_UNPACKED_BYTES", 0)
+    monkeypatch.setattr(packed_trees, "_rate", counting)
+    found = []
+    for kept in (0, 200, packed_trees.KEPT_SUMS):
+        monkeypatch.setattr(packed_trees, "KEPT_SUMS", kept)
+        summed.append(0)
+        model = TreeLearner(settings, FEATURES, "y", terms="terms").fit(rows)
+        found.append(predictions(model, rows).tolist())
+    assert found[0] == found[1] == found[2]
+    assert summed[2] <= summed[0] / 2 and summed[2] < summed[1] < summed[0]
