@@ -7,6 +7,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from avaluo.models import packed_trees, trees
 from avaluo.models.importance import split_importance
 from avaluo.models.trees import Boosting, Forest, TreeLearner
+from avaluo.models.tuning import compare
 from avaluo.sources.saved_models import load_model, save_model
 from tests.support import rms, values
 
@@ -94,3 +95,29 @@ def test_subtracting_sums_gives_the_same_trees_from_fewer_rows(rows, settings, m
         found.append(predictions(model, rows).tolist())
     assert found[0] == found[1] == found[2]
     assert summed[2] <= summed[0] / 2 and summed[2] < summed[1] < summed[0]
+
+
+@pytest.fixture
+def packings(monkeypatch) -> list:
+    """The blocks of every packing, with all fits packed however few their rows."""
+    made, pack = [], packed_trees._blocks
+
+    def recording(*arguments):
+        made.append(blocks := pack(*arguments))
+        return blocks
+
+    monkeypatch.setattr(trees, "LARGEST_UNPACKED_BYTES", 0)
+    monkeypatch.setattr(packed_trees, "_blocks", recording)
+    return made
+
+
+def test_candidates_with_the_same_predictors_share_one_packing(rows, packings):
+    points = [Forest(2, 2, 2), Forest(2, 2, 3), Boosting(3, 1)]
+    candidates = {point: TreeLearner(point, FEATURES, "y") for point in points}
+    candidates["narrow"] = TreeLearner(points[0], FEATURES[:2], "y")
+    scores = compare(rows, rows, candidates, "y")
+    assert len(packings) == 2 and not any(blocks.is_cached for blocks in packings)
+    actual = np.array(values(rows.orderBy("id"), "y"))
+    for name, learner in candidates.items():
+        alone = predictions(learner.fit(rows), rows)
+        assert scores[name].rmse == pytest.approx(rms(alone - actual), rel=1e-12)
