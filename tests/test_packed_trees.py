@@ -6,12 +6,14 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from avaluo.models import packed_trees, trees
 from avaluo.models.importance import split_importance
-from avaluo.models.trees import Boosting, Forest, TreeLearner
+from avaluo.models.trees import Boosting, Forest, ModelSize, TreeLearner
 from avaluo.models.tuning import compare
+from avaluo.plans import log_valuation
 from avaluo.sources.saved_models import load_model, save_model
 from tests.support import rms, values
 
 FEATURES = ["size", "age", "flag", "constant"]
+STUMPS = ModelSize(boosted_trees=1, boosted_depth=1, forest_trees=1, forest_depth=1)
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +123,8 @@ def test_candidates_with_the_same_predictors_share_one_packing(rows, packings):
     for name, learner in candidates.items():
         alone = predictions(learner.fit(rows), rows)
         assert scores[name].rmse == pytest.approx(rms(alone - actual), rel=1e-12)
+
+
+def test_a_text_blend_hashes_and_packs_its_titles_once_per_run(spark, odd_dir, packings):
+    log_valuation.value_with_text_blend(spark, odd_dir, size=STUMPS, threshold=2)
+    assert len(packings) == 2
