@@ -8,7 +8,7 @@ from avaluo.models import packed_trees, trees
 from avaluo.models.importance import split_importance
 from avaluo.models.trees import Boosting, Forest, ModelSize, TreeLearner
 from avaluo.models.tuning import compare
-from avaluo.plans import log_valuation, tree_valuation
+from avaluo.plans import log_valuation, model_selection, tree_valuation
 from avaluo.sources.saved_models import load_model, save_model
 from tests.support import rms, values
 
@@ -133,3 +133,8 @@ def test_a_text_blend_hashes_and_packs_its_titles_once_per_run(spark, odd_dir, p
 def test_a_blend_packs_its_rows_once_per_run(spark, odd_dir, packings):
     tree_valuation.value_with_blend(spark, odd_dir, size=STUMPS)
     assert len(packings) == 2
+
+
+def test_a_forest_search_packs_once_per_fold_and_once_to_refit(spark, odd_dir, packings):
+    model_selection.forest_random_search(spark, odd_dir, size=STUMPS, draws=2)
+    assert len(packings) == 4
