@@ -9,7 +9,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from avaluo.models import moments, trees, tuning
+from avaluo.models import linear, moments, trees, tuning
 from avaluo.models.adaptive import AdaptiveBoosting
 from avaluo.models.curves import MedianCurves
 from avaluo.models.ensembles import Isolated, Stacking, blend
@@ -260,3 +260,18 @@ def test_listings_to_price_are_prepared_once_for_all_feature_sets(spark):
     assert "Range" not in physical_plan(prices)
     errors = [row.target - row.precio for row in prices.collect()]
     assert errors == pytest.approx([0] * 18, abs=1e-9)
+
+
+def test_steps_of_a_long_absolute_error_fit_convert_no_rows(spark, monkeypatch):
+    many = spark.range(260_000, numPartitions=2).selectExpr(
+        "id % 90 - 7 AS x", "nullif(id % 7, 0) AS z", "3 * (id % 90) + exp(hash(id) / 1e9) AS y"
+    )
+    conversions, convert = [], type(many).mapInArrow
+    monkeypatch.setattr(type(many), "mapInArrow", lambda *a: conversions.append(a) or convert(*a))
+    learner = LinearSvr(["x", "z"], "y", tolerance=0, max_steps=3)
+    packed = learner.fit(many)
+    assert len(conversions) == 2
+    monkeypatch.setattr(linear, "LARGEST_UNPACKED_ROWS", math.inf)
+    plain = learner.fit(many)
+    assert packed.coefficients == pytest.approx(plain.coefficients, abs=1e-7)
+    assert packed.intercept == pytest.approx(plain.intercept, abs=1e-6)
