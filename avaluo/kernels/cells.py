@@ -168,12 +168,15 @@ class Block:
         left = np.column_stack([asked_lengths - error, asked, np.ones(len(asked))])
         squares = left @ np.column_stack([np.ones(len(own)), -2 * own, own_lengths]).T
 
-        any_hit = squares.min(axis=1) <= (radii[who] + _ROUNDING_SLACK) ** 2
-        who, squares, error = who[any_hit], squares[any_hit], error[any_hit]
-        if len(members) >= self.k:
-            kth = np.partition(squares, self.k - 1)[:, self.k - 1]
-            radii[who] = np.minimum(radii[who], np.sqrt((kth + 2 * error).clip(min=0)))
-        close = np.flatnonzero(squares <= (radii[who, None] + _ROUNDING_SLACK) ** 2)
+        inside = squares <= (radii[who, None] + _ROUNDING_SLACK) ** 2
+        # Selecting is the dearest step, and shrinks only a radius that has k points inside it.
+        full = np.flatnonzero(np.bitwise_count(np.packbits(inside, axis=1)).sum(axis=1) >= self.k)
+        if full.size:
+            crowded, theirs = squares[full], who[full]
+            kth = np.partition(crowded, self.k - 1)[:, self.k - 1]
+            radii[theirs] = np.minimum(radii[theirs], np.sqrt((kth + 2 * error[full]).clip(min=0)))
+            inside[full] = crowded <= (radii[theirs, None] + _ROUNDING_SLACK) ** 2
+        close = np.flatnonzero(inside)
         return who[close // len(members)], members[close % len(members)], squares.ravel()[close]
 
 

@@ -168,8 +168,13 @@ def _closest(candidates: DataFrame, key: str, known_key: str, k: int) -> DataFra
 def _as_points(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     group = f"hash({', '.join(map(quoted, by))}) * {search.GROUP_GAP}D" if by else "0D"
     coordinates = ", ".join(f"double({quoted(name)})" for name in features)
-    points = rows.withColumn("_point", F.expr(f"array({group}, {coordinates})"))
-    return points.dropna(subset=[*by, *features]).drop(*features)
+    # Behind a generator the point is computed once. Otherwise the filter and every later use would
+    # repeat each feature's expression, in a method too long for the JVM to compile.
+    point = F.expr(f"explode(array(array({group}, {coordinates})))")
+    points = rows.dropna(subset=list(by)) if by else rows
+    # The test is null, and so drops the row, where a coordinate is null.
+    complete = ~F.array_contains("_point", math.nan)
+    return points.withColumn("_point", point).where(complete).drop(*features)
 
 
 def _cell_in(tree: CellTree) -> Column:

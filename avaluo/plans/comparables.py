@@ -31,7 +31,6 @@ from avaluo.schema import (
     TYPE,
     ZONE,
 )
-from avaluo.session import together
 from avaluo.sources.outputs import Outputs
 from avaluo.sources.storage import materialize
 from avaluo.sources.tables import listings, training_listings
@@ -161,11 +160,10 @@ def value_with_type_neighbours(
     out, (train, test) = Outputs(spark, out_dir), listings(spark, data_dir)
     typed = _typed().fit(train)
     known, asked = materialize(typed.training_rows(train)), typed.transform(test)
-    best, neighbours = together(
-        spark,
-        lambda: Lookup.of(_sweep_by_type(known).where("best").selectExpr(TYPE, "k AS _k"), [TYPE]),
-        lambda: _most_similar(known, asked, REBASED_NUMBERS, PRICE, LARGEST_K, by=[TYPE]),
-    )
+    best = Lookup.of(_sweep_by_type(known).where("best").selectExpr(TYPE, "k AS _k"), [TYPE])
+    # A search costs more the more neighbours it keeps, and no type votes with more than these.
+    needed = best.table.agg(F.max("_k")).first()[0] or 1
+    neighbours = _most_similar(known, asked, REBASED_NUMBERS, PRICE, needed, by=[TYPE])
     chosen = best.join(predictions_by_k(neighbours, PRICE)).where("k = coalesce(_k, 1)")
     prices = out.table("prices", chosen.selectExpr(ID, TYPE, "k", "prediction AS target"))
     out.predictions(prices)

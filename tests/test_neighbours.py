@@ -10,6 +10,8 @@ from pyspark import SparkContext
 from avaluo.kernels.cells import Block
 from avaluo.models import neighbours
 from avaluo.operators.lookup import local_table
+from avaluo.operators.scaling import Standardizer
+from avaluo.plans import comparables
 from tests.support import by_key, physical_plan
 
 FEATURES = ["a", "b", "c"]
@@ -112,3 +114,34 @@ def test_ranking_tasks_multiply_with_the_queries(spark, monkeypatch):
     found = neighbours.nearest(known, queries, ["a"], 10)
     sizes = found.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
     assert sizes.sum() == 6000 and sizes.max() < 1000
+
+
+def test_a_feature_is_computed_once_and_incomplete_points_are_left_out(spark):
+    records = [(1, "x", 1.0), (2, "x", None), (3, "x", float("nan")), (4, None, 8.0)]
+    rows = local_table(spark, records, "id int, kind string, a double").repartition(2)
+    points = neighbours._as_points(rows.selectExpr("id", "kind", "cbrt(a) AS a"), ["a"], ["kind"])
+    assert physical_plan(points.selectExpr("*", "xxhash64(_point) AS digest")).count("CBRT") == 1
+    assert [row.id for row in points.collect()] == [1]
+
+
+def test_pricing_searches_no_more_neighbours_than_any_type_uses(spark, odd_dir, monkeypatch):
+    layout = "tipodepropiedad string, k int, best boolean"
+    sweep = local_table(spark, [("Casa", 2, True), ("Casa", 9, False), ("Lote", 1, True)], layout)
+    monkeypatch.setattr(comparables, "_sweep_by_type", lambda _: sweep)
+    searched = []
+
+    def recording(known, asked, features, k, *others):
+        searched.append(k)
+        return neighbours.nearest(known, asked, features, k, *others)
+
+    monkeypatch.setattr(comparables, "nearest", recording)
+    prices = comparables.value_with_type_neighbours(spark, odd_dir).collect()
+    assert searched == [2]
+    assert {(row.tipodepropiedad == "Casa", row.k) for row in prices} == {(True, 2), (False, 1)}
+
+
+def test_features_that_are_constant_or_unknown_are_not_stretched(spark):
+    rows = local_table(spark, [(1, 5, None), (5, 5, None)], "a int, b int, c int")
+    some, none = (Standardizer(FEATURES).fit(own).moments.table for own in (rows, rows.limit(0)))
+    assert some.collect() == [([3, 5, None], [2, 1, 1])]
+    assert none.collect() == [([None] * 3, [1] * 3)]
