@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from avaluo.models import packed_trees, trees
+from avaluo.models import packed_trees, trees, tuning
 from avaluo.models.importance import split_importance
 from avaluo.models.trees import Boosting, Forest, ModelSize, TreeLearner
 from avaluo.models.tuning import compare
+from avaluo.operators.cleaning import log_transform
+from avaluo.operators.stages import Recipe, step
 from avaluo.plans import log_valuation, model_selection, tree_valuation
 from avaluo.sources.saved_models import load_model, save_model
 from tests.support import rms, values
@@ -138,3 +140,23 @@ def test_a_blend_packs_its_rows_once_per_run(spark, odd_dir, packings):
 def test_a_forest_search_packs_once_per_fold_and_once_to_refit(spark, odd_dir, packings):
     model_selection.forest_random_search(spark, odd_dir, size=STUMPS, draws=2)
     assert len(packings) == 4
+
+
+def test_nearly_equal_predictors_share_a_packing_and_keep_their_own_trees(rows, packings):
+    wider, settings = rows.withColumn("hint", rows.y.cast("int")), Boosting(2, 2, 0.5, 0.8, 0.7)
+    logged = step(log_transform, columns=["target"])
+    learners = [
+        TreeLearner(settings, ["hint", *FEATURES], "y", terms="terms"),
+        Recipe([TreeLearner(settings, FEATURES[::-1], "y", terms="terms"), logged]),
+    ]
+    shared = trees.fit_together(learners, wider, lambda model: predictions(model, wider))
+    assert len(packings) == 1 and not packings[0].is_cached
+    for learner, found in zip(learners, shared):
+        np.testing.assert_array_equal(found, predictions(learner.fit(wider), wider))
+
+
+def test_feature_sets_pack_once_per_preparation(spark, odd_dir, packings, monkeypatch):
+    stored, store = [], tuning.store
+    monkeypatch.setattr(tuning, "store", lambda table: stored.append(table) or store(table))
+    assert model_selection.feature_set_comparison(spark, odd_dir, size=STUMPS).count() == 5
+    assert (len(packings), len(stored)) == (3, 1)
