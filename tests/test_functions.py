@@ -134,3 +134,12 @@ def test_broken_quoting_is_not_repaired(apply):
 def test_fields_are_parsed_strictly(apply, parse, accepted, rejected):
     expected = [*accepted.values(), *[None] * len(rejected)]
     assert apply(parse("x"), [*accepted, *rejected]) == expected
+
+
+def test_draws_compare_in_hexadecimal_as_they_do_in_numbers(apply):
+    edge = int(hashlib.md5(b"7").hexdigest()[:8], 16) / 2**32
+    shares = [-0.5, 0, 0.001, 0.2, 0x3333 / 0x10000, edge, math.nextafter(edge, 1), 1, 1.5]
+    agreements = [
+        draws.key_draw_below("x", share).eqNullSafe(draws.key_draw("x") < share) for share in shares
+    ]
+    assert all(map(all, apply(F.array(*agreements), [None, *range(-5, 2000)], "bigint")))

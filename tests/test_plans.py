@@ -8,6 +8,7 @@ import pytest
 from pyspark import cloudpickle
 
 from avaluo.kernels import cells, keywords, products, search
+from avaluo.operators.splits import holdout_split
 from avaluo.plans import market, profiling, recipes, titles
 from avaluo.sources.tables import listings
 from avaluo.streaming.tables import latest
@@ -24,6 +25,12 @@ def test_preparing_listings_needs_no_shuffle_and_no_python(spark, tiny_dir, reci
         assert not re.search(r" Exchange |Python|NestedLoop", plan)
 
 
+def test_a_holdout_digests_each_key_once_and_parses_no_digest(spark):
+    for rows in holdout_split(spark.range(100), "id", 0.2):
+        plan = physical_plan(rows)
+        assert plan.count("md5(") == 1 and "conv(" not in plan
+
+
 def test_exact_quantiles_gather_no_group_and_read_only_their_columns(spark, tiny_dir):
     plan = physical_plan(market.typical_unit_price(spark, tiny_dir))
     assert not re.search(r"percentile|collect_list|SinglePartition|titulo|fecha", plan)
