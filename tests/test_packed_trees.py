@@ -160,3 +160,19 @@ def test_feature_sets_pack_once_per_preparation(spark, odd_dir, packings, monkey
     monkeypatch.setattr(tuning, "store", lambda table: stored.append(table) or store(table))
     assert model_selection.feature_set_comparison(spark, odd_dir, size=STUMPS).count() == 5
     assert (len(packings), len(stored)) == (3, 1)
+
+
+@pytest.mark.parametrize("features", [[], FEATURES])
+def test_any_number_of_predictors_is_sent_for_packing_as_one_column(rows, features, monkeypatch):
+    learner = TreeLearner(Boosting(1, 2), features, "y", terms="terms")
+    plain, sent, pack = learner.fit(rows), [], packed_trees._blocks
+
+    def recording(narrow, *others):
+        sent.append(narrow.columns)
+        return pack(narrow, *others)
+
+    monkeypatch.setattr(trees, "LARGEST_UNPACKED_BYTES", 0)
+    monkeypatch.setattr(packed_trees, "_blocks", recording)
+    found = predictions(learner.fit(rows), rows)
+    assert sent == [["_label", "_draw", "_hot", "_numbers"]]
+    np.testing.assert_allclose(found, predictions(plain, rows), rtol=1e-9)
