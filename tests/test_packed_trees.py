@@ -1,9 +1,11 @@
 """Fits on packed rows, against Spark ML's own. All rows are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from avaluo.kernels import histograms
 from avaluo.models import packed_trees, trees, tuning
 from avaluo.models.importance import split_importance
 from avaluo.models.trees import Boosting, Forest, ModelSize, TreeLearner
@@ -176,3 +178,26 @@ def test_any_number_of_predictors_is_sent_for_packing_as_one_column(rows, featur
     found = predictions(learner.fit(rows), rows)
     assert sent == [["_label", "_draw", "_hot", "_numbers"]]
     np.testing.assert_allclose(found, predictions(plain, rows), rtol=1e-9)
+
+
+def test_only_drawn_rows_descend_wide_levels_and_give_the_same_sums(monkeypatch):
+    ids, candidates = np.arange(4000), histograms.Candidates([np.array([0.5, 1.5])], 1)
+    table = {"_label": ids / 1, "_draw": ids, "_numbers": [[at % 3.0] for at in ids]}
+    batch = pa.record_batch(table | {"_hot": [[0] if at % 2 else [] for at in ids]})
+    (packed,) = histograms.pack(candidates, [batch])
+    blocks = [[part[0].as_py() for part in packed.columns]]
+    growth = histograms.Growth(candidates, [0.5, 0.8], 2, 1, 1.0, 0)
+    asked = {0: ([[(0, 0, 1)], [(1, 2, 3), (2, 1, 5)]], [3, 4, 6])}
+
+    def sums() -> dict:
+        return {key: own.tolist() for key, own in histograms.node_sums(growth, asked, (), blocks)}
+
+    def counting(router, block, drawn, nodes):
+        descended.append(len(drawn))
+        return descend(router, block, drawn, nodes)
+
+    by_testing_all_rows, descended, descend = sums(), [], histograms._Router._descend
+    monkeypatch.setattr(histograms, "FEW_SPLITS", 1)
+    monkeypatch.setattr(histograms._Router, "_descend", counting)
+    assert sums() == by_testing_all_rows and len(by_testing_all_rows) == 3
+    assert descended == [pytest.approx(2000, rel=0.05)]
