@@ -16,6 +16,7 @@ from avaluo.plans import ingestion
 from avaluo.plans.listings_sql import LISTINGS
 from avaluo.sources import storage
 from avaluo.sources.csv_files import (
+    LINE_END,
     read_csv_or_parquet,
     read_inferred_csv,
     read_typed_csv,
@@ -180,3 +181,11 @@ def test_a_long_export_without_a_schema_is_read_by_several_tasks(spark, tmp_path
     again = read_inferred_csv(spark, str(tmp_path / "out"), ["id"])
     assert again.rdd.getNumPartitions() > 1 and again.dtypes == [("id", "int")]
     assert again.distinct().count() == 200_001
+
+
+@pytest.mark.parametrize("inner", ["\r\n", "\r"])
+def test_a_quoted_line_break_does_not_decide_how_headerless_records_end(spark, tmp_path, inner):
+    records, folder = [(1, f"a{inner}b", 10), (2, "c\nd", 20), (3, "e", 30)], str(tmp_path / "csv")
+    rows = local_table(spark, records, "id int, text string, size int").coalesce(1)
+    write_csv(rows, folder, header=False)
+    assert read_inferred_csv(spark, folder, rows.columns, LINE_END).collect() == records
